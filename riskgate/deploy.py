@@ -1,0 +1,34 @@
+"""Make this package importable by Python workers on every executor."""
+
+from __future__ import annotations
+
+import os
+import zipfile
+
+from pyspark.sql import SparkSession
+
+_MARK = "_riskgate_shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Zip the package into the shared folder once per SparkContext and add it
+    with ``addPyFile``, so pandas UDFs and grouped-state functions defined here
+    unpickle on executors.  A no-op when already done."""
+    sc = spark.sparkContext
+    if getattr(sc, _MARK, False):
+        return
+    from riskgate.plans.io import shared_dir
+
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    target = f"{shared_dir(spark)}/riskgate-code-{sc.applicationId}.zip"
+    if target.startswith("file:"):
+        target = target[len("file:"):]
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for dirpath, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(dirpath, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(target)
+    setattr(sc, _MARK, True)

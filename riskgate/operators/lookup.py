@@ -1,0 +1,28 @@
+"""Per-key lookups of a small dimension (one row per key) from a large, possibly
+skewed fact table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension rows broadcast to every task; beyond this the lookup shuffles.
+MAX_BROADCAST_ROWS = 200_000
+# Salts a hot key's fact rows are spread over when the lookup shuffles.
+SALTS = 32
+
+
+def lookup(facts: DataFrame, dimension: DataFrame, key: str, spread_on: str = "seq") -> DataFrame:
+    """Left-join ``dimension`` (unique ``key``) onto ``facts``.
+
+    A dimension of proven small size is broadcast, so a hot key costs nothing
+    extra.  A larger one is joined on (key, salt): fact rows take a salt from
+    ``spread_on`` and each dimension row is copied once per salt, so one key's
+    fact rows spread over ``SALTS`` tasks instead of one.
+    """
+    n = dimension.count()
+    if n <= MAX_BROADCAST_ROWS:
+        return facts.join(F.broadcast(dimension), key, "left")
+    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(F.col(spread_on)), F.lit(SALTS)))
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).cast("long"))
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
