@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,11 +12,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
     Taken from ``spark.checkpoint.dir`` (or the SparkContext's checkpoint
-    folder); jobs never fall back to a machine-local temporary folder.
+    folder).  Only a ``local[...]`` session without one gets a fresh local
+    folder; on a cluster the setting is required, because a machine-local
+    folder is not visible to other executors.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        path = tempfile.mkdtemp(prefix="riskgate-")
+        spark.conf.set("spark.checkpoint.dir", path)
     return path.rstrip("/")
 
 

@@ -39,7 +39,10 @@ def read_model_folder(spark: SparkSession, folder: str, prefix: str | None = Non
     df = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     path = F.col("path")
     if prefix is not None:
-        path = F.regexp_replace(path, "^" + _regex_quote(prefix.rstrip("/") + "/"), "")
+        bare = prefix.rstrip("/")
+        if bare.startswith("file:"):
+            bare = bare[len("file:"):]
+        path = F.regexp_replace(path, "^.*?" + _regex_quote(bare.lstrip("/") + "/"), "")
     return df.select(path.alias("path"), F.col("modificationTime").alias("modified_at"), "length", "content")
 
 
