@@ -133,6 +133,35 @@ def login_history(
     return prof.withColumn("rule_score", rule)
 
 
+def with_rule_score(df: DataFrame, policy: ScoringPolicy) -> DataFrame:
+    """Add ``hour`` and ``rule_score`` to rows that carry novelty flags."""
+    h = df.withColumn("hour", local_hour(F.col("timestamp_unix"), policy.timezone))
+    rule = rules.login_rule_score(
+        rules.time_of_day_risk(F.col("hour")),
+        rules.failed_attempts_risk(F.col("failed_attempts")),
+        F.col("known_device"),
+        F.col("known_location"),
+    )
+    return h.withColumn("rule_score", rule)
+
+
+def score_history(
+    hist: DataFrame,
+    policy: ScoringPolicy,
+    forests: dict[str, forest_ops.Forest] | None = None,
+    model_path: Column | None = None,
+) -> DataFrame:
+    """Finish scoring rows that carry flags and ``login_count`` (batch or stream)."""
+    h = with_rule_score(hist, policy)
+    if forests and model_path is not None:
+        h = h.withColumn("model_path", model_path)
+        _, ml = forest_ops.score_with_model(forests, F.col("model_path"), features_of(h))
+    else:
+        h = h.withColumn("model_path", F.lit(None).cast("string"))
+        ml = rules.f32(0.0)
+    return decide(h, ml, policy)
+
+
 def decide(df: DataFrame, ml_score: Column, policy: ScoringPolicy) -> DataFrame:
     """Blend rule and anomaly scores and classify."""
     out = df.withColumn("ml_score", F.coalesce(ml_score, rules.f32(0.0)))

@@ -1,0 +1,146 @@
+"""Per-key state functions for ``applyInPandasWithState``.
+
+A group's rows may come in several pandas chunks and unsorted; each function
+concatenates them, sorts by ``seq`` and skips rows at or below the key's last
+``seq`` (repeated deliveries).  Float arithmetic is float32, as in batch.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+
+from riskgate.functions.rules import EVENT_TYPE_RISK, UNKNOWN_EVENT_RISK
+from riskgate.operators.ratelimit import Bucket
+
+U64 = (1 << 64) - 1
+FILTER_BYTES = 256
+RECENT = 16
+
+LOGIN_HISTORY = (
+    "seq BIGINT, user_id BIGINT, timestamp_unix BIGINT, device_hash BIGINT, ip_hash BIGINT, geo_hash BIGINT, "
+    "failed_attempts INT, known_device BOOLEAN, known_location BOOLEAN, login_count BIGINT"
+)
+LOGIN_STATE = "last_seq BIGINT, login_count BIGINT, bloom_filter BINARY"
+
+SESSION_STEP = (
+    "seq BIGINT, session_id BIGINT, user_id BIGINT, event_type INT, timestamp_unix BIGINT, "
+    "prev_base FLOAT, prev_timestamp_unix BIGINT"
+)
+SESSION_STATE = (
+    "last_seq BIGINT, has_prev BOOLEAN, last_base FLOAT, last_event_time BIGINT, total_events BIGINT, "
+    "recent_seqs ARRAY<BIGINT>"
+)
+SESSION_TABLE = (
+    "session_id BIGINT, event_count INT, total_events BIGINT, recent_seqs ARRAY<BIGINT>, last_base FLOAT, "
+    "last_event_time BIGINT"
+)
+
+BUCKET_ROWS = "seq BIGINT, bucket_key BIGINT, allowed BOOLEAN, tokens FLOAT"
+BUCKET_STATE = "last_seq BIGINT, tokens FLOAT, last_refill BIGINT"
+
+
+def _rows(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    return pd.concat(list(pdfs), ignore_index=True).sort_values("seq", kind="stable")
+
+
+def filter_positions(h: int) -> tuple[int, int, int]:
+    u = int(h) & U64
+    return u & 2047, (u >> 11) & 2047, ((u & 2047) * 433) & 2047
+
+
+def login_history(key, pdfs, state) -> Iterator[pd.DataFrame]:
+    """Novelty flags and running count per user (state: last seq, count, filter)."""
+    df = _rows(pdfs)
+    if state.exists:
+        last_seq, count, bloom = state.get
+        bloom = bytearray(bloom)
+    else:
+        last_seq, count, bloom = None, 0, bytearray(FILTER_BYTES)
+    out = []
+    for r in df.itertuples(index=False):
+        if last_seq is not None and r.seq <= last_seq:
+            continue
+        dev, geo = filter_positions(r.device_hash), filter_positions(r.geo_hash)
+        known_dev = all(bloom[p >> 3] >> (p & 7) & 1 for p in dev)
+        known_geo = all(bloom[p >> 3] >> (p & 7) & 1 for p in geo)
+        for p in dev + geo:
+            bloom[p >> 3] |= 1 << (p & 7)
+        count += 1
+        last_seq = r.seq
+        out.append((r.seq, r.user_id, r.timestamp_unix, r.device_hash, r.ip_hash, r.geo_hash,
+                    r.failed_attempts, known_dev, known_geo, count))
+    state.update((last_seq, count, bytes(bloom)))
+    if out:
+        yield pd.DataFrame(out, columns=[c.split()[0] for c in LOGIN_HISTORY.split(", ")])
+
+
+def _base(code: int) -> np.float32:
+    return np.float32(EVENT_TYPE_RISK.get(int(code), UNKNOWN_EVENT_RISK))
+
+
+def _session_state(state):
+    if state.exists:
+        last_seq, has_prev, last_base, last_time, total, recent = state.get
+        return last_seq, has_prev, last_base, last_time, total, list(recent)
+    return None, False, np.float32(0.0), 0, 0, []
+
+
+def session_step(key, pdfs, state) -> Iterator[pd.DataFrame]:
+    """Each new session action with the previous action's base and time."""
+    df = _rows(pdfs)
+    last_seq, has_prev, last_base, last_time, total, recent = _session_state(state)
+    out = []
+    for r in df.itertuples(index=False):
+        if last_seq is not None and r.seq <= last_seq:
+            continue
+        out.append((r.seq, r.session_id, r.user_id, r.event_type, r.timestamp_unix,
+                    float(last_base) if has_prev else None, int(last_time) if has_prev else None))
+        has_prev, last_base, last_time, last_seq = True, _base(r.event_type), r.timestamp_unix, r.seq
+        total += 1
+        recent = (recent + [r.seq])[-RECENT:]
+    state.update((last_seq, has_prev, float(last_base), int(last_time), total, recent))
+    if out:
+        yield pd.DataFrame(out, columns=[c.split()[0] for c in SESSION_STEP.split(", ")])
+
+
+def session_table(key, pdfs, state) -> Iterator[pd.DataFrame]:
+    """The session's state row after this micro-batch (for an upsert sink)."""
+    df = _rows(pdfs)
+    last_seq, has_prev, last_base, last_time, total, recent = _session_state(state)
+    for r in df.itertuples(index=False):
+        if last_seq is not None and r.seq <= last_seq:
+            continue
+        has_prev, last_base, last_time, last_seq = True, _base(r.event_type), r.timestamp_unix, r.seq
+        total += 1
+        recent = (recent + [r.seq])[-RECENT:]
+    state.update((last_seq, has_prev, float(last_base), int(last_time), total, recent))
+    yield pd.DataFrame(
+        [(key[0], len(recent), total, recent, float(last_base), int(last_time))],
+        columns=[c.split()[0] for c in SESSION_TABLE.split(", ")],
+    )
+
+
+def bucket_step(capacity: float, rate: float):
+    def step(key, pdfs, state) -> Iterator[pd.DataFrame]:
+        """Token-bucket admissions per key (state: last seq, tokens, last refill)."""
+        df = _rows(pdfs)
+        if state.exists:
+            last_seq, tokens, last_refill = state.get
+            bucket = Bucket(capacity, rate, tokens, last_refill)
+        else:
+            last_seq, bucket = None, Bucket(capacity, rate)
+        out = []
+        for r in df.itertuples(index=False):
+            if last_seq is not None and r.seq <= last_seq:
+                continue
+            allowed = bucket.consume(int(r.timestamp_unix))
+            last_seq = r.seq
+            out.append((r.seq, r.bucket_key, allowed, float(bucket.tokens)))
+        state.update((last_seq, float(bucket.tokens), int(bucket.last)))
+        if out:
+            yield pd.DataFrame(out, columns=["seq", "bucket_key", "allowed", "tokens"])
+
+    return step
