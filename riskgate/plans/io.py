@@ -42,3 +42,15 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     executor recomputes from the written table instead of the whole plan."""
     write_table(df, path)
     return df.sparkSession.read.parquet(path)
+
+
+def reference_sql(name: str) -> str:
+    """Text of the DuckDB reference query ``name`` kept beside the job code.
+
+    The references state independently what a job returns; tests run them
+    over the same raw tables registered as views and compare.
+    """
+    import os
+
+    with open(os.path.join(os.path.dirname(os.path.abspath(__file__)), f"{name}.sql")) as f:
+        return f.read()
