@@ -37,6 +37,13 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def scratch_table(spark: SparkSession, job: str, root: str, name: str) -> str:
+    """A fresh folder for an intermediate table of one job run."""
+    import uuid
+
+    return f"{job_dir(spark, job, root)}/run-{uuid.uuid4().hex}/{name}"
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and read it back, cutting the lineage so a lost
     executor recomputes from the written table instead of the whole plan."""

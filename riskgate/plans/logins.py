@@ -16,7 +16,7 @@ from riskgate.operators import profiles as prof
 from riskgate.operators.lookup import lookup
 from riskgate.operators.ordered import block_shift, earlier_occurrence
 from riskgate.plans import models
-from riskgate.plans.io import job_dir, write_table
+from riskgate.plans.io import job_dir, materialize, scratch_table, write_table
 from riskgate.sources import conform
 from riskgate.sources.tables import read_table
 
@@ -26,9 +26,13 @@ MODEL_V2 = "models/iforest_v2_2024-03-10.bin"
 MODEL_V3 = "models/iforest_v3_2024-03-19.bin"
 
 
-def _valid(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
+def valid_login_table(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
+    """Valid logins, written once as a Parquet table (every later branch scans
+    only its columns instead of de-duplicating the raw table again), and the
+    seq-block shift for the ordered operators."""
     raw = read_table(spark, root, "login_attempts")
-    return conform.valid_logins(raw), block_shift(raw)
+    valid = materialize(conform.valid_logins(raw), scratch_table(spark, "conformed", root, "logins"))
+    return valid, block_shift(valid)
 
 
 def restored_profiles(spark: SparkSession, root: str) -> DataFrame:
@@ -62,7 +66,7 @@ def score(
     from_snapshot: bool = False,
 ) -> DataFrame:
     """Scored valid logins under one model, the reload log, or rules only."""
-    logins, shift = _valid(spark, root)
+    logins, shift = valid_login_table(spark, root)
     prior = restored_profiles(spark, root) if from_snapshot else None
     forests, path = None, None
     if with_reloads:
@@ -126,27 +130,27 @@ def write_login_decisions(spark: SparkSession, root: str, out: str | None = None
 
 def known_device_location(spark: SparkSession, root: str) -> DataFrame:
     """Per valid login: device and location already known to the user's filter."""
-    logins, shift = _valid(spark, root)
+    logins, shift = valid_login_table(spark, root)
     flagged = ops.first_login(ops.novelty(logins, shift))
     return flagged.select("seq", "user_id", "known_device", "known_location", "first_login")
 
 
 def running_login_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per valid login: count, mean hour and m2 of the user's logins up to it."""
-    logins, shift = _valid(spark, root)
+    logins, shift = valid_login_table(spark, root)
     p = ops.running_profile(logins, utc_hour(F.col("timestamp_unix")), shift)
     return p.select("seq", "user_id", "login_count", "login_hour_mean", "login_hour_m2")
 
 
 def login_feature_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Per valid login: the six float32 model inputs."""
-    logins, shift = _valid(spark, root)
+    logins, shift = valid_login_table(spark, root)
     p = ops.running_profile(logins, utc_hour(F.col("timestamp_unix")), shift)
     return p.select("seq", "user_id", F.array(*ops.features_of(p)).alias("features"))
 
 
 def _with_features(spark: SparkSession, root: str) -> DataFrame:
-    logins, shift = _valid(spark, root)
+    logins, shift = valid_login_table(spark, root)
     return ops.running_profile(logins, utc_hour(F.col("timestamp_unix")), shift)
 
 
@@ -175,7 +179,7 @@ def login_leaf_paths(spark: SparkSession, root: str, model: str = MODEL_V1) -> D
 
 def model_decision_diff(spark: SparkSession, root: str, model_a: str = MODEL_V1, model_b: str = MODEL_V3) -> DataFrame:
     """How many logins get each (decision under model a, decision under model b) pair."""
-    logins, shift = _valid(spark, root)
+    logins, shift = valid_login_table(spark, root)
     forests = models.load_valid_forests(spark, root, [model_a, model_b])
     hist = ops.login_history(logins, STANDARD_POLICY, shift)
     feats = ops.features_of(hist)
@@ -217,7 +221,7 @@ def login_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def device_novelty_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per user: new devices, new locations, and devices the filter wrongly called known."""
-    logins, shift = _valid(spark, root)
+    logins, shift = valid_login_table(spark, root)
     flagged = ops.novelty(logins, shift)
     values = F.array(
         F.struct(F.lit(0).alias("slot"), F.col("device_hash").alias("hv")),
@@ -236,7 +240,7 @@ def device_novelty_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def new_device_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per user and UTC day: logins, new devices, new locations and failed attempts."""
-    logins, shift = _valid(spark, root)
+    logins, shift = valid_login_table(spark, root)
     flagged = ops.novelty(logins, shift)
     return flagged.groupBy("user_id", utc_day(F.col("timestamp_unix")).alias("day")).agg(
         F.count(F.lit(1)).alias("logins"),
@@ -251,19 +255,19 @@ def new_device_daily_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def login_hour_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per user: login count, mean UTC hour and undivided m2 over all valid logins."""
-    logins, _ = _valid(spark, root)
+    logins, _ = valid_login_table(spark, root)
     return prof.hour_moments(logins, utc_hour(F.col("timestamp_unix")))
 
 
 def bloom_build(spark: SparkSession, root: str) -> DataFrame:
     """Per user: the 2,048-bit filter of all device and geo hashes, and its bit count."""
-    logins, _ = _valid(spark, root)
+    logins, _ = valid_login_table(spark, root)
     return prof.login_filters(logins)
 
 
 def bloom_fill_report(spark: SparkSession, root: str) -> DataFrame:
     """Per user: filter fill and the chance a random new hash looks known."""
-    logins, _ = _valid(spark, root)
+    logins, _ = valid_login_table(spark, root)
     filters = prof.login_filters(logins)
     hashes = logins.select("user_id", F.explode(F.array("device_hash", "geo_hash")).alias("hv"))
     distinct = hashes.groupBy("user_id").agg(F.count_distinct("hv").alias("distinct_hashes"))
@@ -286,7 +290,7 @@ def write_profile_snapshot_restore(spark: SparkSession, root: str, out: str) ->
 
 def profile_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Each valid login with its user's restored profile, or zeros."""
-    logins, _ = _valid(spark, root)
+    logins, _ = valid_login_table(spark, root)
     dim = restored_profiles(spark, root).select(
         "user_id", "login_count", "login_hour_mean", "login_hour_m2", "current_risk_score", F.lit(True).alias("_has")
     )
@@ -304,7 +308,7 @@ def profile_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 def bloom_probe(spark: SparkSession, root: str) -> DataFrame:
     """Each valid login's device and geo tested against the restored filter only."""
-    logins, _ = _valid(spark, root)
+    logins, _ = valid_login_table(spark, root)
     dim = restored_profiles(spark, root).select("user_id", "bloom_filter")
     j = lookup(logins.select("seq", "user_id", "device_hash", "geo_hash"), dim, "user_id")
 
@@ -322,7 +326,7 @@ def bloom_probe(spark: SparkSession, root: str) -> DataFrame:
 
 def incremental_profile_merge(spark: SparkSession, root: str) -> DataFrame:
     """Restored profiles merged with this month's logins: counts, moments, filters."""
-    logins, _ = _valid(spark, root)
+    logins, _ = valid_login_table(spark, root)
     prior = restored_profiles(spark, root)
     new_moments = prof.hour_moments(logins, utc_hour(F.col("timestamp_unix")))
     moments = prof.merge_moments(prior, new_moments)

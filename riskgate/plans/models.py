@@ -30,16 +30,12 @@ def forest_structure_stats(spark: SparkSession, root: str) -> DataFrame:
     return ff.forest_shapes(read_table(spark, root, "forest_files"))
 
 
-def valid_paths(catalog: DataFrame) -> DataFrame:
-    return catalog.filter(F.col("status") == "valid").select("path")
-
-
 def reloads_with_outcome(reloads: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each reload with ``succeeded``: its path is non-null and exactly names a valid file."""
-    ok = valid_paths(catalog).select(F.col("path").alias("model_path"), F.lit(True).alias("_ok"))
-    return reloads.join(F.broadcast(ok), "model_path", "left").withColumn(
-        "succeeded", F.coalesce(F.col("_ok"), F.lit(False))
-    ).drop("_ok")
+    """Each reload with ``succeeded``: its path is non-null and exactly names a
+    valid file (case and trailing white space count)."""
+    valid = ff.valid_model_paths(None, catalog)
+    ok = F.col("model_path").isin(valid) if valid else F.lit(False)
+    return reloads.withColumn("succeeded", F.coalesce(ok, F.lit(False)))
 
 
 def successful_reloads(reloads: DataFrame, catalog: DataFrame) -> list[tuple[int, str]]:

@@ -12,6 +12,7 @@ from riskgate.functions.hashing import empty_filter
 from riskgate.operators import profiles as prof
 from riskgate.operators.sessions import current_risk as current_risk_of
 from riskgate.plans import sessions
+from riskgate.plans.logins import valid_login_table
 from riskgate.plans.io import job_dir, write_table
 from riskgate.sources import conform
 from riskgate.sources.tables import read_table
@@ -74,7 +75,7 @@ def _login_side(logins: DataFrame, prior: DataFrame | None) -> DataFrame:
 
 def user_profile_rebuild(spark: SparkSession, root: str) -> DataFrame:
     """Per-user profile table after the month's logins and session actions, decayed."""
-    logins = conform.valid_logins(read_table(spark, root, "login_attempts"))
+    logins, _ = valid_login_table(spark, root)
     login_side = _login_side(logins, None)
     risk = risk_decay_ticks(spark, root).select("user_id", F.col("decayed_risk").alias("current_risk_score"))
     j = login_side.join(risk, "user_id", "full")
@@ -135,7 +136,7 @@ def profile_snapshot_export(spark: SparkSession, root: str, as_of: int = MONTH_E
     """End-of-month snapshot: restored profiles updated with the month's history."""
     return snapshot_export(
         prof.restore_profiles(read_table(spark, root, "profile_snapshots")),
-        conform.valid_logins(read_table(spark, root, "login_attempts")),
+        valid_login_table(spark, root)[0],
         sessions.scored_sessions(spark, root),
         prof.tick_lookup(spark, read_table(spark, root, "decay_ticks")),
         as_of,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskgate.config import STANDARD_POLICY, ScoringPolicy
 from riskgate.operators import sessions as ops
 from riskgate.operators.ordered import block_shift
-from riskgate.plans.io import job_dir, write_table
+from riskgate.plans.io import job_dir, materialize, scratch_table, write_table
 from riskgate.sources import conform
 from riskgate.sources.tables import read_table
 
@@ -17,14 +17,17 @@ DECISION_COLUMNS = [
 ]
 
 
-def _valid(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
+def valid_session_table(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
+    """Valid session actions, written once as a Parquet table, and the
+    seq-block shift for the ordered operators."""
     raw = read_table(spark, root, "session_activity")
-    return conform.valid_sessions(raw), block_shift(raw)
+    valid = materialize(conform.valid_sessions(raw), scratch_table(spark, "conformed", root, "session_events"))
+    return valid, block_shift(valid)
 
 
 def scored_sessions(spark: SparkSession, root: str, policy: ScoringPolicy = STANDARD_POLICY) -> DataFrame:
     """Valid session actions with every scoring column."""
-    events, shift = _valid(spark, root)
+    events, shift = valid_session_table(spark, root)
     return ops.score_sessions(events, policy, shift)
 
 
@@ -54,13 +57,13 @@ def write_session_decisions(spark: SparkSession, root: str, out: str | None = No
 
 def session_velocity(spark: SparkSession, root: str) -> DataFrame:
     """Clamped rise of type risk per second since the session's previous action."""
-    events, shift = _valid(spark, root)
+    events, shift = valid_session_table(spark, root)
     return ops.with_velocity(events, shift).select("seq", "session_id", "base", "elapsed", "velocity")
 
 
 def session_recent_events(spark: SparkSession, root: str) -> DataFrame:
     """Per session: the state kept after all actions (last 16 seqs, counts, last base and time)."""
-    events, _ = _valid(spark, root)
+    events, _ = valid_session_table(spark, root)
     return ops.recent_events(events)
 
 
@@ -71,7 +74,7 @@ def current_risk(spark: SparkSession, root: str) -> DataFrame:
 
 def shared_session_ids(spark: SparkSession, root: str) -> DataFrame:
     """Session ids used by two or more users (they share one velocity history)."""
-    events, _ = _valid(spark, root)
+    events, _ = valid_session_table(spark, root)
     return (
         events.groupBy("session_id")
         .agg(
@@ -86,7 +89,7 @@ def shared_session_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def late_session_events(spark: SparkSession, root: str) -> DataFrame:
     """Valid actions earlier than the session's previous action; they reset the session clock."""
-    events, shift = _valid(spark, root)
+    events, shift = valid_session_table(spark, root)
     v = ops.with_velocity(events, shift)
     return v.filter(F.col("timestamp_unix") < F.col("prev_time")).select(
         "seq",

@@ -70,7 +70,13 @@ def float32_from_bits(bits: Column) -> Column:
     return (F.when(sign == 1, -magnitude).otherwise(magnitude)).cast("float")
 
 
+# Model files are spread over this many tasks for parsing (a file listing is
+# often a single Parquet row group, which would parse every file in one task).
+PARSE_TASKS = 16
+
+
 def _headers(files: DataFrame) -> DataFrame:
+    files = files.repartition(PARSE_TASKS, "path")
     hx = F.hex(F.substring(F.col("content"), 1, HEADER_BYTES))
     long_enough = F.col("length") >= HEADER_BYTES
     body_crc = F.crc32(F.col("content").substr(F.lit(HEADER_BYTES + 1), F.greatest(F.col("length"), F.lit(1))))
@@ -99,110 +105,69 @@ def _headers(files: DataFrame) -> DataFrame:
     )
 
 
-def _raw_nodes(headers: DataFrame) -> DataFrame:
-    """One row per 24-byte node record of files whose header checks passed."""
-    ok = headers.filter(F.col("header_status").isNull() & (F.col("total_nodes") > 0))
-    records = F.expr(
-        f"transform(sequence(0, cast(total_nodes as int) - 1), "
-        f"i -> hex(substring(content, {HEADER_BYTES + 1} + {NODE_BYTES} * i, {NODE_BYTES})))"
-    )
-    ex = ok.select("path", "tree_count", F.posexplode(records).alias("idx", "hx"))
-    return ex.select(
-        "path",
-        "tree_count",
-        "idx",
-        _u32_from_hex(F.col("hx"), 0).alias("node_id"),
-        _u32_from_hex(F.col("hx"), 4).alias("left_raw"),
-        _u32_from_hex(F.col("hx"), 8).alias("right_raw"),
-        _u32_from_hex(F.col("hx"), 12).alias("feature_raw"),
-        float32_from_bits(_u32_from_hex(F.col("hx"), 16)).alias("threshold"),
-        float32_from_bits(_u32_from_hex(F.col("hx"), 20)).alias("path_length"),
-    )
-
-
-def _tree_nodes(raw: DataFrame) -> DataFrame:
-    """Assign nodes to trees: tree k runs from the k-th root to the node before
-    the next root; nodes before the first root and trees past ``tree_count`` drop."""
-    by_file = Window.partitionBy("path").orderBy("idx").rowsBetween(Window.unboundedPreceding, 0)
-    t = raw.withColumn("tree_id", (F.sum((F.col("node_id") == 0).cast("int")).over(by_file) - 1).cast("int"))
-    t = t.filter((F.col("tree_id") >= 0) & (F.col("tree_id") < F.col("tree_count")))
-    by_tree = Window.partitionBy("path", "tree_id")
-    return t.withColumn("pos", (F.col("idx") - F.min("idx").over(by_tree)).cast("int"))
+# Per-file structure, computed with array functions on one row per file: a
+# model file is a bounded artefact, so the whole audit is a projection -- no
+# shuffle, no window, no join.  The analysis is a single expression in which
+# every intermediate (parsed nodes, roots, trees) is bound once as a lambda
+# variable (``transform(array(x), v -> ...)[0]``): the optimizer may inline the
+# expression wherever a column is used or a filter is pushed, and each copy
+# still parses the file once instead of once per node access.
 
 
-_WALK = f"""
-aggregate(sequence(1, size), named_struct('fr', array(0), 'depth', 0),
-  (acc, i) -> named_struct(
-    'fr', array_distinct(flatten(transform(
-            filter(acc.fr, p -> get(lefts, p) != {LEAF}L),
-            p -> array(cast(get(lefts, p) as int), cast(get(rights, p) as int))))),
-    'depth', acc.depth + if(exists(acc.fr, p -> get(lefts, p) != {LEAF}L), 1, 0)))
+def _u32_at(hx: str, byte: int) -> str:
+    start = 2 * byte + 1
+    parts = ", ".join(f"substring({hx}, {start + 2 * k}, 2)" for k in (3, 2, 1, 0))
+    return f"cast(conv(concat({parts}), 16, 10) as bigint)"
+
+
+_NODE = (
+    "named_struct('node_id', {0}, 'left', {1}, 'right', {2}, 'feature', {3}, 'thr_bits', {4}, 'pl_bits', {5})"
+).format(*[_u32_at("hx", b) for b in (0, 4, 8, 12, 16, 20)])
+
+_ANALYSIS = f"""
+transform(array(transform(sequence(0, cast(total_nodes as int) - 1), i ->
+    transform(array(hex(substring(content, {HEADER_BYTES + 1} + {NODE_BYTES} * i, {NODE_BYTES}))), hx -> {_NODE})[0])),
+  nodes -> transform(array(filter(sequence(0, size(nodes) - 1), i -> nodes[i].node_id = 0)),
+  roots -> transform(array(if(size(roots) >= tree_count,
+      transform(sequence(0, cast(least(tree_count, size(roots)) as int) - 1), k -> named_struct(
+        'start', roots[k], 'size', coalesce(try_element_at(roots, k + 2), size(nodes)) - roots[k])),
+      null)),
+  trees -> transform(array(exists(trees, t -> exists(sequence(t.start, t.start + t.size - 1), j ->
+        nodes[j].left != {LEAF}L and (nodes[j].left >= t.size or nodes[j].right >= t.size)))),
+  bad -> named_struct(
+    'nodes', nodes, 'roots', roots, 'trees', trees, 'bad_child', bad,
+    'walks', if(bad, null, transform(trees, t -> aggregate(sequence(1, t.size),
+        named_struct('fr', array(0), 'depth', 0),
+        (acc, step) -> named_struct(
+          'fr', array_distinct(flatten(transform(
+                  filter(acc.fr, p -> nodes[t.start + p].left != {LEAF}L),
+                  p -> array(cast(nodes[t.start + p].left as int), cast(nodes[t.start + p].right as int))))),
+          'depth', acc.depth + if(exists(acc.fr, p -> nodes[t.start + p].left != {LEAF}L), 1, 0))))))
+  )[0])[0])[0])[0]
 """
+# Walk each tree keeping the set of positions at each depth: after `size`
+# steps a non-empty set means some walk of `size` edges exists, which must
+# repeat a node; an acyclic tree empties the set after depth + 1 steps.
 
 
-def _tree_shapes(nodes: DataFrame) -> DataFrame:
-    """Per tree: size, whether a split points outside the tree, whether a walk
-    from the root revisits a node, and the greatest root-to-node depth.
-
-    The walk keeps the set of positions at each depth; after ``size`` steps a
-    non-empty set means some walk of ``size`` edges exists, which must repeat a
-    node.  Acyclic trees empty the set after ``depth + 1`` steps.
-    """
-    trees = nodes.groupBy("path", "tree_id").agg(
-        F.count(F.lit(1)).cast("int").alias("size"),
-        F.sort_array(F.collect_list(F.struct("pos", "left_raw", "right_raw"))).alias("_n"),
-    )
-    trees = trees.select(
-        "path",
-        "tree_id",
-        "size",
-        F.col("_n.left_raw").alias("lefts"),
-        F.col("_n.right_raw").alias("rights"),
-    )
-    bad_child = F.expr(
-        f"exists(zip_with(lefts, rights, (l, r) -> l != {LEAF}L and (l >= size or r >= size)), x -> x)"
-    )
-    trees = trees.withColumn("bad_child", bad_child)
-    walk = F.when(~F.col("bad_child"), F.expr(_WALK))
-    return trees.withColumn("_walk", walk).select(
-        "path",
-        "tree_id",
-        "size",
-        "bad_child",
-        (F.size(F.col("_walk.fr")) > 0).alias("cycle"),
-        F.col("_walk.depth").alias("max_depth"),
+def _structure(headers: DataFrame) -> DataFrame:
+    """Headers plus the per-file analysis: nodes, roots, trees, bad_child, walks."""
+    ok = F.col("header_status").isNull() & (F.col("total_nodes") > 0)
+    a = headers.withColumn("_a", F.when(ok, F.expr(_ANALYSIS))).drop("content")
+    return a.select("*", *[F.col(f"_a.{c}").alias(c) for c in ("nodes", "roots", "trees", "bad_child", "walks")]).drop(
+        "_a"
     )
 
 
-def _audit(files: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    headers = _headers(files)
-    raw = _raw_nodes(headers)
-    nodes = _tree_nodes(raw)
-    roots = raw.groupBy("path").agg(F.count_if(F.col("node_id") == 0).alias("roots"))
-    shapes = _tree_shapes(nodes)
-    per_file = shapes.groupBy("path").agg(
-        F.bool_or("bad_child").alias("any_bad_child"),
-        F.bool_or(F.coalesce(F.col("cycle"), F.lit(False))).alias("any_cycle"),
-    )
-    catalog = (
-        headers.join(roots, "path", "left")
-        .join(per_file, "path", "left")
-        .select(
-            "path",
-            "version",
-            "tree_count",
-            "feature_count",
-            "total_nodes",
-            F.coalesce(
-                F.col("header_status"),
-                F.when(F.coalesce(F.col("roots"), F.lit(0)) < F.col("tree_count"), F.lit("missing_roots")),
-                F.when(F.col("any_bad_child"), F.lit("bad_child")),
-                F.when(F.col("any_cycle"), F.lit("cycle")),
-                F.lit("valid"),
-            ).alias("status"),
-        )
+def _catalog(struct_: DataFrame) -> DataFrame:
+    status = F.coalesce(
+        F.col("header_status"),
+        F.when(F.size("roots") < F.col("tree_count"), F.lit("missing_roots")),
+        F.when(F.col("bad_child"), F.lit("bad_child")),
+        F.when(F.expr("exists(walks, w -> size(w.fr) > 0)"), F.lit("cycle")),
+        F.lit("valid"),
     )
-    return catalog, nodes, shapes
+    return struct_.select("path", "version", "tree_count", "feature_count", "total_nodes", status.alias("status"))
 
 
 def model_catalog(files: DataFrame) -> DataFrame:
@@ -212,42 +177,63 @@ def model_catalog(files: DataFrame) -> DataFrame:
     bad_feature_count, bad_checksum, no_trees, missing_roots, bad_child and
     cycle, else ``valid``.
     """
-    return _audit(files)[0]
+    return _catalog(_structure(_headers(files)))
+
+
+def valid_model_paths(files: DataFrame | None, catalog: DataFrame | None = None) -> list[str]:
+    """Paths whose audit status is ``valid`` (a short list of file names)."""
+    cat = model_catalog(files) if catalog is None else catalog
+    # Filter on the driver: a status filter in the plan would be pushed into
+    # the single scan task ahead of the parallel parse.
+    return sorted(r.path for r in cat.select("path", "status").collect() if r.status == "valid")
+
+
+def _valid_structures(files: DataFrame, catalog: DataFrame | None) -> DataFrame:
+    # The valid paths are fetched first and applied as a literal filter: a
+    # filter on the computed status would be pushed below the projections and
+    # re-evaluate the whole file parse inside every per-node lambda.
+    paths = valid_model_paths(files, catalog)
+    return _structure(_headers(files.filter(F.col("path").isin(paths))))
 
 
 def forest_nodes(files: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
     """One row per node of every tree of every valid model file."""
-    cat, nodes, _ = _audit(files)
-    if catalog is not None:
-        cat = catalog
-    valid = cat.filter(F.col("status") == "valid").select("path")
-    return nodes.join(valid, "path", "left_semi").select(
+    st = _valid_structures(files, catalog)
+    # Explode the parsed array itself (evaluated once per file); each node finds
+    # its tree among the roots.  Nodes before the first root or in trees past
+    # tree_count are dropped.
+    # The outer form keeps Spark from inferring a non-empty filter on the parsed
+    # array, which would run the parse again inside the scan task.
+    ex = st.select("path", "roots", "trees", F.posexplode_outer("nodes").alias("idx", "n"))
+    ex = ex.withColumn("tree_id", F.expr("size(filter(roots, r -> r <= idx)) - 1"))
+    ex = ex.filter((F.col("tree_id") >= 0) & (F.col("tree_id") < F.size("trees")))
+    ex = ex.withColumn("pos", F.col("idx") - F.expr("trees[tree_id].start"))
+    n = F.col("n")
+    return ex.select(
         "path",
-        "tree_id",
-        "pos",
-        "node_id",
-        F.when(F.col("left_raw") == LEAF, F.lit(-1)).otherwise(F.col("left_raw")).cast("int").alias("left_child"),
-        F.when(F.col("right_raw") == LEAF, F.lit(-1)).otherwise(F.col("right_raw")).cast("int").alias("right_child"),
-        F.col("feature_raw").cast("int").alias("feature_index"),
-        "threshold",
-        "path_length",
+        F.col("tree_id").cast("int"),
+        F.col("pos").cast("int"),
+        n.node_id.alias("node_id"),
+        F.when(n.left == LEAF, F.lit(-1)).otherwise(n.left).cast("int").alias("left_child"),
+        F.when(n.right == LEAF, F.lit(-1)).otherwise(n.right).cast("int").alias("right_child"),
+        n.feature.cast("int").alias("feature_index"),
+        float32_from_bits(n.thr_bits).alias("threshold"),
+        float32_from_bits(n.pl_bits).alias("path_length"),
     )
 
 
 def forest_shapes(files: DataFrame) -> DataFrame:
     """Per valid model: trees, nodes, leaves, greatest depth and mean leaf path."""
-    cat, nodes, shapes = _audit(files)
-    valid = cat.filter(F.col("status") == "valid").select("path")
-    node_stats = (
-        nodes.join(valid, "path", "left_semi")
-        .groupBy("path")
-        .agg(
-            F.count(F.lit(1)).alias("nodes"),
-            F.count_if(F.col("left_raw") == LEAF).alias("leaves"),
-            F.avg(F.when(F.col("left_raw") == LEAF, F.col("path_length").cast("double"))).alias("mean_leaf_path"),
-        )
+    st = _valid_structures(files, None)
+    nodes = forest_nodes(files)
+    node_stats = nodes.groupBy("path").agg(
+        F.count(F.lit(1)).alias("nodes"),
+        F.count_if(F.col("left_child") == -1).alias("leaves"),
+        F.avg(F.when(F.col("left_child") == -1, F.col("path_length").cast("double"))).alias("mean_leaf_path"),
     )
-    tree_stats = shapes.groupBy("path").agg(
-        F.count(F.lit(1)).alias("trees"), F.max("max_depth").cast("int").alias("max_depth")
+    tree_stats = st.select(
+        "path",
+        F.size("trees").cast("long").alias("trees"),
+        F.expr("array_max(transform(walks, w -> w.depth))").cast("int").alias("max_depth"),
     )
     return node_stats.join(tree_stats, "path").select("path", "trees", "nodes", "leaves", "max_depth", "mean_leaf_path")

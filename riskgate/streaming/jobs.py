@@ -97,13 +97,10 @@ def login_decision_counts_hourly_stream(spark: SparkSession, root: str) -> DataF
 def run_reload_stream(reloads: DataFrame, catalog: DataFrame, out: str) -> None:
     """Validate each reload request against the model catalog and append it,
     with ``succeeded``, to the reload log ``out/reload_log``."""
-    valid = catalog.filter(F.col("status") == "valid").select(F.col("path").alias("model_path"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        ok = valid.withColumn("succeeded", F.lit(True))
-        checked = batch.join(F.broadcast(ok), "model_path", "left").withColumn(
-            "succeeded", F.coalesce(F.col("succeeded"), F.lit(False))
-        )
+        # Each request is checked against the catalog as it stands now.
+        checked = models.reloads_with_outcome(batch, catalog)
         checked.write.mode("overwrite").parquet(f"{out}/reload_log/batch={batch_id}")
 
     run_to_end(reloads.writeStream.foreachBatch(write).option("checkpointLocation", f"{out}/_checkpoints/reloads"))
