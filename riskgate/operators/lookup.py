@@ -1,4 +1,4 @@
-"""Per-key lookups of a small dimension (one row per key) from a large, possibly
+"""Per-key lookups of a dimension (one row per key) from a large, possibly
 skewed fact table."""
 
 from __future__ import annotations
@@ -8,21 +8,45 @@ from pyspark.sql import functions as F
 
 # Dimension rows broadcast to every task; beyond this the lookup shuffles.
 MAX_BROADCAST_ROWS = 200_000
-# Salts a hot key's fact rows are spread over when the lookup shuffles.
+# A key is hot when it holds more than this share of the fact rows.
+HOT_SHARE = 1.0 / 512
+# Tasks a hot key's fact rows are spread over when the lookup shuffles.
 SALTS = 32
 
 
+def hot_keys(facts: DataFrame, key: str, share: float = HOT_SHARE) -> list:
+    """Keys holding more than ``share`` of the rows -- at most 1/share of them.
+
+    A partial count per key (map-side combined), so the hot key itself costs
+    one row per map task.
+    """
+    total = facts.count()
+    if total == 0:
+        return []
+    limit = max(1, int(total * share))
+    counts = facts.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return [r[0] for r in counts.filter(F.col("_n") > limit).select(key).collect() if r[0] is not None]
+
+
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, spread_on: str = "seq") -> DataFrame:
     """Left-join ``dimension`` (unique ``key``) onto ``facts``.
 
     A dimension of proven small size is broadcast, so a hot key costs nothing
-    extra.  A larger one is joined on (key, salt): fact rows take a salt from
-    ``spread_on`` and each dimension row is copied once per salt, so one key's
-    fact rows spread over ``SALTS`` tasks instead of one.
+    extra.  Beyond that the join shuffles on (key, salt): rows of hot keys take
+    one of ``SALTS`` salts from ``spread_on`` and only the hot keys' dimension
+    rows are copied once per salt; every other key keeps salt 0.
     """
-    n = dimension.count()
-    if n <= MAX_BROADCAST_ROWS:
+    if dimension.count() <= MAX_BROADCAST_ROWS:
         return facts.join(F.broadcast(dimension), key, "left")
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(F.col(spread_on)), F.lit(SALTS)))
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).cast("long"))
+    hot = hot_keys(facts, key)
+    if not hot:
+        return facts.join(dimension, key, "left")
+    is_hot = F.col(key).isin(hot)
+    salted = facts.withColumn(
+        "_salt", F.when(is_hot, F.pmod(F.xxhash64(F.col(spread_on)), F.lit(SALTS)).cast("int")).otherwise(F.lit(0))
+    )
+    copies = dimension.withColumn(
+        "_salt",
+        F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))),
+    )
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")

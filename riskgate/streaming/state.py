@@ -46,35 +46,48 @@ def _rows(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
     return pd.concat(list(pdfs), ignore_index=True).sort_values("seq", kind="stable")
 
 
-def filter_positions(h: int) -> tuple[int, int, int]:
-    u = int(h) & U64
-    return u & 2047, (u >> 11) & 2047, ((u & 2047) * 433) & 2047
+def filter_positions(h: np.ndarray) -> np.ndarray:
+    """(n, 3) filter positions of signed BIGINT hashes read as unsigned 64-bit."""
+    u = h.astype(np.int64).view(np.uint64)
+    low = (u & np.uint64(2047)).astype(np.int64)
+    return np.stack([low, ((u >> np.uint64(11)) & np.uint64(2047)).astype(np.int64), (low * 433) & 2047], axis=1)
+
+
+def _new_rows(df: pd.DataFrame, last_seq) -> pd.DataFrame:
+    """Rows after the key's last seq, each seq once (repeats are identical)."""
+    if last_seq is not None:
+        df = df[df["seq"] > last_seq]
+    return df.drop_duplicates("seq")
 
 
 def login_history(key, pdfs, state) -> Iterator[pd.DataFrame]:
-    """Novelty flags and running count per user (state: last seq, count, filter)."""
-    df = _rows(pdfs)
+    """Novelty flags and running count per user (state: last seq, count, filter).
+
+    Vectorised over the micro-batch: a position counts as set for row r when
+    the stored filter has it or an earlier row of this batch set it.
+    """
     if state.exists:
         last_seq, count, bloom = state.get
-        bloom = bytearray(bloom)
     else:
-        last_seq, count, bloom = None, 0, bytearray(FILTER_BYTES)
-    out = []
-    for r in df.itertuples(index=False):
-        if last_seq is not None and r.seq <= last_seq:
-            continue
-        dev, geo = filter_positions(r.device_hash), filter_positions(r.geo_hash)
-        known_dev = all(bloom[p >> 3] >> (p & 7) & 1 for p in dev)
-        known_geo = all(bloom[p >> 3] >> (p & 7) & 1 for p in geo)
-        for p in dev + geo:
-            bloom[p >> 3] |= 1 << (p & 7)
-        count += 1
-        last_seq = r.seq
-        out.append((r.seq, r.user_id, r.timestamp_unix, r.device_hash, r.ip_hash, r.geo_hash,
-                    r.failed_attempts, known_dev, known_geo, count))
-    state.update((last_seq, count, bytes(bloom)))
-    if out:
-        yield pd.DataFrame(out, columns=[c.split()[0] for c in LOGIN_HISTORY.split(", ")])
+        last_seq, count, bloom = None, 0, bytes(FILTER_BYTES)
+    df = _new_rows(_rows(pdfs), last_seq)
+    if df.empty:
+        return
+    n = len(df)
+    pos = np.concatenate([filter_positions(df["device_hash"].to_numpy()),
+                          filter_positions(df["geo_hash"].to_numpy())], axis=1)
+    stored = np.unpackbits(np.frombuffer(bloom, dtype=np.uint8), bitorder="little").astype(bool)
+    first = np.full(FILTER_BYTES * 8, n, dtype=np.int64)
+    np.minimum.at(first, pos.ravel(), np.repeat(np.arange(n), 6))
+    set_before = stored[pos] | (first[pos] < np.arange(n)[:, None])
+    bits = stored.copy()
+    bits[pos.ravel()] = True
+    out = df[["seq", "user_id", "timestamp_unix", "device_hash", "ip_hash", "geo_hash", "failed_attempts"]].copy()
+    out["known_device"] = set_before[:, :3].all(axis=1)
+    out["known_location"] = set_before[:, 3:].all(axis=1)
+    out["login_count"] = count + np.arange(1, n + 1, dtype=np.int64)
+    state.update((int(df["seq"].iloc[-1]), int(count + n), np.packbits(bits, bitorder="little").tobytes()))
+    yield out
 
 
 def _base(code: int) -> np.float32:
@@ -90,20 +103,23 @@ def _session_state(state):
 
 def session_step(key, pdfs, state) -> Iterator[pd.DataFrame]:
     """Each new session action with the previous action's base and time."""
-    df = _rows(pdfs)
     last_seq, has_prev, last_base, last_time, total, recent = _session_state(state)
-    out = []
-    for r in df.itertuples(index=False):
-        if last_seq is not None and r.seq <= last_seq:
-            continue
-        out.append((r.seq, r.session_id, r.user_id, r.event_type, r.timestamp_unix,
-                    float(last_base) if has_prev else None, int(last_time) if has_prev else None))
-        has_prev, last_base, last_time, last_seq = True, _base(r.event_type), r.timestamp_unix, r.seq
-        total += 1
-        recent = (recent + [r.seq])[-RECENT:]
-    state.update((last_seq, has_prev, float(last_base), int(last_time), total, recent))
-    if out:
-        yield pd.DataFrame(out, columns=[c.split()[0] for c in SESSION_STEP.split(", ")])
+    df = _new_rows(_rows(pdfs), last_seq)
+    if df.empty:
+        return
+    base = np.array([_base(c) for c in df["event_type"].to_numpy()], dtype=np.float32)
+    times = df["timestamp_unix"].to_numpy().astype(np.int64)
+    prev_base = np.concatenate([[np.float32(last_base)], base[:-1]]).astype(np.float32)
+    prev_time = np.concatenate([[last_time], times[:-1]]).astype(np.int64)
+    out = df[["seq", "session_id", "user_id", "event_type", "timestamp_unix"]].copy()
+    out["prev_base"] = pd.Series(prev_base, index=out.index, dtype="float32")
+    out["prev_timestamp_unix"] = pd.Series(prev_time, index=out.index, dtype="Int64")
+    if not has_prev:
+        out.iloc[0, out.columns.get_loc("prev_base")] = np.nan
+        out.iloc[0, out.columns.get_loc("prev_timestamp_unix")] = pd.NA
+    recent = (recent + df["seq"].astype("int64").tolist())[-RECENT:]
+    state.update((int(df["seq"].iloc[-1]), True, float(base[-1]), int(times[-1]), total + len(df), recent))
+    yield out
 
 
 def session_table(key, pdfs, state) -> Iterator[pd.DataFrame]:

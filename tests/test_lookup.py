@@ -1,0 +1,20 @@
+"""Dimension lookups: broadcast and salted paths give the same rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from riskgate.operators import lookup as lk
+
+
+def test_salted_lookup_equals_plain_join(spark, monkeypatch):
+    # A made-up fact table where key 1 holds most rows.
+    facts = spark.range(0, 3000).select(
+        F.col("id").alias("seq"), F.when(F.col("id") % 10 < 7, F.lit(1)).otherwise(F.col("id") % 50).alias("k")
+    )
+    dim = spark.range(0, 60).select(F.col("id").alias("k"), (F.col("id") * 3).alias("v"))
+    want = sorted(tuple(r) for r in facts.join(dim, "k", "left").select("seq", "k", "v").collect())
+    monkeypatch.setattr(lk, "MAX_BROADCAST_ROWS", 10)
+    assert 1 in lk.hot_keys(facts, "k")
+    got = sorted(tuple(r) for r in lk.lookup(facts, dim, "k").select("seq", "k", "v").collect())
+    assert got == want
