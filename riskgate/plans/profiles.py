@@ -14,7 +14,6 @@ from riskgate.operators.sessions import current_risk as current_risk_of
 from riskgate.plans import sessions
 from riskgate.plans.logins import valid_login_table
 from riskgate.plans.io import job_dir, write_table
-from riskgate.sources import conform
 from riskgate.sources.tables import read_table
 
 PROFILE_COLUMNS = [

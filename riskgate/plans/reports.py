@@ -96,3 +96,30 @@ def duplicate_delivery_report(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.withColumn("repeated_rows", F.col("rows") - F.col("distinct_seq"))
+
+
+def user_daily_session_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Per user and UTC day of session actions: actions, highest score, MFA and
+    block counts and distinct sessions -- a daily triage list for takeovers."""
+    s = sessions.scored_sessions(spark, root)
+    return s.groupBy("user_id", utc_day(F.col("timestamp_unix")).alias("day")).agg(
+        F.count(F.lit(1)).alias("actions"),
+        F.max("score").alias("max_score"),
+        F.count_if(F.col("decision") == "MFA_REQUIRED").alias("mfa"),
+        F.count_if(F.col("decision") == "BLOCK").alias("blocks"),
+        F.count_distinct("session_id").alias("sessions"),
+    )
+
+
+def rate_limit_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Per API key and UTC hour of the client clock: admitted and refused
+    requests, to watch scrapers hit their limit."""
+    from riskgate.functions.clock import utc_hour_start
+    from riskgate.operators import ratelimit
+    from riskgate.sources import conform
+
+    requests = conform.valid_requests(read_table(spark, root, "api_requests"))
+    adm = ratelimit.admit(requests).join(requests.select("seq", "timestamp_unix"), "seq")
+    return adm.groupBy("bucket_key", utc_hour_start(F.col("timestamp_unix")).alias("hour_start")).agg(
+        F.count_if("allowed").alias("allowed"), F.count_if(~F.col("allowed")).alias("refused")
+    )

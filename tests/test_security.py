@@ -79,3 +79,31 @@ def test_hmac_matches_python(spark, pairs):
     rows = [(i, k, m, hmac.new(k, m, hashlib.sha256).digest()) for i, (k, m) in enumerate(pairs)]
     df = spark.createDataFrame(rows, "seq BIGINT, hmac_key BINARY, payload BINARY, tag BINARY")
     assert all(r.valid for r in check_messages(df).collect())
+
+
+def test_hourly_rate_limit_matches_brute_force(spark):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from conftest import table_root
+    from riskgate.plans.reports import rate_limit_hourly
+
+    root = table_root("odd")
+    rows = pq.read_table(os.path.join(root, "api_requests.parquet")).to_pylist()
+    seen, per_key = set(), {}
+    for r in sorted(rows, key=lambda r: r["seq"]):
+        if r["seq"] in seen or r["bucket_key"] is None or r["timestamp_unix"] is None:
+            continue
+        seen.add(r["seq"])
+        per_key.setdefault(r["bucket_key"], []).append(r["timestamp_unix"])
+    want = {}
+    for k, times in per_key.items():
+        for t, (ok, _) in zip(times, sequential(times)):
+            cell = want.setdefault((k, t - t % 3600), [0, 0])
+            cell[0 if ok else 1] += 1
+    got = {
+        (r.bucket_key, int(r.hour_start.timestamp())): [r.allowed, r.refused]
+        for r in rate_limit_hourly(spark, root).collect()
+    }
+    assert got == want
