@@ -116,21 +116,29 @@ def features_of(df: DataFrame) -> list[Column]:
 def login_history(
     logins: DataFrame, policy: ScoringPolicy, shift: int, prior: DataFrame | None = None
 ) -> DataFrame:
-    """Valid logins with novelty flags, hour, running profile and rule score."""
-    flagged = novelty(logins, shift, prior)
+    """Valid logins with novelty flags, hour, running profile and rule score.
+
+    Novelty and the running profile are independent, so each is computed from
+    its own narrow projection of the logins and the two are joined on ``seq``:
+    no branch recomputes the other's shuffles.
+    """
+    flags = novelty(logins.select("seq", "user_id", "device_hash", "geo_hash"), shift, prior).select(
+        "seq", "known_device", "known_location"
+    )
     prof = running_profile(
-        flagged,
+        logins.select("seq", "user_id", "timestamp_unix"),
         local_hour(F.col("timestamp_unix"), policy.timezone),
         shift,
         None if prior is None else prior.select("user_id", "login_count"),
-    )
+    ).drop("user_id", "timestamp_unix")
+    hist = logins.join(flags, "seq").join(prof, "seq")
     rule = rules.login_rule_score(
         rules.time_of_day_risk(F.col("hour")),
         rules.failed_attempts_risk(F.col("failed_attempts")),
         F.col("known_device"),
         F.col("known_location"),
     )
-    return prof.withColumn("rule_score", rule)
+    return hist.withColumn("rule_score", rule)
 
 
 def with_rule_score(df: DataFrame, policy: ScoringPolicy) -> DataFrame:

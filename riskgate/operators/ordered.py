@@ -53,8 +53,11 @@ def running_totals(
     the full rows on the bare key.
     """
     names = list(values)
-    b = with_block(df, order, shift).repartition(key, BLOCK)
-    totals = b.groupBy(key, BLOCK).agg(*[F.sum(values[n]).alias(f"_tot_{n}") for n in names])
+    blocked = with_block(df, order, shift)
+    # Block totals aggregate partially before their (small) shuffle; only the
+    # in-block window moves every row, once.
+    totals = blocked.groupBy(key, BLOCK).agg(*[F.sum(values[n]).alias(f"_tot_{n}") for n in names])
+    b = blocked.repartition(key, BLOCK)
     earlier = Window.partitionBy(key).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     before = totals.select(
         key,
@@ -79,10 +82,13 @@ def running_totals(
 def previous_row(df: DataFrame, key: str, order: str, cols: list[str], shift: int) -> DataFrame:
     """Add ``prev_<col>`` for each of ``cols``: the values of the previous row of
     the same ``key`` in ``order`` (null on the key's first row)."""
-    b = with_block(df, order, shift).repartition(key, BLOCK)
+    blocked = with_block(df, order, shift)
+    b = blocked.repartition(key, BLOCK)
     row = F.struct(*[F.col(c) for c in cols])
-    # One max_by per column keeps primitive aggregation buffers (hash aggregate).
-    last = b.groupBy(key, BLOCK).agg(*[F.max_by(c, order).alias(c) for c in cols])
+    # One max_by per column keeps primitive aggregation buffers (hash
+    # aggregate), and the block's last row is found by partial aggregation
+    # before a small shuffle.
+    last = blocked.groupBy(key, BLOCK).agg(*[F.max_by(c, order).alias(c) for c in cols])
     by_block = Window.partitionBy(key).orderBy(BLOCK)
     before = last.select(
         key, BLOCK, F.lag(F.struct(*[F.col(c) for c in cols])).over(by_block).alias("_prev_block")
