@@ -11,11 +11,16 @@ _MARK = "_riskgate_shipped"
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Zip the package into the shared folder once per SparkContext and add it
-    with ``addPyFile``, so pandas UDFs and grouped-state functions defined here
-    unpickle on executors.  A no-op when already done."""
+    """Make pandas UDFs and grouped-state functions defined here unpickle on
+    Python workers.
+
+    On a cluster the package is shipped at submit time (``--py-files`` or an
+    installed wheel), so nothing happens.  A ``local[...]`` session zips the
+    package into its shared folder once per SparkContext and adds it with
+    ``addPyFile``.
+    """
     sc = spark.sparkContext
-    if getattr(sc, _MARK, False):
+    if getattr(sc, _MARK, False) or not sc.master.startswith("local"):
         return
     from riskgate.plans.io import shared_dir
 

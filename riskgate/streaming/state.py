@@ -43,7 +43,24 @@ BUCKET_STATE = "last_seq BIGINT, tokens FLOAT, last_refill BIGINT"
 
 
 def _rows(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    return pd.concat(list(pdfs), ignore_index=True).sort_values("seq", kind="stable")
+    frames = list(pdfs)
+    df = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    return df.sort_values("seq", kind="stable")
+
+
+def _new_index(pdfs: Iterator[pd.DataFrame], last_seq) -> tuple[pd.DataFrame, np.ndarray]:
+    """The group's rows and the positions, in seq order, of rows after the
+    key's last seq, each seq once (repeated deliveries are identical)."""
+    frames = list(pdfs)
+    df = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    seq = df["seq"].to_numpy()
+    order = np.argsort(seq, kind="stable")
+    s = seq[order]
+    keep = np.ones(s.size, dtype=bool)
+    keep[1:] = s[1:] != s[:-1]
+    if last_seq is not None:
+        keep &= s > last_seq
+    return df, order[keep]
 
 
 def filter_positions(h: np.ndarray) -> np.ndarray:
@@ -53,11 +70,7 @@ def filter_positions(h: np.ndarray) -> np.ndarray:
     return np.stack([low, ((u >> np.uint64(11)) & np.uint64(2047)).astype(np.int64), (low * 433) & 2047], axis=1)
 
 
-def _new_rows(df: pd.DataFrame, last_seq) -> pd.DataFrame:
-    """Rows after the key's last seq, each seq once (repeats are identical)."""
-    if last_seq is not None:
-        df = df[df["seq"] > last_seq]
-    return df.drop_duplicates("seq")
+LOGIN_PASSED = ["seq", "user_id", "timestamp_unix", "device_hash", "ip_hash", "geo_hash", "failed_attempts"]
 
 
 def login_history(key, pdfs, state) -> Iterator[pd.DataFrame]:
@@ -70,24 +83,22 @@ def login_history(key, pdfs, state) -> Iterator[pd.DataFrame]:
         last_seq, count, bloom = state.get
     else:
         last_seq, count, bloom = None, 0, bytes(FILTER_BYTES)
-    df = _new_rows(_rows(pdfs), last_seq)
-    if df.empty:
+    df, idx = _new_index(pdfs, last_seq)
+    n = idx.size
+    if n == 0:
         return
-    n = len(df)
-    pos = np.concatenate([filter_positions(df["device_hash"].to_numpy()),
-                          filter_positions(df["geo_hash"].to_numpy())], axis=1)
+    cols = {c: df[c].to_numpy()[idx] for c in LOGIN_PASSED}
+    pos = np.concatenate([filter_positions(cols["device_hash"]), filter_positions(cols["geo_hash"])], axis=1)
     stored = np.unpackbits(np.frombuffer(bloom, dtype=np.uint8), bitorder="little").astype(bool)
     first = np.full(FILTER_BYTES * 8, n, dtype=np.int64)
     np.minimum.at(first, pos.ravel(), np.repeat(np.arange(n), 6))
     set_before = stored[pos] | (first[pos] < np.arange(n)[:, None])
-    bits = stored.copy()
-    bits[pos.ravel()] = True
-    out = df[["seq", "user_id", "timestamp_unix", "device_hash", "ip_hash", "geo_hash", "failed_attempts"]].copy()
-    out["known_device"] = set_before[:, :3].all(axis=1)
-    out["known_location"] = set_before[:, 3:].all(axis=1)
-    out["login_count"] = count + np.arange(1, n + 1, dtype=np.int64)
-    state.update((int(df["seq"].iloc[-1]), int(count + n), np.packbits(bits, bitorder="little").tobytes()))
-    yield out
+    stored[pos.ravel()] = True
+    cols["known_device"] = set_before[:, :3].all(axis=1)
+    cols["known_location"] = set_before[:, 3:].all(axis=1)
+    cols["login_count"] = count + np.arange(1, n + 1, dtype=np.int64)
+    state.update((int(cols["seq"][-1]), int(count + n), np.packbits(stored, bitorder="little").tobytes()))
+    yield pd.DataFrame(cols)
 
 
 def _base(code: int) -> np.float32:
@@ -104,22 +115,22 @@ def _session_state(state):
 def session_step(key, pdfs, state) -> Iterator[pd.DataFrame]:
     """Each new session action with the previous action's base and time."""
     last_seq, has_prev, last_base, last_time, total, recent = _session_state(state)
-    df = _new_rows(_rows(pdfs), last_seq)
-    if df.empty:
+    df, idx = _new_index(pdfs, last_seq)
+    if idx.size == 0:
         return
-    base = np.array([_base(c) for c in df["event_type"].to_numpy()], dtype=np.float32)
-    times = df["timestamp_unix"].to_numpy().astype(np.int64)
-    prev_base = np.concatenate([[np.float32(last_base)], base[:-1]]).astype(np.float32)
-    prev_time = np.concatenate([[last_time], times[:-1]]).astype(np.int64)
-    out = df[["seq", "session_id", "user_id", "event_type", "timestamp_unix"]].copy()
-    out["prev_base"] = pd.Series(prev_base, index=out.index, dtype="float32")
-    out["prev_timestamp_unix"] = pd.Series(prev_time, index=out.index, dtype="Int64")
+    cols = {c: df[c].to_numpy()[idx] for c in ("seq", "session_id", "user_id", "event_type", "timestamp_unix")}
+    base = np.array([_base(c) for c in cols["event_type"]], dtype=np.float32)
+    times = cols["timestamp_unix"].astype(np.int64)
+    prev_base = pd.array(np.concatenate([[last_base], base[:-1]]).astype(np.float32), dtype="Float32")
+    prev_time = pd.array(np.concatenate([[last_time], times[:-1]]).astype(np.int64), dtype="Int64")
     if not has_prev:
-        out.iloc[0, out.columns.get_loc("prev_base")] = np.nan
-        out.iloc[0, out.columns.get_loc("prev_timestamp_unix")] = pd.NA
-    recent = (recent + df["seq"].astype("int64").tolist())[-RECENT:]
-    state.update((int(df["seq"].iloc[-1]), True, float(base[-1]), int(times[-1]), total + len(df), recent))
-    yield out
+        prev_base[0] = pd.NA
+        prev_time[0] = pd.NA
+    cols["prev_base"] = prev_base
+    cols["prev_timestamp_unix"] = prev_time
+    recent = (list(recent) + [int(x) for x in cols["seq"][-RECENT:]])[-RECENT:]
+    state.update((int(cols["seq"][-1]), True, float(base[-1]), int(times[-1]), total + idx.size, recent))
+    yield pd.DataFrame(cols)
 
 
 def session_table(key, pdfs, state) -> Iterator[pd.DataFrame]:
