@@ -30,24 +30,28 @@ def filter_slots(device: Column, geo: Column) -> Column:
     return F.array(*[F.struct(F.lit(i).alias("slot"), p.alias("pos")) for i, p in enumerate(positions)])
 
 
-def novelty(logins: DataFrame, shift: int, prior: DataFrame | None = None) -> DataFrame:
-    """Add ``known_device`` and ``known_location``.
-
-    A hash is known when all three of its positions were set by strictly
-    earlier logins of the user (device and geo hashes share one filter, so
-    collisions count as known) or, with ``prior`` (user_id, bloom_filter), are
-    set in the restored filter.
-    """
+def novelty_flags(logins: DataFrame, shift: int, prior: DataFrame | None = None) -> DataFrame:
+    """(seq, known_device, known_location) for every login; see ``novelty``."""
     ex = logins.select("seq", "user_id", F.inline(filter_slots(F.col("device_hash"), F.col("geo_hash"))))
     prior_filters = None if prior is None else prior.select("user_id", "bloom_filter")
     seen = earlier_occurrence(
         ex, "user_id", "pos", "seq", shift, prior_filters, lambda pos: filter_bit(F.col("bloom_filter"), pos)
     )
-    flags = seen.groupBy("seq").agg(
+    return seen.groupBy("seq").agg(
         F.bool_and(F.when(F.col("slot") < 3, F.col("seen_before"))).alias("known_device"),
         F.bool_and(F.when(F.col("slot") >= 3, F.col("seen_before"))).alias("known_location"),
     )
-    return logins.join(flags, "seq")
+
+
+def novelty(logins: DataFrame, shift: int, prior: DataFrame | None = None) -> DataFrame:
+    """Add ``known_device`` and ``known_location``.
+
+    A hash is known when all three of its positions were set by strictly
+    earlier logins of the user (device and geo hashes share one filter, so
+    collisions count as known) or, with ``prior`` (user_id, bloom_filter), are
+    set in the restored filter.
+    """
+    return logins.join(novelty_flags(logins, shift, prior), "seq")
 
 
 def first_login(logins: DataFrame) -> DataFrame:
@@ -122,9 +126,7 @@ def login_history(
     its own narrow projection of the logins and the two are joined on ``seq``:
     no branch recomputes the other's shuffles.
     """
-    flags = novelty(logins.select("seq", "user_id", "device_hash", "geo_hash"), shift, prior).select(
-        "seq", "known_device", "known_location"
-    )
+    flags = novelty_flags(logins.select("seq", "user_id", "device_hash", "geo_hash"), shift, prior)
     prof = running_profile(
         logins.select("seq", "user_id", "timestamp_unix"),
         local_hour(F.col("timestamp_unix"), policy.timezone),

@@ -32,6 +32,7 @@ def test_hand_file_layout():
 
 
 def test_catalog_statuses(spark):
+    # Made-up model files, most of them deliberately corrupted for the test.
     good = model_file()
     flipped = bytearray(good)
     flipped[100] ^= 0x01
