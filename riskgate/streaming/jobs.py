@@ -284,8 +284,18 @@ def run_catalog_stream(files: DataFrame, out: str) -> None:
 
 
 def read_model_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """New model files landing in ``folder`` as a stream of file listings."""
-    df = spark.readStream.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    """New model files landing in ``folder`` as a stream of file listings.
+
+    Spark's file scans skip zero-length files, so an empty file never appears
+    in this stream; audit a file listing (as ``model_catalog_stream`` does)
+    to report empty files as too short.
+    """
+    df = (
+        spark.readStream.format("binaryFile")
+        .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
+        .option("recursiveFileLookup", "true")
+        .load(folder)
+    )
     return df.select("path", F.col("modificationTime").alias("modified_at"), "length", "content")
 
 

@@ -103,3 +103,65 @@ def test_message_stream_equals_batch(spark, tmp_path, source):
     got = frame(spark.read.parquet(f"{out}/verdicts"), cols, "seq")
     want = frame(security.signed_message_check(spark, source), cols, "seq")
     pd.testing.assert_frame_equal(got, want)
+
+
+def test_model_files_landing_in_a_folder(spark, tmp_path):
+    import pyarrow.parquet as pq
+
+    from riskgate.plans import models
+
+    files = pq.read_table(os.path.join(table_root("sf0.001"), "forest_files.parquet")).to_pylist()
+    landing, out = tmp_path / "models", str(tmp_path / "out")
+
+    def land(rows):
+        for r in rows:
+            p = landing / r["path"]
+            p.parent.mkdir(parents=True, exist_ok=True)
+            p.write_bytes(r["content"])
+
+    land(files[:5])
+    jobs.run_catalog_stream(
+        jobs.read_model_stream(spark, str(landing)).withColumn("path", _relative(str(landing))), out
+    )
+    land(files[5:])
+    jobs.run_catalog_stream(
+        jobs.read_model_stream(spark, str(landing)).withColumn("path", _relative(str(landing))), out
+    )
+    got = frame(spark.read.parquet(f"{out}/catalog").drop("batch"), ["path", "version", "tree_count", "status"], "path")
+    # Spark's file scans skip zero-length files, so the empty model file cannot
+    # arrive through a folder stream.
+    want = frame(models.model_catalog(spark, table_root("sf0.001")), ["path", "version", "tree_count", "status"], "path")
+    want = want[want["path"].isin({r["path"] for r in files if r["length"] > 0})].reset_index(drop=True)
+    pd.testing.assert_frame_equal(got, want)
+
+
+def _relative(folder):
+    from pyspark.sql import functions as F
+
+    return F.regexp_replace(F.col("path"), "^.*?" + folder.lstrip("/") + "/", "")
+
+
+def test_hourly_counts_and_current_risk_follow_the_decisions(spark, tmp_path, source):
+    from pyspark.sql import functions as F
+
+    from riskgate.functions.clock import utc_hour_start
+    from riskgate.streaming.common import latest_rows, run_to_end, upsert_log
+
+    out = run_in_two_goes(spark, tmp_path, source, "session_activity", jobs.run_session_stream)
+    scored = spark.readStream.schema(spark.read.parquet(f"{out}/scored").schema).parquet(f"{out}/scored")
+    run_to_end(upsert_log(jobs.hourly_counts(scored), f"{out}/counts", f"{out}/_ck/counts"))
+    scored = spark.readStream.schema(spark.read.parquet(f"{out}/scored").schema).parquet(f"{out}/scored")
+    run_to_end(upsert_log(jobs.current_risk_updates(scored), f"{out}/risk", f"{out}/_ck/risk"))
+
+    batch = sessions.scored_sessions(spark, source)
+    want_counts = batch.groupBy(utc_hour_start(F.col("timestamp_unix")).alias("window_start"), "decision").agg(
+        F.count(F.lit(1)).alias("events"))
+    cols = ["window_start", "decision", "events"]
+    got = latest_rows(spark, f"{out}/counts", ["window_start", "decision"]).select(*cols).toPandas()
+    want = want_counts.select(*cols).toPandas()
+    key = ["window_start", "decision"]
+    pd.testing.assert_frame_equal(got.sort_values(key).reset_index(drop=True), want.sort_values(key).reset_index(drop=True))
+    cols = ["user_id", "current_risk_score", "last_seq", "last_event_time"]
+    got = frame(latest_rows(spark, f"{out}/risk", ["user_id"]), cols, "user_id")
+    want = frame(sessions.current_risk(spark, source), cols, "user_id")
+    pd.testing.assert_frame_equal(got, want)
