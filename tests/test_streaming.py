@@ -165,3 +165,20 @@ def test_hourly_counts_and_current_risk_follow_the_decisions(spark, tmp_path, so
     got = frame(latest_rows(spark, f"{out}/risk", ["user_id"]), cols, "user_id")
     want = frame(sessions.current_risk(spark, source), cols, "user_id")
     pd.testing.assert_frame_equal(got, want)
+
+
+def test_login_stream_with_reloads_equals_batch(spark, tmp_path, source):
+    from riskgate.sources.tables import read_table
+
+    inp, out = str(tmp_path / "in"), str(tmp_path / "out")
+    split_table(source, "model_reloads", inp, 2, 0, 2)
+    split_table(source, "login_attempts", inp, 4, 0, 4)
+    files = read_table(spark, source, "forest_files")
+    from riskgate.sources import forest_files as ff
+
+    jobs.run_reload_stream(read_table_stream(spark, inp, "model_reloads"), ff.model_catalog(files), out)
+    jobs.run_login_stream_with_reloads(read_table_stream(spark, inp, "login_attempts"), files, out)
+    cols = ["seq", "user_id", "model_path", "rule_score", "ml_score", "score", "decision", "risk_level"]
+    got = frame(spark.read.parquet(f"{out}/decisions"), cols, "seq")
+    want = frame(logins.login_decisions_with_reloads(spark, source), cols, "seq")
+    pd.testing.assert_frame_equal(got, want)
