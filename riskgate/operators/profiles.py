@@ -41,6 +41,16 @@ def restore_profiles(snapshots: DataFrame) -> DataFrame:
     return valid.groupBy("user_id").agg(latest.alias("_p")).select("user_id", "_p.*").select(*SNAPSHOT_COLUMNS)
 
 
+def upsert_profiles(profiles: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Apply restored snapshots to an existing profile table: a user with a
+    valid snapshot gets the snapshot's whole profile, everyone else keeps
+    theirs (no field is merged)."""
+    restored = restore_profiles(snapshots)
+    cols = [c for c in profiles.columns]
+    kept = profiles.join(restored.select("user_id"), "user_id", "left_anti")
+    return kept.unionByName(restored.select(*[c for c in cols if c in restored.columns]), allowMissingColumns=True)
+
+
 def quarantined_snapshots(snapshots: DataFrame) -> DataFrame:
     return snapshots.withColumn("reason", snapshot_reason(snapshots)).filter(F.col("reason").isNotNull())
 

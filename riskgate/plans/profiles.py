@@ -99,10 +99,15 @@ def snapshot_export(
     tick_lookup: DataFrame,
     as_of: int,
     decay_rate: float,
+    users: DataFrame | None = None,
 ) -> DataFrame:
     """The profile snapshot after this period: restored profiles merged with
     the period's logins, current risk from the latest session action (or the
-    restored risk) decayed by the ticks since, and ``as_of_unix`` stamped."""
+    restored risk) decayed by the ticks since, and ``as_of_unix`` stamped.
+
+    With ``users`` (a ``user_id`` column) only those users are exported, and a
+    requested user with no history gets an all-zero profile.
+    """
     login_side = _login_side(logins, prior)
     cur = current_risk_of(scored_sessions)
     fresh = prof.ticks_after(cur, "last_event_time", tick_lookup).select(
@@ -116,6 +121,8 @@ def snapshot_export(
         "last_seen_unix",
     )
     j = login_side.join(fresh, "user_id", "full").join(restored, "user_id", "full")
+    if users is not None:
+        j = users.select("user_id").distinct().join(j, "user_id", "left")
     zero = F.lit(0.0)
     return j.select(
         "user_id",

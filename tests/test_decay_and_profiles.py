@@ -71,3 +71,27 @@ def test_merge_of_two_halves_equals_one_pass(spark):
     fa = prof.login_filters(df.filter("seq <= 2"))
     fb = prof.login_filters(df.filter("seq > 2"))
     assert prof.merge_filters(fa, fb).first().bloom_filter == prof.login_filters(df).first().bloom_filter
+
+
+def test_upsert_replaces_whole_profiles(spark):
+    f = bytes(256)
+    current = spark.createDataFrame(
+        [(0, 1, 5.0, 1.0, 3, 0.0, 0.0, 0.2, 0, 100, f), (0, 2, 6.0, 1.0, 4, 0.0, 0.0, 0.3, 0, 100, f)], SNAP
+    ).drop("restore_seq")
+    snaps = spark.createDataFrame([(7, 2, 9.0, 0.0, 1, 1.0, 1.0, 0.9, 5, 50, f)], SNAP)
+    got = {r.user_id: r for r in prof.upsert_profiles(current, snaps).collect()}
+    assert got[1].login_count == 3 and got[2].login_count == 1 and got[2].as_of_unix == 50
+
+
+def test_export_of_chosen_users_zero_fills_unknown_ones(spark):
+    from riskgate.plans.profiles import snapshot_export
+
+    rows = [(s, 7, T0 + 86400 * s + 3600 * h, d, ip, g, f) for s, h, f, d, g, ip in HAND_LOGINS]
+    logins = spark.createDataFrame(rows, LOGIN_DDL)
+    empty_snaps = spark.createDataFrame([], SNAP)
+    scored = spark.createDataFrame([], "user_id BIGINT, seq BIGINT, score FLOAT, timestamp_unix BIGINT")
+    ticks = prof.tick_lookup(spark, spark.createDataFrame([(1, 10)], "tick_seq BIGINT, tick_unix BIGINT"))
+    users = spark.createDataFrame([(7,), (99,)], "user_id BIGINT")
+    out = {r.user_id: r for r in snapshot_export(empty_snaps.drop("restore_seq"), logins, scored, ticks, 1000, 0.1, users).collect()}
+    assert set(out) == {7, 99}
+    assert out[7].login_count == 5 and out[99].login_count == 0 and out[99].bloom_filter == bytes(256)
