@@ -66,6 +66,32 @@ def request_reason(df: DataFrame) -> Column:
     )
 
 
+# Event-type names and their codes; other integer codes are legal unknown types.
+EVENT_TYPE_CODES = {
+    "LOGIN": 0,
+    "API_CALL": 1,
+    "FILE_DOWNLOAD": 2,
+    "PASSWORD_CHANGE": 3,
+    "ADMIN_ACTION": 4,
+    "DATA_EXPORT": 5,
+    "FAILED_AUTH": 6,
+}
+
+
+def with_event_codes(df: DataFrame, column: str = "event_type") -> DataFrame:
+    """Accept session actions whose type is a name or a numeric string: names
+    map to their codes, digits are read as codes, anything else becomes null
+    (and is quarantined as a null field).  Integer columns pass unchanged."""
+    if dict(df.dtypes)[column] != "string":
+        return df
+    name = F.upper(F.trim(F.col(column)))
+    code = None
+    for n, c in EVENT_TYPE_CODES.items():
+        code = F.when(name == n, F.lit(c)) if code is None else code.when(name == n, F.lit(c))
+    code = code.when(name.rlike("^[0-9]{1,9}$"), name.cast("int"))
+    return df.withColumn(column, code.cast("int"))
+
+
 def conform_logins(raw: DataFrame) -> DataFrame:
     """Every distinct login delivery with ``reason`` (null when valid)."""
     d = distinct_seq(raw)

@@ -80,3 +80,10 @@ def test_clock_helpers_ignore_session_zone(spark):
         assert got[2].d == "1970-01-01"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_event_type_names_map_to_codes(spark):
+    from riskgate.sources.conform import with_event_codes
+
+    df = spark.createDataFrame([("LOGIN",), ("failed_auth",), ("7",), ("nonsense",), (None,)], "event_type STRING")
+    assert [r[0] for r in with_event_codes(df).collect()] == [0, 6, 7, None, None]
