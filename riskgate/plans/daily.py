@@ -57,10 +57,15 @@ def run_daily(
     session_shift = block_shift(raw_sessions)
     scored_logins = login_ops.score_logins(logins, policy, login_shift, forests, model_path, restored)
     write_table(scored_logins.select(*login_ops.DECISION_COLUMNS, "model_path"), f"{out}/login_decisions")
-    scored_sessions = materialize(session_ops.score_sessions(events, policy, session_shift), f"{out}/scored_sessions")
-    write_table(scored_sessions.select(
-        "seq", "session_id", "user_id", "velocity", "rule_score", "ml_score", "score", "decision", "risk_level"
-    ), f"{out}/session_decisions")
+    # The session decisions table also keeps each action's time, which the
+    # snapshot's current risk needs; it is written once and read back.
+    scored_sessions = materialize(
+        session_ops.score_sessions(events, policy, session_shift).select(
+            "seq", "session_id", "user_id", "velocity", "rule_score", "ml_score", "score", "decision", "risk_level",
+            "timestamp_unix",
+        ),
+        f"{out}/session_decisions",
+    )
 
     ticks = prof.tick_lookup(spark, read_table(spark, root, "decay_ticks"))
     write_table(
