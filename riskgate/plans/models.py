@@ -44,7 +44,7 @@ def successful_reloads(reloads: DataFrame, catalog: DataFrame) -> list[tuple[int
     n = ok.count()
     if n > MAX_RELOADS:
         raise ValueError(f"{n} successful reloads exceed the {MAX_RELOADS} compiled into a lookup")
-    return sorted((r.seq, r.model_path) for r in ok.collect())
+    return sorted({(r.seq, r.model_path) for r in ok.collect()})
 
 
 def active_model(seq: Column, successes: list[tuple[int, str]], inclusive: bool = False) -> tuple[Column, Column]:

@@ -107,18 +107,29 @@ def run_reload_stream(reloads: DataFrame, catalog: DataFrame, out: str) -> None:
 
 
 def run_login_stream_with_reloads(raw: DataFrame, files: DataFrame, out: str,
-                                  policy: ScoringPolicy = STANDARD_POLICY) -> None:
-    """Score a login stream with the model active at each login per the reload
-    log under ``out/reload_log``; decisions go to ``out/decisions/batch=<id>``."""
+                                  policy: ScoringPolicy = STANDARD_POLICY, reloads=None) -> None:
+    """Score a login stream with the model active at each login; decisions go
+    to ``out/decisions/batch=<id>``.
+
+    ``reloads`` is a function returning the reload requests landed so far (a
+    static read of the reload folder); each micro-batch validates them against
+    the model catalog before scoring, so a reload that landed before a login
+    applies to it whatever the two streams' progress.  Without it the batch
+    reads the reload log that ``run_reload_stream`` keeps under ``out``.
+    """
     spark = raw.sparkSession
     valid = raw.filter(conform.login_reason(raw).isNull())
     hist = login_history_stream(valid)
-    nodes = ff.forest_nodes(files)
+    catalog = ff.model_catalog(files)
+    nodes = ff.forest_nodes(files, catalog)
     cache: dict[str, forest_ops.Forest] = {}
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        log = spark.read.parquet(f"{out}/reload_log").filter("succeeded")
-        successes = sorted((r.seq, r.model_path) for r in log.select("seq", "model_path").collect())
+        if reloads is not None:
+            successes = models.successful_reloads(reloads(), catalog)
+        else:
+            log = spark.read.parquet(f"{out}/reload_log").filter("succeeded")
+            successes = sorted((r.seq, r.model_path) for r in log.select("seq", "model_path").collect())
         need = sorted({p for _, p in successes} - set(cache))
         if need:
             cache.update(forest_ops.load_forests(nodes, need))
@@ -136,7 +147,10 @@ def login_decisions_stream_with_reloads(spark: SparkSession, root: str) -> DataF
     out = _folder(spark, "login_decisions_stream_with_reloads", root)
     files = read_table(spark, root, "forest_files")
     run_reload_stream(read_table_stream(spark, root, "model_reloads"), ff.model_catalog(files), out)
-    run_login_stream_with_reloads(read_table_stream(spark, root, "login_attempts"), files, out)
+    run_login_stream_with_reloads(
+        read_table_stream(spark, root, "login_attempts"), files, out,
+        reloads=lambda: read_table(spark, root, "model_reloads"),
+    )
     return spark.read.parquet(f"{out}/decisions").drop("batch")
 
 

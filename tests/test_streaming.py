@@ -14,6 +14,7 @@ from conftest import table_root
 from riskgate.operators import logins as login_ops
 from riskgate.plans import logins, security, sessions
 from riskgate.streaming import jobs
+from riskgate.sources.tables import SCHEMAS
 from riskgate.streaming.common import read_table_stream
 
 
@@ -176,8 +177,15 @@ def test_login_stream_with_reloads_equals_batch(spark, tmp_path, source):
     files = read_table(spark, source, "forest_files")
     from riskgate.sources import forest_files as ff
 
+    # Logins are scored before the reload stream has run: each micro-batch
+    # reads the reload requests that have landed.
+    reload_folder = os.path.join(inp, "model_reloads.parquet")
+    jobs.run_login_stream_with_reloads(
+        read_table_stream(spark, inp, "login_attempts"), files, out,
+        reloads=lambda: spark.read.schema(SCHEMAS["model_reloads"]).parquet(reload_folder),
+    )
     jobs.run_reload_stream(read_table_stream(spark, inp, "model_reloads"), ff.model_catalog(files), out)
-    jobs.run_login_stream_with_reloads(read_table_stream(spark, inp, "login_attempts"), files, out)
+    assert spark.read.parquet(f"{out}/reload_log").select("seq").distinct().count() == 16
     cols = ["seq", "user_id", "model_path", "rule_score", "ml_score", "score", "decision", "risk_level"]
     got = frame(spark.read.parquet(f"{out}/decisions"), cols, "seq")
     want = frame(logins.login_decisions_with_reloads(spark, source), cols, "seq")
