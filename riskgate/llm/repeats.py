@@ -34,7 +34,8 @@ from riskgate.plans.io import materialize, shared_dir
 LENGTH = 200
 PIECE = 50
 SPAN = LENGTH - PIECE + 1  # pieces in a window, and the most windows in a segment
-INDEXED_SEGMENTS = 4_000  # of one key, and about as many of all keys in one index
+INDEX_STRINGS = 500  # about as many share an index; small ones stay in the processor's cache
+INDEXED_SEGMENTS = 4_000  # of one key; keys with more are settled by window hashes
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
@@ -101,7 +102,7 @@ def find_segments(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=1 << 20):
                 text, first, windows, key, whole = segments_of(*joined_bytes(part.column("text")))
                 rows = pa.array(text)
                 yield pa.RecordBatch.from_arrays(
@@ -232,7 +233,7 @@ def as_ranges(starts: np.ndarray) -> list[tuple[int, int]]:
 def index_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Ranges of segments, sorted by key, that also occur in another one of their key.
 
-    Whole keys share an index until it holds ``INDEXED_SEGMENTS`` strings.
+    Whole keys share an index until it holds ``INDEX_STRINGS`` strings.
     Strings that stand for several equal segments only serve to match others."""
 
     def matches(rows: list[dict]) -> pa.RecordBatch:
@@ -247,7 +248,7 @@ def index_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     rows = (row for batch in batches for row in batch.to_pylist())
     for _, same_key in groupby(rows, key=lambda r: r["key"]):
         group = list(same_key)
-        if waiting and len(waiting) + len(group) > INDEXED_SEGMENTS:
+        if waiting and len(waiting) + len(group) > INDEX_STRINGS:
             yield matches(waiting)
             waiting = []
         waiting += group
@@ -275,14 +276,17 @@ def window_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def repeated_ranges(docs: DataFrame, indexed_segments: int = INDEXED_SEGMENTS) -> DataFrame:
     """``doc_id, text_key, begin, end`` of byte ranges that together cover every
     200-byte string that starts more than once in ``docs`` (with ``text_key``)."""
-    segments = materialize(find_segments(docs), f"{shared_dir(docs.sparkSession)}/segments-{uuid4().hex}")
+    folder = f"{shared_dir(docs.sparkSession)}/segments-{uuid4().hex}"
+    segments = materialize(find_segments(docs), f"{folder}/all")
     keys = segments.groupBy("key").agg(F.count(F.lit(1)).alias("uses"), F.min("whole").alias("low"), F.max("whole").alias("high"))
-    shared = segments.join(keys.where("uses > 1"), "key")
+    alike = (F.col("low") == F.col("high")).alias("alike")
+    shared = segments.join(keys.where("uses > 1").select("key", alike), "key")
+    shared = materialize(shared, f"{folder}/shared")
     end = (F.col("first") + F.col("windows") + F.lit(LENGTH - 1)).alias("end")
     ranges = ["doc_id", "text_key", F.col("first").alias("begin"), end]
-    alike = shared.where("low = high").select(*ranges)
+    copies = shared.where("alike").select(*ranges)
 
-    mixed = shared.where("low != high").select("doc_id", "text_key", "first", "windows", "key", "whole")
+    mixed = shared.where("not alike").select("doc_id", "text_key", "first", "windows", "key", "whole")
     place = F.struct("doc_id", "text_key", "first", "windows")
     distinct = mixed.groupBy("key", "whole").agg(F.count(F.lit(1)).cast("int").alias("n"), F.min(place).alias("at"))
     copied = mixed.join(distinct.where("n > 1").select("key", "whole"), ["key", "whole"]).select(*ranges)
@@ -305,7 +309,7 @@ def repeated_ranges(docs: DataFrame, indexed_segments: int = INDEXED_SEGMENTS) -
     twice = windows.groupBy("hash").agg(F.sum("n").alias("uses")).where("uses > 1").select("hash")
     counted = windows.where("n = 1").join(twice, "hash").select(
         "doc_id", "text_key", "begin", (F.col("begin") + F.lit(LENGTH)).alias("end"))
-    return alike.union(copied).union(indexed).union(counted)
+    return copies.union(copied).union(indexed).union(counted)
 
 
 def without_ranges(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[bytes, int, int]:
