@@ -144,7 +144,7 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str])
             p = predict(_rows(b.column("features"), width))
             yield pa.RecordBatch.from_arrays([*b.columns[:3], pa.array(list(p), pa.list_(pa.float64()))], names=schema.names)
 
-    return cut(measured.mapInArrow(run, schema))
+    return cut(measured.mapInArrow(run, schema).hint("rebalance"))  # few, even parts for the passes to come
 
 
 def _rates(p: np.ndarray, steps: list[np.ndarray]) -> np.ndarray:
@@ -164,8 +164,9 @@ def fit_rates(members: DataFrame, targets: list[float], whole: int, whole_rate:
     Each pass adds up the expected tokens per domain over all documents and
     steps down the least-squares gradient, scaled by the domains' overlap; as a
     document's rate follows from its posteriors and the few numbers of each
-    step, no rates need to be stored between passes.  Targets that no
-    nonnegative rates reach are met as closely as the passes get.
+    step, no rates need to be stored between passes.  It ends within 0.01 % of
+    the totals, or when a pass brings them no closer, as happens with targets that
+    no nonnegative rates reach.
     """
     k = len(targets)
     table = members.select("n_tokens", "posteriors")
@@ -186,9 +187,11 @@ def fit_rates(members: DataFrame, targets: list[float], whole: int, whole_rate:
     overlap = totals([], True).reshape(k, k)
     inverse = np.linalg.pinv(overlap + 1e-9 * np.trace(overlap) * np.eye(k))
     steps: list[np.ndarray] = []
-    while len(steps) < passes and np.abs(now - wanted).sum() > 1e-6 * wanted.sum():
+    gap, last = np.abs(now - wanted).sum(), np.inf
+    while len(steps) < passes and gap > 1e-4 * wanted.sum() and gap < 0.99 * last:
         steps.append(inverse @ (now - wanted))
         now = totals(steps, False)
+        gap, last = np.abs(now - wanted).sum(), gap
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
