@@ -23,9 +23,8 @@ def separator_blocks(files: DataFrame, separator: int, block_tokens: int = BLOCK
 
     ``files`` has ``file`` and ``content``; an odd last byte is no token."""
     size = 2 * block_tokens
-    blocks = files.select(
-        "file", F.posexplode(F.expr(f"transform(sequence(0, length(content) div {size}), i -> i * {size}L)")).alias("block", "at"), "content"
-    ).select("file", "block", F.expr(f"substring(content, int(at + 1), {size})").alias("data"))
+    pieces = F.expr(f"transform(sequence(0, length(content) div {size}), i -> substring(content, int(i * {size}L + 1), {size}))")
+    blocks = files.select("file", F.posexplode(pieces).alias("block", "data"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
