@@ -1,7 +1,6 @@
 """Isolation-forest inference as Spark expressions.
 
-A validated model is a small, bounded artefact (its node table is checked
-against ``MAX_MODEL_NODES`` before it leaves the cluster).  It travels with an
+Validated models, the only data that passes through the driver, travel with an
 Arrow-batched pandas UDF as flat numpy arrays, and each batch walks every tree
 for all its rows at once -- no per-row Python, no join, no shuffle.  (Compiling
 thousands of nodes into nested CASE expressions was tried first: planning and
@@ -25,68 +24,20 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskgate.deploy import ship_package
 
 # Average unsuccessful-search path length for 256 samples: 2 H(255) - 2*255/256,
 # with H(i) approximated by ln(i) + Euler's constant.
 NORMALISER = 2.0 * (math.log(255.0) + 0.5772156649) - (2.0 * 255.0 / 256.0)
 
-# Largest model (all trees, all nodes) compiled into a plan.
-MAX_MODEL_NODES = 200_000
-
-
-@dataclass(frozen=True)
-class Node:
-    left: int
-    right: int
-    feature: int
-    threshold: float
-    path_length: float
+NODE_FIELDS = ["tree_id", "pos", "left_child", "right_child", "feature_index", "threshold", "path_length"]
 
 
 @dataclass(frozen=True)
 class Forest:
-    path: str
-    trees: tuple[tuple[Node, ...], ...]
-
-
-def load_forests(nodes: DataFrame, paths: list[str] | None = None) -> dict[str, Forest]:
-    """Fetch the node tables of validated models (``forest_nodes`` output).
-
-    Only models pass through the driver, never event rows; the node count is
-    checked first so an oversized model fails loudly instead of bloating plans.
-    """
-    if paths is not None:
-        nodes = nodes.filter(F.col("path").isin(paths))
-    total = nodes.count()
-    if total > MAX_MODEL_NODES:
-        raise ValueError(f"models hold {total} nodes, more than the {MAX_MODEL_NODES} compiled into a plan")
-    rows = nodes.select(
-        "path", "tree_id", "pos", "left_child", "right_child", "feature_index", "threshold", "path_length"
-    ).collect()
-    grouped: dict[str, dict[int, dict[int, Node]]] = {}
-    for r in rows:
-        grouped.setdefault(r.path, {}).setdefault(r.tree_id, {})[r.pos] = Node(
-            r.left_child, r.right_child, r.feature_index, float(r.threshold), float(r.path_length)
-        )
-    forests = {}
-    for path, trees in grouped.items():
-        ordered = []
-        for tid in sorted(trees):
-            t = trees[tid]
-            ordered.append(tuple(t[p] for p in range(len(t))))
-        forests[path] = Forest(path, tuple(ordered))
-    return forests
-
-
-def _f32(x: float) -> Column:
-    return F.lit(x).cast("float")
-
-
-@dataclass(frozen=True)
-class _Arrays:
-    """A forest as flat node arrays with absolute child indices."""
+    """A forest as flat node arrays; child indices count from the first node of
+    all, a leaf's are -1."""
 
+    path: str
     left: np.ndarray
     right: np.ndarray
     feature: np.ndarray
@@ -95,29 +46,33 @@ class _Arrays:
     roots: np.ndarray
 
 
-def _arrays(forest: Forest) -> _Arrays:
-    left, right, feat, thr, pl, roots = [], [], [], [], [], []
-    for tree in forest.trees:
-        base = len(left)
-        roots.append(base)
-        for n in tree:
-            leaf = n.left < 0
-            left.append(-1 if leaf else base + n.left)
-            right.append(-1 if leaf else base + n.right)
-            feat.append(n.feature if 0 <= n.feature < 6 else 0)
-            thr.append(n.threshold if 0 <= n.feature < 6 else float("-inf"))
-            pl.append(n.path_length)
-    return _Arrays(
-        np.asarray(left, dtype=np.int64),
-        np.asarray(right, dtype=np.int64),
-        np.asarray(feat, dtype=np.int64),
-        np.asarray(thr, dtype=np.float32),
-        np.asarray(pl, dtype=np.float32),
-        np.asarray(roots, dtype=np.int64),
+def pack_forest(path: str, nodes: pd.DataFrame) -> Forest:
+    """Arrays from a node table with the columns ``NODE_FIELDS``."""
+    nodes = nodes.sort_values(["tree_id", "pos"])
+    tree, pos, left, right, feature, threshold, length = (nodes[c].to_numpy() for c in NODE_FIELDS)
+    roots = np.flatnonzero(pos == 0)
+    base = roots[np.searchsorted(tree[roots], tree)]
+    leaf, known = left < 0, (feature >= 0) & (feature < 6)
+    return Forest(
+        path,
+        np.where(leaf, -1, base + left),
+        np.where(leaf, -1, base + right),
+        np.where(known, feature, 0),
+        np.where(known, threshold, -np.inf).astype(np.float32),
+        length.astype(np.float32),
+        roots,
     )
 
 
-def _walk(a: _Arrays, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def load_forests(nodes: DataFrame, paths: list[str] | None = None) -> dict[str, Forest]:
+    """The validated models (``forest_nodes`` output) by path, fetched as Arrow columns."""
+    if paths is not None:
+        nodes = nodes.filter(F.col("path").isin(paths))
+    table = nodes.select("path", *NODE_FIELDS).toArrow().to_pandas()
+    return {path: pack_forest(path, own) for path, own in table.groupby("path")}
+
+
+def _walk(a: Forest, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Leaf index and edge count per (row, tree) for float32 features ``x``."""
     node = np.broadcast_to(a.roots, (x.shape[0], a.roots.size)).copy()
     depth = np.zeros(node.shape, dtype=np.int32)
@@ -144,8 +99,7 @@ def mean_path_column(forests: dict[str, Forest], model_path: Column, features: l
     no model get null.
     """
     names = sorted(forests)
-    arrays = [_arrays(forests[n]) for n in names]
-    ship_package(SparkSession.active())
+    arrays = [forests[n] for n in names]
 
     @F.pandas_udf("double")
     def mean_path_udf(model: pd.Series, f0: pd.Series, f1: pd.Series, f2: pd.Series, f3: pd.Series,
@@ -172,10 +126,6 @@ def mean_path_column(forests: dict[str, Forest], model_path: Column, features: l
     return mean_path_udf(index, *features)
 
 
-def mean_path(forest: Forest, features: list[Column]) -> Column:
-    return mean_path_column({forest.path: forest}, F.lit(forest.path), features)
-
-
 def anomaly_score(mean: Column) -> Column:
     return F.pow(F.lit(2.0), -mean / F.lit(NORMALISER)).cast("float")
 
@@ -194,9 +144,7 @@ LEAF_SCHEMA = "seq BIGINT, tree_id INT, leaf_pos INT, depth INT, path_length FLO
 
 def leaf_rows(forest: Forest, df: DataFrame, feature_names: list[str]) -> DataFrame:
     """One row per (seq, tree): the leaf reached, its depth and path length."""
-    a = _arrays(forest)
-    roots = a.roots
-    ship_package(df.sparkSession)
+    a, roots = forest, forest.roots
 
     def expand(batches):
         for b in batches:

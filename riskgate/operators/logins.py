@@ -9,7 +9,11 @@ whole job is windows and aggregations -- no recursion.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
 from pyspark.sql import functions as F
 
 from riskgate.config import ScoringPolicy
@@ -155,16 +159,23 @@ def with_rule_score(df: DataFrame, policy: ScoringPolicy) -> DataFrame:
     return h.withColumn("rule_score", rule)
 
 
+ModelChoice = Column | Callable[[DataFrame], DataFrame]
+
+
+def _name_models(df: DataFrame, choice: ModelChoice) -> DataFrame:
+    return df.withColumn("model_path", choice) if isinstance(choice, Column) else choice(df)
+
+
 def score_history(
     hist: DataFrame,
     policy: ScoringPolicy,
     forests: dict[str, forest_ops.Forest] | None = None,
-    model_path: Column | None = None,
+    model_path: ModelChoice | None = None,
 ) -> DataFrame:
     """Finish scoring rows that carry flags and ``login_count`` (batch or stream)."""
     h = with_rule_score(hist, policy)
     if forests and model_path is not None:
-        h = h.withColumn("model_path", model_path)
+        h = _name_models(h, model_path)
         _, ml = forest_ops.score_with_model(forests, F.col("model_path"), features_of(h))
     else:
         h = h.withColumn("model_path", F.lit(None).cast("string"))
@@ -189,18 +200,18 @@ def score_logins(
     policy: ScoringPolicy,
     shift: int,
     forests: dict[str, forest_ops.Forest] | None = None,
-    model_path: Column | None = None,
+    model_path: ModelChoice | None = None,
     prior: DataFrame | None = None,
 ) -> DataFrame:
     """Score valid logins; one decision row per login.
 
     ``forests`` maps model paths to compiled models and ``model_path`` names
-    the model per row (a literal for one model, a column for reloads).
+    the model per row: a column, or a function that adds ``model_path`` to the rows.
     Without a model, ``ml_score`` is 0 and the weights are not rescaled.
     """
     hist = login_history(logins, policy, shift, prior)
     if forests and model_path is not None:
-        hist = hist.withColumn("model_path", model_path)
+        hist = _name_models(hist, model_path)
         _, ml = forest_ops.score_with_model(forests, F.col("model_path"), features_of(hist))
     else:
         hist = hist.withColumn("model_path", F.lit(None).cast("string"))

@@ -4,7 +4,7 @@ filters, merging a restored profile with new history, and risk decay.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskgate.functions import rules
@@ -16,10 +16,6 @@ SNAPSHOT_COLUMNS = [
     "bytes_per_session_variance", "current_risk_score", "last_seen_unix", "as_of_unix", "bloom_filter",
 ]
 
-# Largest tick log turned into a per-hour lookup table.
-MAX_TICK_HOURS = 5_000_000
-
-
 def snapshot_reason(df: DataFrame) -> Column:
     """'null_field' when any column is null (NaN is a value), 'bad_filter_length'
     when the filter is not 256 bytes, else null."""
@@ -146,51 +142,28 @@ def interval_ticks(last_time: Column, as_of: int, interval: int) -> Column:
     return F.greatest(F.lit(0), F.lit(as_of // interval) - floor_div_seconds(last_time, interval)).cast("long")
 
 
-def tick_lookup(spark: SparkSession, ticks: DataFrame, bucket_sec: int = 3600) -> DataFrame:
-    """Per-hour lookup over the tick log: (bucket, after, times).
+def ticks_by_hour(ticks: DataFrame, bucket_sec: int = 3600) -> DataFrame:
+    """The tick times of each hour that has any: (bucket, times)."""
+    hour = floor_div_seconds(F.col("tick_unix"), bucket_sec)
+    return ticks.where("tick_unix is not null").groupBy(hour.alias("bucket")).agg(F.collect_list("tick_unix").alias("times"))
+
 
-    ``after`` counts ticks in later hours and ``times`` lists this hour's tick
-    times, so the ticks after any time are ``after + count(times > t)`` -- an
-    equi-join on the hour instead of comparing every row with every tick.  The
-    tick log is a bounded control table; its span is checked before it is
-    turned into a dense table on the driver.
+def ticks_after(df: DataFrame, time_col: str, by_hour: DataFrame, bucket_sec: int = 3600) -> DataFrame:
+    """Add ``ticks``: how many ticks of the log are strictly after ``time_col``.
+
+    Ticks of later hours are a running total over the hours that occur in either
+    table, so rows and ticks meet by an equi-join on the hour.
     """
-    span = ticks.agg(F.min("tick_unix"), F.max("tick_unix"), F.count(F.lit(1))).first()
-    lo, hi, total = span
-    if not total:
-        return spark.createDataFrame([], "bucket BIGINT, after BIGINT, times ARRAY<BIGINT>")
-    first, last = lo // bucket_sec, hi // bucket_sec
-    if last - first + 1 > MAX_TICK_HOURS:
-        raise ValueError("tick log spans too many hours for a lookup table")
-    per = {
-        r[0]: sorted(r[1])
-        for r in ticks.groupBy(floor_div_seconds(F.col("tick_unix"), bucket_sec).alias("b"))
-        .agg(F.collect_list("tick_unix"))
-        .collect()
-    }
-    rows, after = [], 0
-    for b in range(last, first - 1, -1):
-        times = per.get(b, [])
-        rows.append((b, after, times))
-        after += len(times)
-    return spark.createDataFrame(rows, "bucket BIGINT, after BIGINT, times ARRAY<BIGINT>")
-
-
-def ticks_after(df: DataFrame, time_col: str, lookup: DataFrame, bucket_sec: int = 3600) -> DataFrame:
-    """Add ``ticks``: how many ticks of the log are strictly after ``time_col``."""
-    stats = lookup.agg(F.min("bucket"), F.max("bucket"), F.sum(F.size("times"))).first()
-    lo, hi, total = stats
     t = F.col(time_col)
-    b = floor_div_seconds(t, bucket_sec)
-    if lo is None:
-        return df.withColumn("ticks", F.lit(0).cast("long"))
-    joined = df.withColumn("_bucket", b).join(
-        F.broadcast(lookup.withColumnRenamed("bucket", "_bucket")), "_bucket", "left"
-    )
-    in_hour = F.size(F.filter(F.col("times"), lambda x: x > t)).cast("long")
-    ticks = (
-        F.when(F.col("_bucket") < lo, F.lit(total))
-        .when(F.col("_bucket") > hi, F.lit(0))
-        .otherwise(F.col("after") + in_hour)
+    placed = df.withColumn("_bucket", floor_div_seconds(t, bucket_sec))
+    hours = by_hour.select("bucket", "times").unionByName(
+        placed.select(F.col("_bucket").alias("bucket")).where("bucket is not null").distinct(), allowMissingColumns=True)
+    # One row per distinct hour, however many rows and ticks there are.
+    later = Window.orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    totals = (
+        hours.groupBy(F.col("bucket").alias("_bucket")).agg(F.first("times", ignorenulls=True).alias("times"))
+        .withColumn("after", F.coalesce(F.sum(F.coalesce(F.size("times"), F.lit(0))).over(later), F.lit(0)))
     )
-    return joined.withColumn("ticks", ticks.cast("long")).drop("_bucket", "after", "times")
+    in_hour = F.coalesce(F.size(F.filter("times", lambda x: x > t)), F.lit(0))
+    return placed.join(totals, "_bucket", "left").withColumn("ticks", (F.col("after") + in_hour).cast("long")).drop(
+        "_bucket", "after", "times")

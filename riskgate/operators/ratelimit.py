@@ -23,7 +23,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskgate.deploy import ship_package
 
 ADMISSIONS = "seq BIGINT, bucket_key BIGINT, allowed BOOLEAN, tokens FLOAT"
 
@@ -72,7 +71,6 @@ def fold_sorted(batches: Iterator[pd.DataFrame], capacity: float, rate: float) -
 
 def admit(requests: DataFrame, capacity: float = 2.0, rate: float = 0.5) -> DataFrame:
     """Admission of every valid request (one row per ``seq``)."""
-    ship_package(requests.sparkSession)
     ordered = (
         requests.select("seq", "bucket_key", "timestamp_unix")
         .repartition("bucket_key")

@@ -49,9 +49,9 @@ def run_daily(
     files = read_table(spark, root, "forest_files")
     catalog = materialize(ff.model_catalog(files), f"{out}/model_catalog")
     successes = models.successful_reloads(read_table(spark, root, "model_reloads"), catalog)
-    used = sorted({p for _, p in successes})
+    used = models.used_models(successes)
     forests = forest_ops.load_forests(ff.forest_nodes(files, catalog), used) if used else {}
-    model_path, _ = models.active_model(F.col("seq"), successes)
+    model_path = models.follow_reloads(successes)
 
     login_shift = block_shift(raw_logins)
     session_shift = block_shift(raw_sessions)
@@ -67,7 +67,7 @@ def run_daily(
         f"{out}/session_decisions",
     )
 
-    ticks = prof.tick_lookup(spark, read_table(spark, root, "decay_ticks"))
+    ticks = prof.ticks_by_hour(read_table(spark, root, "decay_ticks"))
     write_table(
         snapshot_export(restored, logins, scored_sessions, ticks, as_of, policy.decay_rate),
         f"{out}/profile_snapshot",

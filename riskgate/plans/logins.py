@@ -13,7 +13,6 @@ from riskgate.functions.hashing import filter_bit, filter_positions
 from riskgate.operators import forest as forest_ops
 from riskgate.operators import logins as ops
 from riskgate.operators import profiles as prof
-from riskgate.operators.lookup import lookup
 from riskgate.operators.ordered import block_shift, earlier_occurrence
 from riskgate.plans import models
 from riskgate.plans.io import job_dir, materialize, scratch_table, write_table
@@ -73,9 +72,9 @@ def score(
         successes = models.successful_reloads(
             read_table(spark, root, "model_reloads"), models.model_catalog(spark, root)
         )
-        used = sorted({p for _, p in successes})
+        used = models.used_models(successes)
         forests = models.load_valid_forests(spark, root, used) if used else {}
-        path, _ = models.active_model(F.col("seq"), successes)
+        path = models.follow_reloads(successes)
     elif model is not None:
         forests = models.load_valid_forests(spark, root, [model])
         path = F.lit(model)
@@ -294,7 +293,7 @@ def profile_lookup(spark: SparkSession, root: str) -> DataFrame:
     dim = restored_profiles(spark, root).select(
         "user_id", "login_count", "login_hour_mean", "login_hour_m2", "current_risk_score", F.lit(True).alias("_has")
     )
-    j = lookup(logins.select("seq", "user_id"), dim, "user_id")
+    j = logins.select("seq", "user_id").join(dim, "user_id", "left")
     return j.select(
         "seq",
         "user_id",
@@ -310,7 +309,7 @@ def bloom_probe(spark: SparkSession, root: str) -> DataFrame:
     """Each valid login's device and geo tested against the restored filter only."""
     logins, _ = valid_login_table(spark, root)
     dim = restored_profiles(spark, root).select("user_id", "bloom_filter")
-    j = lookup(logins.select("seq", "user_id", "device_hash", "geo_hash"), dim, "user_id")
+    j = logins.select("seq", "user_id", "device_hash", "geo_hash").join(dim, "user_id", "left")
 
     def in_filter(h):
         bits = [filter_bit(F.col("bloom_filter"), p) for p in filter_positions(h)]

@@ -3,7 +3,9 @@ model active for each login."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskgate.operators import forest as forest_ops
@@ -11,8 +13,6 @@ from riskgate.sources import conform
 from riskgate.sources import forest_files as ff
 from riskgate.sources.tables import read_table
 
-# Largest reload log compiled into an as-of lookup expression.
-MAX_RELOADS = 10_000
 
 
 def model_catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -38,28 +38,50 @@ def reloads_with_outcome(reloads: DataFrame, catalog: DataFrame) -> DataFrame:
     return reloads.withColumn("succeeded", F.coalesce(ok, F.lit(False)))
 
 
-def successful_reloads(reloads: DataFrame, catalog: DataFrame) -> list[tuple[int, str]]:
-    """(seq, path) of successful reloads in seq order; the log is size-checked."""
-    ok = reloads_with_outcome(reloads, catalog).filter("succeeded").select("seq", "model_path")
-    n = ok.count()
-    if n > MAX_RELOADS:
-        raise ValueError(f"{n} successful reloads exceed the {MAX_RELOADS} compiled into a lookup")
-    return sorted({(r.seq, r.model_path) for r in ok.collect()})
-
-
-def active_model(seq: Column, successes: list[tuple[int, str]], inclusive: bool = False) -> tuple[Column, Column]:
-    """(model_path, reload_seq) of the last successful reload before ``seq``
-    (``inclusive`` also accepts a reload at ``seq`` itself); null before any."""
-    path = F.lit(None).cast("string")
-    rseq = F.lit(None).cast("long")
-    if not successes:
-        return path, rseq
-    p_expr = r_expr = None
-    for s, p in reversed(successes):
-        cond = seq >= F.lit(s) if inclusive else seq > F.lit(s)
-        p_expr = F.when(cond, F.lit(p)) if p_expr is None else p_expr.when(cond, F.lit(p))
-        r_expr = F.when(cond, F.lit(s)) if r_expr is None else r_expr.when(cond, F.lit(s))
-    return p_expr.otherwise(path), r_expr.otherwise(rseq)
+def successful_reloads(reloads: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``seq, model_path`` of the successful reloads."""
+    return reloads_with_outcome(reloads, catalog).filter("succeeded").select("seq", "model_path").distinct()
+
+
+def used_models(successes: DataFrame) -> list[str]:
+    """The model files that any reload made active, a short list of names."""
+    return sorted(r.model_path for r in successes.select("model_path").distinct().collect())
+
+
+def with_active_model(df: DataFrame, successes: DataFrame, inclusive: bool = False) -> DataFrame:
+    """``df`` with ``active_path`` and ``reload_seq`` of the last successful reload
+    before each row's ``seq`` (``inclusive`` also accepts one at ``seq`` itself);
+    null before any.
+
+    A reload holds until the next one.  Its stretch is listed once per block of
+    arrival numbers it touches, so rows find it by an equi-join on the block;
+    the last reload, which holds on forever, is a single row.
+    """
+    last, first_seq, n = successes.agg(F.max(F.struct("seq", "model_path")), F.min("seq"), F.count(F.lit(1))).first()
+    if last is None:
+        return df.withColumns({"active_path": F.lit(None).cast("string"), "reload_seq": F.lit(None).cast("long")})
+    # Blocks are as wide as keeps the list in proportion to the reloads.
+    width = (last["seq"] - first_seq) // (16 * n + 1024) + 1
+    block = lambda seq: ((seq - F.pmod(seq, F.lit(width))) / width).cast("long")
+    # One row per reload request, not per event.
+    stretches = successes.withColumn("until", F.lead("seq").over(Window.orderBy("seq"))).where("until is not null")
+    listed = stretches.select(
+        F.col("seq").alias("_since"), "until", F.col("model_path").alias("_path"),
+        F.explode(F.sequence(block(F.col("seq")), block(F.col("until")))).alias("_block"))
+    seq = df["seq"]
+    after = (lambda s: seq >= s) if inclusive else (lambda s: seq > s)
+    before = (lambda s: seq < s) if inclusive else (lambda s: seq <= s)
+    found = df.join(listed, (block(seq) == F.col("_block")) & after(F.col("_since")) & before(F.col("until")), "left")
+    latest = after(F.lit(last["seq"]))
+    return found.withColumns({
+        "active_path": F.when(latest, F.lit(last["model_path"])).otherwise(F.col("_path")),
+        "reload_seq": F.when(latest, F.lit(last["seq"])).otherwise(F.col("_since")),
+    }).drop("_since", "until", "_path", "_block")
+
+
+def follow_reloads(successes: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Adds ``model_path``, the model active when each row arrived."""
+    return lambda df: with_active_model(df, successes).withColumnRenamed("active_path", "model_path").drop("reload_seq")
 
 
 def model_reload_timeline(spark: SparkSession, root: str) -> DataFrame:
@@ -67,9 +89,8 @@ def model_reload_timeline(spark: SparkSession, root: str) -> DataFrame:
     reloads = read_table(spark, root, "model_reloads")
     catalog = model_catalog(spark, root)
     successes = successful_reloads(reloads, catalog)
-    active, _ = active_model(F.col("seq"), successes, inclusive=True)
-    return reloads_with_outcome(reloads, catalog).select(
-        "seq", "reload_unix", "model_path", "succeeded", active.alias("active_path")
+    return with_active_model(reloads_with_outcome(reloads, catalog), successes, inclusive=True).select(
+        "seq", "reload_unix", "model_path", "succeeded", "active_path"
     )
 
 
@@ -77,8 +98,8 @@ def model_as_of(spark: SparkSession, root: str) -> DataFrame:
     """The model file active when each valid login arrived, per the reload log."""
     logins = conform.valid_logins(read_table(spark, root, "login_attempts"))
     successes = successful_reloads(read_table(spark, root, "model_reloads"), model_catalog(spark, root))
-    path, rseq = active_model(F.col("seq"), successes)
-    return logins.select("seq", path.alias("model_path"), rseq.alias("reload_seq"))
+    return with_active_model(logins.select("seq"), successes).select(
+        "seq", F.col("active_path").alias("model_path"), "reload_seq")
 
 
 def load_valid_forests(spark: SparkSession, root: str, paths: list[str] | None = None) -> dict[str, forest_ops.Forest]:

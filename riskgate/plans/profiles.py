@@ -24,14 +24,19 @@ PROFILE_COLUMNS = [
 
 def risk_decay_ticks(spark: SparkSession, root: str) -> DataFrame:
     """Each user's current risk decayed once per recorded tick after their last action."""
+    return _decayed_by_ticks(spark, root).drop("last_event_time")
+
+
+def _decayed_by_ticks(spark: SparkSession, root: str) -> DataFrame:
     cur = sessions.current_risk(spark, root)
-    lookup = prof.tick_lookup(spark, read_table(spark, root, "decay_ticks"))
+    lookup = prof.ticks_by_hour(read_table(spark, root, "decay_ticks"))
     t = prof.ticks_after(cur, "last_event_time", lookup)
     return t.select(
         "user_id",
         "current_risk_score",
         "ticks",
         prof.decayed(F.col("current_risk_score"), F.col("ticks"), STANDARD_POLICY.decay_rate).alias("decayed_risk"),
+        "last_event_time",
     )
 
 
@@ -53,9 +58,7 @@ def user_risk_leaderboard(spark: SparkSession, root: str, top: int = 50) -> Data
     ``row_number <= top`` over a global order plans as a top-k (each task keeps
     ``top`` rows before the final merge), not a full sort of all users.
     """
-    d = risk_decay_ticks(spark, root).join(
-        sessions.current_risk(spark, root).select("user_id", "last_event_time"), "user_id"
-    )
+    d = _decayed_by_ticks(spark, root)
     ranked = d.orderBy(F.col("decayed_risk").desc(), F.col("user_id")).limit(top)
     w = Window.orderBy(F.col("decayed_risk").desc(), F.col("user_id"))
     return ranked.select(
@@ -144,7 +147,7 @@ def profile_snapshot_export(spark: SparkSession, root: str, as_of: int = MONTH_E
         prof.restore_profiles(read_table(spark, root, "profile_snapshots")),
         valid_login_table(spark, root)[0],
         sessions.scored_sessions(spark, root),
-        prof.tick_lookup(spark, read_table(spark, root, "decay_ticks")),
+        prof.ticks_by_hour(read_table(spark, root, "decay_ticks")),
         as_of,
         STANDARD_POLICY.decay_rate,
     )

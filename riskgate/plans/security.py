@@ -34,9 +34,10 @@ def rate_limit_key_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def check_messages(messages: DataFrame) -> DataFrame:
     """Verdict per distinct message: valid flag and reason."""
-    d = conform.distinct_seq(messages)
+    # The verdict comes first, so no key or payload is shuffled.
     v = verdict(F.col("hmac_key"), F.col("payload"), F.col("tag"))
-    return d.select("seq", (v == "valid").alias("valid"), v.alias("reason"))
+    return conform.distinct_seq(messages.select("seq", v.alias("reason"))).select(
+        "seq", (F.col("reason") == "valid").alias("valid"), "reason")
 
 
 def signed_message_check(spark: SparkSession, root: str) -> DataFrame:

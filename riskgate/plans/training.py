@@ -1,8 +1,8 @@
 """Isolation-forest training on login feature vectors.
 
 Each tree is grown on its own random subsample of at most 256 logins (Liu,
-Ting and Zhou, ICDM 2008): Spark samples the logins, deals them to trees at
-random and grows every tree in a grouped pandas function -- a group never holds
+Ting and Zhou, ICDM 2008): Spark draws a sample of the logins for each tree
+and grows every tree in a grouped pandas function -- a group never holds
 more than the subsample size.  Splits pick a random feature and a random
 threshold between that feature's minimum and maximum; growth stops at depth
 ceil(log2 256) = 8 or at one row.  A leaf's path length is its depth plus the
@@ -25,7 +25,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskgate.deploy import ship_package
 from riskgate.operators import forest as forest_ops
 from riskgate.plans.io import job_dir
 from riskgate.plans.logins import _with_features
@@ -86,18 +85,20 @@ def grow_tree(tree_id: int, x: np.ndarray, seed: int) -> list[tuple]:
 def fit_nodes(features: DataFrame, trees: int, seed: int) -> DataFrame:
     """Grow ``trees`` isolation trees on random subsamples of ``features``
     (columns f0..f5); returns their node table."""
-    ship_package(features.sparkSession)
-    n = features.count()
-    fraction = min(1.0, 2.0 * trees * SAMPLE / max(n, 1))
-    sampled = features.sample(fraction=fraction, seed=seed).withColumn(
-        "tree_id", F.floor(F.rand(seed + 1) * trees).cast("int")
-    )
+    # Every tree draws its own logins: about twice as many as it keeps, by a hash
+    # of login and tree.
+    share = min(1.0, 2.0 * SAMPLE / max(features.count(), 1))
+    drawn = lambda t: F.pmod(F.xxhash64("seq", t, F.lit(seed)), F.lit(1 << 30)) < int(share * (1 << 30))
+    sampled = features.withColumn("tree_id", F.explode(F.filter(F.sequence(F.lit(0), F.lit(trees - 1)), drawn)))
     keep = Window.partitionBy("tree_id").orderBy(F.rand(seed + 2))
     dealt = sampled.withColumn("_r", F.row_number().over(keep)).filter(F.col("_r") <= SAMPLE).drop("_r")
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
         x = pdf[[f"f{i}" for i in range(6)]].to_numpy(dtype=np.float32)
         rows = grow_tree(int(pdf["tree_id"].iloc[0]), x, seed)
+        # The scorer divides by the expected path of a full subsample.
+        scale = _c(SAMPLE) / max(_c(len(x)), 1.0)
+        rows = [(*r[:-1], r[-1] * scale) for r in rows]
         return pd.DataFrame(rows, columns=[c.split()[0] for c in NODE_SCHEMA.split(", ")])
 
     return dealt.groupBy("tree_id").applyInPandas(grow, NODE_SCHEMA)

@@ -162,7 +162,7 @@ def _structure(headers: DataFrame) -> DataFrame:
 def _catalog(struct_: DataFrame) -> DataFrame:
     status = F.coalesce(
         F.col("header_status"),
-        F.when(F.size("roots") < F.col("tree_count"), F.lit("missing_roots")),
+        F.when(F.coalesce(F.size("roots"), F.lit(0)) < F.col("tree_count"), F.lit("missing_roots")),
         F.when(F.col("bad_child"), F.lit("bad_child")),
         F.when(F.expr("exists(walks, w -> size(w.fr) > 0)"), F.lit("cycle")),
         F.lit("valid"),
@@ -209,14 +209,16 @@ def forest_nodes(files: DataFrame, catalog: DataFrame | None = None) -> DataFram
     ex = ex.filter((F.col("tree_id") >= 0) & (F.col("tree_id") < F.size("trees")))
     ex = ex.withColumn("pos", F.col("idx") - F.expr("trees[tree_id].start"))
     n = F.col("n")
+    # A leaf's right child and feature are never read and may hold anything.
+    unread = lambda c: (n.left == LEAF) & (c > 2**31 - 1)
     return ex.select(
         "path",
         F.col("tree_id").cast("int"),
         F.col("pos").cast("int"),
         n.node_id.alias("node_id"),
         F.when(n.left == LEAF, F.lit(-1)).otherwise(n.left).cast("int").alias("left_child"),
-        F.when(n.right == LEAF, F.lit(-1)).otherwise(n.right).cast("int").alias("right_child"),
-        n.feature.cast("int").alias("feature_index"),
+        F.when((n.right == LEAF) | unread(n.right), F.lit(-1)).otherwise(n.right).cast("int").alias("right_child"),
+        F.when(unread(n.feature), F.lit(-1)).otherwise(n.feature).cast("int").alias("feature_index"),
         float32_from_bits(n.thr_bits).alias("threshold"),
         float32_from_bits(n.pl_bits).alias("path_length"),
     )

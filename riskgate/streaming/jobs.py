@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgate.config import STANDARD_POLICY, ScoringPolicy
-from riskgate.deploy import ship_package
 from riskgate.functions import rules
 from riskgate.functions.clock import utc_hour_start
 from riskgate.functions.signatures import verdict
@@ -41,7 +40,6 @@ def _folder(spark: SparkSession, job: str, root: str) -> str:
 
 def login_history_stream(valid: DataFrame) -> DataFrame:
     """Per-user novelty flags and running count from a stream of valid logins."""
-    ship_package(valid.sparkSession)
     return valid.groupBy("user_id").applyInPandasWithState(
         state.login_history, state.LOGIN_HISTORY, state.LOGIN_STATE, "append", "NoTimeout"
     )
@@ -128,13 +126,12 @@ def run_login_stream_with_reloads(raw: DataFrame, files: DataFrame, out: str,
         if reloads is not None:
             successes = models.successful_reloads(reloads(), catalog)
         else:
-            log = spark.read.parquet(f"{out}/reload_log").filter("succeeded")
-            successes = sorted((r.seq, r.model_path) for r in log.select("seq", "model_path").collect())
-        need = sorted({p for _, p in successes} - set(cache))
+            log = batch.sparkSession.read.parquet(f"{out}/reload_log").filter("succeeded")
+            successes = log.select("seq", "model_path").distinct()
+        need = sorted(set(models.used_models(successes)) - set(cache))
         if need:
             cache.update(forest_ops.load_forests(nodes, need))
-        path, _ = models.active_model(F.col("seq"), successes)
-        scored = login_ops.score_history(batch, policy, dict(cache), path)
+        scored = login_ops.score_history(batch, policy, dict(cache), models.follow_reloads(successes))
         scored.select(
             "seq", "user_id", "model_path", "rule_score", "ml_score", "score", "decision", "risk_level"
         ).write.mode("overwrite").parquet(f"{out}/decisions/batch={batch_id}")
@@ -159,7 +156,6 @@ def login_decisions_stream_with_reloads(spark: SparkSession, root: str) -> DataF
 
 def scored_session_stream(raw: DataFrame, policy: ScoringPolicy = STANDARD_POLICY) -> DataFrame:
     """Session-action scores from a raw stream (per-session state: previous action)."""
-    ship_package(raw.sparkSession)
     valid = raw.filter(conform.session_reason(raw).isNull())
     steps = valid.groupBy("session_id").applyInPandasWithState(
         state.session_step, state.SESSION_STEP, state.SESSION_STATE, "append", "NoTimeout"
@@ -223,7 +219,6 @@ def decision_counts_hourly_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def session_table_stream(raw: DataFrame) -> DataFrame:
-    ship_package(raw.sparkSession)
     valid = raw.filter(conform.session_reason(raw).isNull())
     return valid.groupBy("session_id").applyInPandasWithState(
         state.session_table, state.SESSION_TABLE, state.SESSION_STATE, "update", "NoTimeout"
@@ -242,7 +237,6 @@ def session_recent_events_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def admissions_stream(raw: DataFrame, capacity: float = 2.0, rate: float = 0.5) -> DataFrame:
-    ship_package(raw.sparkSession)
     valid = raw.filter(conform.request_reason(raw).isNull())
     return valid.groupBy("bucket_key").applyInPandasWithState(
         state.bucket_step(capacity, rate), state.BUCKET_ROWS, state.BUCKET_STATE, "append", "NoTimeout"

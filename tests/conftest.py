@@ -1,21 +1,11 @@
-"""Shared fixtures: one local SparkSession and the test-data folders.
-
-``TEST_DATA_DIR`` names the folder that holds ``sf0.001``, ``sf0.01``,
-``sf0.1`` and ``odd``; it has no default.
-"""
+"""Shared fixtures: one local SparkSession and the test-data folders."""
 
 from __future__ import annotations
 
-import os
-
 import pytest
 from pyspark.sql import SparkSession
 
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-
-
-def table_root(name: str) -> str:
-    return os.path.join(DATA_DIR, name)
+from risk_tables import table_root
 
 
 @pytest.fixture(scope="session")
@@ -43,13 +33,3 @@ def smoke_root() -> str:
 @pytest.fixture(scope="session")
 def odd_root() -> str:
     return table_root("odd")
-
-
-def rows_by(df, key):
-    """Collect a DataFrame into {key: row dict}."""
-    out = {}
-    for r in df.collect():
-        d = r.asDict()
-        k = tuple(d[c] for c in key) if isinstance(key, (list, tuple)) else d[key]
-        out[k] = d
-    return out

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import functions as F
 
-from conftest import table_root
+from risk_tables import table_root
 from riskgate.plans import daily, logins, profiles, sessions
 from riskgate.sources import conform
 

@@ -26,7 +26,7 @@ def test_interval_ticks(spark):
 def test_ticks_after_matches_brute_force(spark):
     ticks = [100, 3600, 3601, 7300, 7300 + 3600 * 5, 20000]
     tdf = spark.createDataFrame([(i, t) for i, t in enumerate(ticks)], "tick_seq BIGINT, tick_unix BIGINT")
-    lookup = prof.tick_lookup(spark, tdf)
+    lookup = prof.ticks_by_hour(tdf)
     times = [-5, 0, 100, 101, 3600, 3601, 5000, 25300, 25301, 99999]
     df = spark.createDataFrame([(t,) for t in times], "t BIGINT")
     got = {r.t: r.ticks for r in prof.ticks_after(df, "t", lookup).collect()}
@@ -90,7 +90,7 @@ def test_export_of_chosen_users_zero_fills_unknown_ones(spark):
     logins = spark.createDataFrame(rows, LOGIN_DDL)
     empty_snaps = spark.createDataFrame([], SNAP)
     scored = spark.createDataFrame([], "user_id BIGINT, seq BIGINT, score FLOAT, timestamp_unix BIGINT")
-    ticks = prof.tick_lookup(spark, spark.createDataFrame([(1, 10)], "tick_seq BIGINT, tick_unix BIGINT"))
+    ticks = prof.ticks_by_hour(spark.createDataFrame([(1, 10)], "tick_seq BIGINT, tick_unix BIGINT"))
     users = spark.createDataFrame([(7,), (99,)], "user_id BIGINT")
     out = {r.user_id: r for r in snapshot_export(empty_snaps.drop("restore_seq"), logins, scored, ticks, 1000, 0.1, users).collect()}
     assert set(out) == {7, 99}

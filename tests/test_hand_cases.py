@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,9 +19,10 @@ from riskgate.operators import sessions as session_ops
 
 
 def hand_forest():
-    trees = tuple(tuple(forest_ops.Node(l if l != 0xFFFFFFFF else -1, r if r != 0xFFFFFFFF else -1, f, x, p)
-                        for l, r, f, x, p in t) for t in HAND_TREES)
-    return forest_ops.Forest("hand", trees)
+    child = lambda c: c if c != 0xFFFFFFFF else -1
+    return forest_ops.pack_forest("hand", pd.DataFrame([
+        (tree, pos, child(l), child(r), f, x, p)
+        for tree, nodes in enumerate(HAND_TREES) for pos, (l, r, f, x, p) in enumerate(nodes)], columns=forest_ops.NODE_FIELDS))
 
 
 def hand_logins(spark, user=7):

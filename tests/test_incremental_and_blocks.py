@@ -5,7 +5,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import functions as F
 
-from conftest import table_root
+from risk_tables import table_root
 from riskgate.config import STANDARD_POLICY
 from riskgate.operators import logins as login_ops
 from riskgate.operators import sessions as session_ops

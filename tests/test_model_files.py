@@ -109,3 +109,30 @@ def test_inference_matches_a_plain_walk(spark):
         want = sum(float(walk(t, row)) for t in HAND_TREES) / 3
         assert m == want
         assert np.float32(s) == np.float32(2.0 ** (-want / forest_ops.NORMALISER))
+
+
+def test_header_without_nodes_misses_its_roots(spark):
+    # Made-up files that end after the header or within the first node.
+    import zlib
+
+    def file(body: bytes) -> bytes:
+        return struct.pack("<IIIIII", ff.MAGIC, 1, 3, 6, 32, zlib.crc32(body)) + bytes(8) + body
+
+    got = {r.path: r.status for r in ff.model_catalog(files_df(spark, {"header": file(b""), "partial": file(bytes(10))})).collect()}
+    assert got == {"header": "missing_roots", "partial": "missing_roots"}
+
+
+def test_leaf_feature_may_hold_anything(spark):
+    # A made-up tree whose leaf has an unsigned feature beyond the signed range.
+    trees = bad_tree(lambda t: t[0].__setitem__(-1, (*t[0][-1][:2], 0xFFFFFFFF, *t[0][-1][3:])))
+    nodes = ff.forest_nodes(files_df(spark, {"m": model_file(trees)})).collect()
+    assert [n.feature_index for n in nodes if n.tree_id == 0][-1] == -1
+
+
+def test_more_nodes_than_once_allowed(spark):
+    leaf = (-1, -1, 0, 0.0)
+    rows = spark.range(250_000).select(
+        F.lit("big").alias("path"), F.col("id").cast("int").alias("tree_id"), F.lit(0).alias("pos"), F.lit(leaf[0]).alias("left_child"),
+        F.lit(leaf[1]).alias("right_child"), F.lit(0).alias("feature_index"), F.lit(0.0).alias("threshold"), F.lit(2.0).alias("path_length"))
+    forest = forest_ops.load_forests(rows)["big"]
+    assert len(forest.roots) == 250_000 and forest.path_length.min() == 2.0

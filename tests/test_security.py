@@ -86,7 +86,7 @@ def test_hourly_rate_limit_matches_brute_force(spark):
 
     import pyarrow.parquet as pq
 
-    from conftest import table_root
+    from risk_tables import table_root
     from riskgate.plans.reports import rate_limit_hourly
 
     root = table_root("odd")

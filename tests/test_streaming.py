@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import table_root
+from risk_tables import table_root
 from riskgate.operators import logins as login_ops
 from riskgate.plans import logins, security, sessions
 from riskgate.streaming import jobs
