@@ -107,7 +107,7 @@ def in_runs(docs: DataFrame, parts: int) -> DataFrame:
     each run passes through the driver."""
     keyed = docs.select("doc_id", "text", text_key().alias("text_key"), F.col("doc_id").cast("double").alias("at"))
     cuts = keyed.approxQuantile("at", [i / parts for i in range(1, parts)], 0.2 / parts) if parts > 1 else []
-    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    splits = [float("-inf"), *(sorted(set(cuts)) or [0.0]), float("inf")]
     bucket = Bucketizer(splits=splits, inputCol="at", outputCol="bucket", handleInvalid="keep")
     # The extra bucket of null ids comes after the lowest.
     last = F.col("at").isNull()

@@ -98,7 +98,7 @@ def fertility(table: WordTable, texts: list[str]) -> np.ndarray:
     owner = pairs // len(is_byte)
     share = uses / n[owner]
     entropy = np.bincount(owner, -share * np.log2(share), minlength=len(texts))
-    return np.column_stack([n, n_bytes, entropy])
+    return np.column_stack([n, n_bytes, entropy]).astype(float)
 
 
 def measure_documents(docs: DataFrame, keep: list[str], model: bytes | None = None) -> DataFrame:

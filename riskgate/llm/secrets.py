@@ -89,14 +89,17 @@ def likelihood_ratios(labelled: DataFrame) -> list[float]:
     pairs = strings.select("is_secret", "n", "value", places.alias("at")).select(
         "is_secret", "n", F.substring("value", F.col("at"), F.lit(2)).alias("pair"))
     known = pairs.where(F.col("pair").rlike("^[A-Za-z0-9+/_-]{2}$")).groupBy("is_secret", "pair").agg(F.sum("n").alias("n"))
-    size = len(ALPHABET)
     counts = {(r.is_secret, r.pair): r.n for r in known.collect()}  # at most one per pair of characters
-    ratios = []
-    for a in ALPHABET:
-        rows = {s: [counts.get((s, a + b), 0) + 0.5 for b in ALPHABET] for s in (True, False)}
-        whole = {s: sum(rows[s]) for s in rows}
-        ratios += [math.log(rows[True][j] / whole[True]) - math.log(rows[False][j] / whole[False]) for j in range(size)]
-    return ratios
+
+    def transitions(secret: bool) -> list[list[float]]:
+        """Log-probability of each character after each other one; rare pairs
+        lean on how common the second character is."""
+        table = [[counts.get((secret, a + b), 0) for b in ALPHABET] for a in ALPHABET]
+        seen = [sum(column) + 0.5 for column in zip(*table)]
+        common = [n / sum(seen) for n in seen]
+        return [[math.log((n + 20 * p) / (sum(row) + 20)) for n, p in zip(row, common)] for row in table]
+
+    return [r - o for random, ordinary in zip(transitions(True), transitions(False)) for r, o in zip(random, ordinary)]
 
 
 def looks_random(value: Column, ratios: list[float]) -> Column:
