@@ -79,6 +79,35 @@ def admit(requests: DataFrame, capacity: float = 2.0, rate: float = 0.5) -> Data
     return ordered.mapInPandas(lambda it: fold_sorted(it, capacity, rate), ADMISSIONS)
 
 
+WHAT_IF = "bucket_key BIGINT, capacity FLOAT, refill_rate FLOAT, requests BIGINT, allowed BIGINT, refused BIGINT"
+
+
+def what_if(requests: DataFrame, settings: list[tuple[float, float]]) -> DataFrame:
+    """Per key and (capacity, refill rate), how many valid requests would be admitted.
+
+    One pass over a key's requests in ``seq`` order feeds a bucket per setting."""
+
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def rows() -> pd.DataFrame:
+            table = [(key, c, r, n, a, n - a) for (c, r), a in zip(settings, allowed)] if n else []
+            return pd.DataFrame(table, columns=[f.split()[0] for f in WHAT_IF.split(", ")])
+
+        key, n, allowed, buckets = None, 0, [], []
+        for batch in batches:
+            for own, times in batch.groupby("bucket_key", sort=False)["timestamp_unix"]:
+                if own != key:
+                    yield rows()
+                    key, n, allowed = own, 0, [0] * len(settings)
+                    buckets = [Bucket(c, r) for c, r in settings]
+                n += len(times)
+                times = times.tolist()
+                allowed = [a + sum(map(b.consume, times)) for a, b in zip(allowed, buckets)]
+        yield rows()
+
+    ordered = requests.select("bucket_key", "timestamp_unix", "seq").repartition("bucket_key").sortWithinPartitions("bucket_key", "seq")
+    return ordered.mapInPandas(fold, WHAT_IF)
+
+
 def key_summary(admissions: DataFrame) -> DataFrame:
     """Per key: requests, admitted, refused, lowest tokens and first refused seq."""
     return admissions.groupBy("bucket_key").agg(

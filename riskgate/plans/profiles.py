@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskgate.config import MONTH_END_UNIX, STANDARD_POLICY
-from riskgate.functions.clock import utc_hour
+from riskgate.functions.clock import utc_day, utc_hour
 from riskgate.functions.hashing import empty_filter
 from riskgate.operators import profiles as prof
 from riskgate.operators.sessions import current_risk as current_risk_of
@@ -40,6 +40,22 @@ def _decayed_by_ticks(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def user_daily_risk_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per user and UTC day: the highest session score, and what is left of the
+    day's last one at midnight after decay by the recorded ticks."""
+    scored = sessions.scored_sessions(spark, root)
+    last = F.max_by(F.struct("score", "timestamp_unix"), "seq").alias("last")
+    days = scored.groupBy("user_id", utc_day(F.col("timestamp_unix")).alias("day")).agg(F.max("score").alias("max_score"), last)
+    days = days.select(
+        "user_id", "day", "max_score", F.col("last.score").alias("last_score"), F.col("last.timestamp_unix").alias("at"),
+        (F.unix_date(F.date_add("day", 1)).cast("long") * 86400 - 1).alias("day_end"))
+    ticks = prof.ticks_by_hour(read_table(spark, root, "decay_ticks"))
+    later = prof.ticks_after(days, "at", ticks).withColumnRenamed("ticks", "ticks_from_event")
+    counted = prof.ticks_after(later, "day_end", ticks).withColumn("ticks", F.col("ticks_from_event") - F.col("ticks"))
+    left = prof.decayed(F.col("last_score"), F.col("ticks"), STANDARD_POLICY.decay_rate)
+    return counted.select("user_id", "day", "max_score", "last_score", "ticks", left.alias("end_of_day_risk"))
+
+
 def risk_decay_interval(spark: SparkSession, root: str, as_of: int = MONTH_END_UNIX) -> DataFrame:
     """Each user's current risk decayed as of ``as_of``, one tick per hour boundary."""
     cur = sessions.current_risk(spark, root)

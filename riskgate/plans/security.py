@@ -21,6 +21,12 @@ def request_rate_limit(spark: SparkSession, root: str) -> DataFrame:
     return ratelimit.admit(requests, CAPACITY, REFILL_PER_SECOND)
 
 
+def rate_limit_what_if(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per API key that each of sixteen bucket settings would admit."""
+    requests = conform.valid_requests(read_table(spark, root, "api_requests"))
+    return ratelimit.what_if(requests, [(c, r) for c in (1.0, 2.0, 5.0, 10.0) for r in (0.25, 0.5, 1.0, 2.0)])
+
+
 def write_request_rate_limit(spark: SparkSession, root: str, out: str) -> None:
     c = conform.conform_requests(read_table(spark, root, "api_requests"))
     write_table(conform.quarantined_rows(c), f"{out}/request_quarantine")
