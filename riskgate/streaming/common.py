@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskgate.plans.io import job_dir
 from riskgate.sources.tables import SCHEMAS
@@ -45,6 +45,15 @@ def run_to_end(writer: DataStreamWriter) -> None:
         raise q.exception()
 
 
+def run(writer: DataStreamWriter, every: str | None = None) -> list[StreamingQuery]:
+    """Process what is available now and stop; or, with ``every`` (such as
+    ``"10 seconds"``), start a query that keeps looking for new rows and return it."""
+    if every:
+        return [writer.trigger(processingTime=every).start()]
+    run_to_end(writer)
+    return []
+
+
 def append_files(df: DataFrame, out: str, checkpoint: str) -> DataStreamWriter:
     """Exactly-once append into a Parquet folder (the file sink's own log)."""
     return df.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint).outputMode(

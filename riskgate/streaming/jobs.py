@@ -11,6 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from riskgate.config import STANDARD_POLICY, ScoringPolicy
 from riskgate.functions import rules
@@ -24,7 +25,7 @@ from riskgate.sources import conform
 from riskgate.sources import forest_files as ff
 from riskgate.sources.tables import read_table
 from riskgate.streaming import state
-from riskgate.streaming.common import append_files, latest_rows, read_table_stream, run_to_end, upsert_log
+from riskgate.streaming.common import append_files, latest_rows, read_table_stream, run, run_to_end, upsert_log
 
 SESSION_DECISIONS = [
     "seq", "session_id", "user_id", "velocity", "rule_score", "ml_score", "score", "decision", "risk_level",
@@ -57,12 +58,14 @@ def quarantine_stream(raw: DataFrame, reason) -> DataFrame:
     return r.filter(F.col("reason").isNotNull()).dropDuplicates(["seq"])
 
 
-def run_login_stream(raw: DataFrame, out: str, policy: ScoringPolicy = STANDARD_POLICY) -> None:
-    """Score a login stream into ``out/scored`` and quarantine into ``out/quarantine``."""
+def run_login_stream(raw: DataFrame, out: str, policy: ScoringPolicy = STANDARD_POLICY,
+                     every: str | None = None) -> list[StreamingQuery]:
+    """Score a login stream into ``out/scored`` and quarantine into ``out/quarantine``:
+    once over what has landed, or continuously (see ``common.run``)."""
     scored = scored_login_stream(raw, policy).select(*login_ops.DECISION_COLUMNS, "timestamp_unix")
-    run_to_end(append_files(scored, f"{out}/scored", f"{out}/_checkpoints/scored"))
-    run_to_end(append_files(quarantine_stream(raw, conform.login_reason), f"{out}/quarantine",
-                            f"{out}/_checkpoints/quarantine"))
+    rejected = quarantine_stream(raw, conform.login_reason)
+    return run(append_files(scored, f"{out}/scored", f"{out}/_checkpoints/scored"), every) + run(
+        append_files(rejected, f"{out}/quarantine", f"{out}/_checkpoints/quarantine"), every)
 
 
 def login_decisions_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -177,11 +180,13 @@ def scored_session_stream(raw: DataFrame, policy: ScoringPolicy = STANDARD_POLIC
     )
 
 
-def run_session_stream(raw: DataFrame, out: str, policy: ScoringPolicy = STANDARD_POLICY) -> None:
+def run_session_stream(raw: DataFrame, out: str, policy: ScoringPolicy = STANDARD_POLICY,
+                       every: str | None = None) -> list[StreamingQuery]:
+    """Score a session stream like ``run_login_stream`` does logins."""
     scored = scored_session_stream(raw, policy).select(*SESSION_DECISIONS, "timestamp_unix")
-    run_to_end(append_files(scored, f"{out}/scored", f"{out}/_checkpoints/scored"))
-    run_to_end(append_files(quarantine_stream(raw, conform.session_reason), f"{out}/quarantine",
-                            f"{out}/_checkpoints/quarantine"))
+    rejected = quarantine_stream(raw, conform.session_reason)
+    return run(append_files(scored, f"{out}/scored", f"{out}/_checkpoints/scored"), every) + run(
+        append_files(rejected, f"{out}/quarantine", f"{out}/_checkpoints/quarantine"), every)
 
 
 def session_decisions_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -254,9 +259,10 @@ def request_rate_limit_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def verdict_stream(raw: DataFrame) -> DataFrame:
-    d = raw.dropDuplicates(["seq"])
+    # The verdict comes first, so no key or payload is shuffled or kept.
     v = verdict(F.col("hmac_key"), F.col("payload"), F.col("tag"))
-    return d.select("seq", (v == "valid").alias("valid"), v.alias("reason"))
+    return raw.select("seq", v.alias("reason")).dropDuplicates(["seq"]).select(
+        "seq", (F.col("reason") == "valid").alias("valid"), "reason")
 
 
 def run_message_stream(raw: DataFrame, out: str) -> None:

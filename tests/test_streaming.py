@@ -190,3 +190,18 @@ def test_login_stream_with_reloads_equals_batch(spark, tmp_path, source):
     got = frame(spark.read.parquet(f"{out}/decisions"), cols, "seq")
     want = frame(logins.login_decisions_with_reloads(spark, source), cols, "seq")
     pd.testing.assert_frame_equal(got, want)
+
+
+def test_running_stream_scores_files_that_land_meanwhile(spark, tmp_path, source):
+    inp, out = str(tmp_path / "in"), str(tmp_path / "out")
+    split_table(source, "login_attempts", inp, 3, 0, 1)
+    queries = jobs.run_login_stream(read_table_stream(spark, inp, "login_attempts"), out, every="1 second")
+    try:
+        queries[0].processAllAvailable()
+        first = spark.read.parquet(f"{out}/scored").count()
+        split_table(source, "login_attempts", inp, 3, 1, 3)
+        queries[0].processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    assert 0 < first < spark.read.parquet(f"{out}/scored").count() == logins.login_decisions(spark, source).count()
