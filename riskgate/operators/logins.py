@@ -3,8 +3,7 @@ login-hour profile, the six-number feature vector, anomaly score and decision.
 
 Point-in-time semantics: novelty reads the user's history strictly *before*
 the login, while the feature count includes the login itself.  Every login
-trains the profile, blocked or not, so no score feeds a later score and the
-whole job is windows and aggregations -- no recursion.
+trains the profile, blocked or not, so no score feeds a later score.
 """
 
 from __future__ import annotations
@@ -12,91 +11,20 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
-from collections.abc import Callable
-
 from pyspark.sql import functions as F
 
-from riskgate.config import ScoringPolicy
+from riskgate.config import DEFAULT_BLOCK_ROWS, ScoringPolicy
 from riskgate.functions import rules
 from riskgate.functions.clock import local_hour
-from riskgate.functions.hashing import filter_bit, filter_positions, unsigned_mod
+from riskgate.functions.hashing import unsigned_mod
 from riskgate.operators import forest as forest_ops
-from riskgate.operators.ordered import earlier_occurrence, running_totals
+from riskgate.operators.history import with_history
 
 DECISION_COLUMNS = [
     "seq", "user_id", "known_device", "known_location", "rule_score", "ml_score", "score", "decision", "risk_level",
 ]
 
 
-def filter_slots(device: Column, geo: Column) -> Column:
-    """Array of (slot, pos): slots 0-2 are the device's positions, 3-5 the geo's."""
-    positions = filter_positions(device) + filter_positions(geo)
-    return F.array(*[F.struct(F.lit(i).alias("slot"), p.alias("pos")) for i, p in enumerate(positions)])
-
-
-def novelty_flags(logins: DataFrame, shift: int, prior: DataFrame | None = None) -> DataFrame:
-    """(seq, known_device, known_location) for every login; see ``novelty``."""
-    ex = logins.select("seq", "user_id", F.inline(filter_slots(F.col("device_hash"), F.col("geo_hash"))))
-    prior_filters = None if prior is None else prior.select("user_id", "bloom_filter")
-    seen = earlier_occurrence(
-        ex, "user_id", "pos", "seq", shift, prior_filters, lambda pos: filter_bit(F.col("bloom_filter"), pos)
-    )
-    return seen.groupBy("seq").agg(
-        F.bool_and(F.when(F.col("slot") < 3, F.col("seen_before"))).alias("known_device"),
-        F.bool_and(F.when(F.col("slot") >= 3, F.col("seen_before"))).alias("known_location"),
-    )
-
-
-def novelty(logins: DataFrame, shift: int, prior: DataFrame | None = None) -> DataFrame:
-    """Add ``known_device`` and ``known_location``.
-
-    A hash is known when all three of its positions were set by strictly
-    earlier logins of the user (device and geo hashes share one filter, so
-    collisions count as known) or, with ``prior`` (user_id, bloom_filter), are
-    set in the restored filter.
-    """
-    return logins.join(novelty_flags(logins, shift, prior), "seq")
-
-
-def first_login(logins: DataFrame) -> DataFrame:
-    """Add ``first_login``: the login is the user's smallest seq."""
-    firsts = logins.groupBy("user_id").agg(F.min("seq").alias("_first_seq"))
-    return logins.join(firsts, "user_id").withColumn("first_login", F.col("seq") == F.col("_first_seq")).drop(
-        "_first_seq"
-    )
-
-
-def running_profile(logins: DataFrame, hour: Column, shift: int, prior_counts: DataFrame | None = None) -> DataFrame:
-    """Add ``hour``, ``login_count``, ``login_hour_mean`` and ``login_hour_m2``
-    as of each login, that login included.
-
-    Moments come from exact integer sums (count, sum of h, sum of h^2), so the
-    mean is linear (23 and 1 average to 12) and m2 has no cancellation error.
-    With ``prior_counts`` (user_id, login_count) the count starts from the
-    restored count; the moments cover this input only.
-    """
-    h = logins.withColumn("hour", hour)
-    hh = F.col("hour").cast("long")
-    totals = running_totals(
-        h,
-        "user_id",
-        "seq",
-        {"_n": F.lit(1).cast("long"), "_s1": hh, "_s2": hh * hh},
-        shift,
-        initial=None if prior_counts is None else prior_counts.select("user_id", F.col("login_count").alias("_n0")),
-    )
-    n = F.col("_n").cast("double")
-    numer = F.col("_n").cast("decimal(38,0)") * F.col("_s2") - F.col("_s1").cast("decimal(38,0)") * F.col("_s1")
-    out = totals.withColumns(
-        {
-            "login_hour_mean": F.col("_s1") / n,
-            "login_hour_m2": numer.cast("double") / n,
-            "login_count": F.col("_n") + F.coalesce(F.col("_n0"), F.lit(0)) if prior_counts is not None else F.col("_n"),
-        }
-    )
-    return out.drop("_n", "_s1", "_s2", *(["_n0"] if prior_counts is not None else []))
-
-
 def feature_columns(hour: Column, failed: Column, device: Column, geo: Column, ip: Column, count: Column) -> list[Column]:
     """[h/23, failed/10, (device mod 1000)/1000, (geo mod 1000)/1000,
     (ip mod 1000)/1000, count/100] in float32, unclamped; hashes read unsigned."""
@@ -121,32 +49,6 @@ def features_of(df: DataFrame) -> list[Column]:
     )
 
 
-def login_history(
-    logins: DataFrame, policy: ScoringPolicy, shift: int, prior: DataFrame | None = None
-) -> DataFrame:
-    """Valid logins with novelty flags, hour, running profile and rule score.
-
-    Novelty and the running profile are independent, so each is computed from
-    its own narrow projection of the logins and the two are joined on ``seq``:
-    no branch recomputes the other's shuffles.
-    """
-    flags = novelty_flags(logins.select("seq", "user_id", "device_hash", "geo_hash"), shift, prior)
-    prof = running_profile(
-        logins.select("seq", "user_id", "timestamp_unix"),
-        local_hour(F.col("timestamp_unix"), policy.timezone),
-        shift,
-        None if prior is None else prior.select("user_id", "login_count"),
-    ).drop("user_id", "timestamp_unix")
-    hist = logins.join(flags, "seq").join(prof, "seq")
-    rule = rules.login_rule_score(
-        rules.time_of_day_risk(F.col("hour")),
-        rules.failed_attempts_risk(F.col("failed_attempts")),
-        F.col("known_device"),
-        F.col("known_location"),
-    )
-    return hist.withColumn("rule_score", rule)
-
-
 def with_rule_score(df: DataFrame, policy: ScoringPolicy) -> DataFrame:
     """Add ``hour`` and ``rule_score`` to rows that carry novelty flags."""
     h = df.withColumn("hour", local_hour(F.col("timestamp_unix"), policy.timezone))
@@ -172,7 +74,12 @@ def score_history(
     forests: dict[str, forest_ops.Forest] | None = None,
     model_path: ModelChoice | None = None,
 ) -> DataFrame:
-    """Finish scoring rows that carry flags and ``login_count`` (batch or stream)."""
+    """Score logins that carry flags and ``login_count`` (batch or stream).
+
+    ``forests`` maps model paths to compiled models and ``model_path`` names
+    the model per row: a column, or a function that adds ``model_path`` to the rows.
+    Without a model, ``ml_score`` is 0 and the weights are not rescaled.
+    """
     h = with_rule_score(hist, policy)
     if forests and model_path is not None:
         h = _name_models(h, model_path)
@@ -198,22 +105,12 @@ def decide(df: DataFrame, ml_score: Column, policy: ScoringPolicy) -> DataFrame:
 def score_logins(
     logins: DataFrame,
     policy: ScoringPolicy,
-    shift: int,
+    chunk_rows: int = DEFAULT_BLOCK_ROWS,
     forests: dict[str, forest_ops.Forest] | None = None,
     model_path: ModelChoice | None = None,
     prior: DataFrame | None = None,
 ) -> DataFrame:
-    """Score valid logins; one decision row per login.
-
-    ``forests`` maps model paths to compiled models and ``model_path`` names
-    the model per row: a column, or a function that adds ``model_path`` to the rows.
-    Without a model, ``ml_score`` is 0 and the weights are not rescaled.
-    """
-    hist = login_history(logins, policy, shift, prior)
-    if forests and model_path is not None:
-        hist = _name_models(hist, model_path)
-        _, ml = forest_ops.score_with_model(forests, F.col("model_path"), features_of(hist))
-    else:
-        hist = hist.withColumn("model_path", F.lit(None).cast("string"))
-        ml = rules.f32(0.0)
-    return decide(hist, ml, policy)
+    """Score valid logins from their users' history, which starts from the profiles
+    ``prior`` if given; one decision row per login."""
+    hist = with_history(logins, local_hour(F.col("timestamp_unix"), policy.timezone), chunk_rows, prior)
+    return score_history(hist, policy, forests, model_path)

@@ -1,11 +1,10 @@
-"""Skew-proof ordered operators: running totals, previous row and first
-occurrence per key, in arrival (``seq``) order.
+"""Skew-proof ordered operators: previous row and first occurrence per key, in arrival (``seq``) order.
 
 A plain ``Window.partitionBy(key).orderBy(seq)`` puts every row of a key into
 one task, and one user or session may hold a large share of all rows.  These
 operators split each key's rows into *seq blocks* -- ``seq >> shift`` -- so no
 window partition holds more than one block of one key.  What a block needs from
-earlier blocks (totals, the last row, first occurrences) is computed from a
+earlier blocks (the last row, first occurrences) is computed from a
 small per-(key, block) table built by partial aggregation, and joined back on
 ``(key, block)``.  Results equal the single-window form for any block size;
 the block size only moves work between the two levels.
@@ -13,7 +12,7 @@ the block size only moves work between the two levels.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskgate.config import DEFAULT_BLOCK_ROWS
@@ -38,47 +37,6 @@ def with_block(df: DataFrame, order: str, shift: int) -> DataFrame:
     return df.withColumn(BLOCK, F.shiftright(F.col(order), shift))
 
 
-def running_totals(
-    df: DataFrame,
-    key: str,
-    order: str,
-    values: dict[str, Column],
-    shift: int,
-    initial: DataFrame | None = None,
-) -> DataFrame:
-    """Add inclusive running sums per ``key`` in ``order`` for each named value.
-
-    ``initial`` (key plus extra columns, one row per key) is attached to the
-    small per-block table, so carrying a per-key starting state never joins
-    the full rows on the bare key.
-    """
-    names = list(values)
-    blocked = with_block(df, order, shift)
-    # Block totals aggregate partially before their (small) shuffle; only the
-    # in-block window moves every row, once.
-    totals = blocked.groupBy(key, BLOCK).agg(*[F.sum(values[n]).alias(f"_tot_{n}") for n in names])
-    b = blocked.repartition(key, BLOCK)
-    earlier = Window.partitionBy(key).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    before = totals.select(
-        key,
-        BLOCK,
-        *[F.coalesce(F.sum(f"_tot_{n}").over(earlier), F.lit(0)).alias(f"_before_{n}") for n in names],
-    )
-    extra: list[str] = []
-    if initial is not None:
-        extra = [c for c in initial.columns if c != key]
-        before = before.join(initial, key, "left")
-    before = before.repartition(key, BLOCK)
-    upto = Window.partitionBy(key, BLOCK).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    within = b.select("*", *[F.sum(values[n]).over(upto).alias(f"_in_{n}") for n in names])
-    out = within.join(before, [key, BLOCK])
-    return out.select(
-        *[c for c in df.columns],
-        *[(F.col(f"_in_{n}") + F.col(f"_before_{n}")).alias(n) for n in names],
-        *extra,
-    )
-
-
 def previous_row(df: DataFrame, key: str, order: str, cols: list[str], shift: int) -> DataFrame:
     """Add ``prev_<col>`` for each of ``cols``: the values of the previous row of
     the same ``key`` in ``order`` (null on the key's first row)."""
@@ -100,17 +58,8 @@ def previous_row(df: DataFrame, key: str, order: str, cols: list[str], shift: in
     return out.select(*df.columns, *[prev.getField(c).alias(f"prev_{c}") for c in cols])
 
 
-def earlier_occurrence(
-    rows: DataFrame,
-    key: str,
-    item: str,
-    order: str,
-    shift: int,
-    prior: DataFrame | None = None,
-    prior_test=None,
-) -> DataFrame:
-    """Add ``seen_before``: some row with the same ``(key, item)`` has a smaller
-    ``order`` -- or, with ``prior``, ``prior_test(prior columns, item)`` is true.
+def earlier_occurrence(rows: DataFrame, key: str, item: str, order: str, shift: int) -> DataFrame:
+    """Add ``seen_before``: some row with the same ``(key, item)`` has a smaller ``order``.
 
     The first occurrence of each (key, item) is found per block by partial
     aggregation, then globally over the small per-block table, and joined back
@@ -119,12 +68,6 @@ def earlier_occurrence(
     b = with_block(rows, order, shift)
     per_block = b.groupBy(key, item, BLOCK).agg(F.min(order).alias("_block_first"))
     first = per_block.groupBy(key, item).agg(F.min("_block_first").alias("_first"))
-    if prior is not None:
-        first = first.join(prior, key, "left").select(
-            key, item, "_first", F.coalesce(prior_test(F.col(item)), F.lit(False)).alias("_prior")
-        )
-    else:
-        first = first.withColumn("_prior", F.lit(False))
-    lookup = per_block.join(first, [key, item]).select(key, item, BLOCK, "_first", "_prior")
+    lookup = per_block.join(first, [key, item]).select(key, item, BLOCK, "_first")
     out = b.join(lookup, [key, item, BLOCK])
-    return out.select(*rows.columns, (F.col("_prior") | (F.col("_first") < F.col(order))).alias("seen_before"))
+    return out.select(*rows.columns, (F.col("_first") < F.col(order)).alias("seen_before"))

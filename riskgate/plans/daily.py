@@ -53,9 +53,8 @@ def run_daily(
     forests = forest_ops.load_forests(ff.forest_nodes(files, catalog), used) if used else {}
     model_path = models.follow_reloads(successes)
 
-    login_shift = block_shift(raw_logins)
     session_shift = block_shift(raw_sessions)
-    scored_logins = login_ops.score_logins(logins, policy, login_shift, forests, model_path, restored)
+    scored_logins = login_ops.score_logins(logins, policy, forests=forests, model_path=model_path, prior=restored)
     write_table(scored_logins.select(*login_ops.DECISION_COLUMNS, "model_path"), f"{out}/login_decisions")
     # The session decisions table also keeps each action's time, which the
     # snapshot's current risk needs; it is written once and read back.

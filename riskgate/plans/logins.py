@@ -13,6 +13,7 @@ from riskgate.functions.hashing import filter_bit, filter_positions
 from riskgate.operators import forest as forest_ops
 from riskgate.operators import logins as ops
 from riskgate.operators import profiles as prof
+from riskgate.operators.history import with_history
 from riskgate.operators.ordered import block_shift, earlier_occurrence
 from riskgate.plans import models
 from riskgate.plans.io import job_dir, materialize, scratch_table, write_table
@@ -25,13 +26,11 @@ MODEL_V2 = "models/iforest_v2_2024-03-10.bin"
 MODEL_V3 = "models/iforest_v3_2024-03-19.bin"
 
 
-def valid_login_table(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
-    """Valid logins, written once as a Parquet table (every later branch scans
-    only its columns instead of de-duplicating the raw table again), and the
-    seq-block shift for the ordered operators."""
+def valid_login_table(spark: SparkSession, root: str) -> DataFrame:
+    """Valid logins, written once as a Parquet table: every later branch scans
+    only its columns instead of de-duplicating the raw table again."""
     raw = read_table(spark, root, "login_attempts")
-    valid = materialize(conform.valid_logins(raw), scratch_table(spark, "conformed", root, "logins"))
-    return valid, block_shift(valid)
+    return materialize(conform.valid_logins(raw), scratch_table(spark, "conformed", root, "logins"))
 
 
 def restored_profiles(spark: SparkSession, root: str) -> DataFrame:
@@ -65,7 +64,7 @@ def score(
     from_snapshot: bool = False,
 ) -> DataFrame:
     """Scored valid logins under one model, the reload log, or rules only."""
-    logins, shift = valid_login_table(spark, root)
+    logins = valid_login_table(spark, root)
     prior = restored_profiles(spark, root) if from_snapshot else None
     forests, path = None, None
     if with_reloads:
@@ -78,7 +77,7 @@ def score(
     elif model is not None:
         forests = models.load_valid_forests(spark, root, [model])
         path = F.lit(model)
-    return ops.score_logins(logins, policy, shift, forests, path, prior)
+    return ops.score_logins(logins, policy, forests=forests, model_path=path, prior=prior)
 
 
 def login_decisions(spark: SparkSession, root: str) -> DataFrame:
@@ -129,28 +128,28 @@ def write_login_decisions(spark: SparkSession, root: str, out: str | None = None
 
 def known_device_location(spark: SparkSession, root: str) -> DataFrame:
     """Per valid login: device and location already known to the user's filter."""
-    logins, shift = valid_login_table(spark, root)
-    flagged = ops.first_login(ops.novelty(logins, shift))
-    return flagged.select("seq", "user_id", "known_device", "known_location", "first_login")
+    logins = valid_login_table(spark, root)
+    return with_history(logins, utc_hour(F.col("timestamp_unix"))).select(
+        "seq", "user_id", "known_device", "known_location", (F.col("login_count") == 1).alias("first_login"))
 
 
 def running_login_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per valid login: count, mean hour and m2 of the user's logins up to it."""
-    logins, shift = valid_login_table(spark, root)
-    p = ops.running_profile(logins, utc_hour(F.col("timestamp_unix")), shift)
+    logins = valid_login_table(spark, root)
+    p = with_history(logins, utc_hour(F.col("timestamp_unix")))
     return p.select("seq", "user_id", "login_count", "login_hour_mean", "login_hour_m2")
 
 
 def login_feature_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Per valid login: the six float32 model inputs."""
-    logins, shift = valid_login_table(spark, root)
-    p = ops.running_profile(logins, utc_hour(F.col("timestamp_unix")), shift)
+    logins = valid_login_table(spark, root)
+    p = with_history(logins, utc_hour(F.col("timestamp_unix")))
     return p.select("seq", "user_id", F.array(*ops.features_of(p)).alias("features"))
 
 
 def _with_features(spark: SparkSession, root: str) -> DataFrame:
-    logins, shift = valid_login_table(spark, root)
-    return ops.running_profile(logins, utc_hour(F.col("timestamp_unix")), shift)
+    logins = valid_login_table(spark, root)
+    return with_history(logins, utc_hour(F.col("timestamp_unix")))
 
 
 def login_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -178,9 +177,9 @@ def login_leaf_paths(spark: SparkSession, root: str, model: str = MODEL_V1) -> D
 
 def model_decision_diff(spark: SparkSession, root: str, model_a: str = MODEL_V1, model_b: str = MODEL_V3) -> DataFrame:
     """How many logins get each (decision under model a, decision under model b) pair."""
-    logins, shift = valid_login_table(spark, root)
+    logins = valid_login_table(spark, root)
     forests = models.load_valid_forests(spark, root, [model_a, model_b])
-    hist = ops.login_history(logins, STANDARD_POLICY, shift)
+    hist = ops.with_rule_score(with_history(logins, utc_hour(F.col("timestamp_unix"))), STANDARD_POLICY)
     feats = ops.features_of(hist)
     out = hist
     for tag, path in (("a", model_a), ("b", model_b)):
@@ -220,14 +219,14 @@ def login_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def device_novelty_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per user: new devices, new locations, and devices the filter wrongly called known."""
-    logins, shift = valid_login_table(spark, root)
-    flagged = ops.novelty(logins, shift)
+    logins = valid_login_table(spark, root)
+    flagged = with_history(logins, utc_hour(F.col("timestamp_unix")))
     values = F.array(
         F.struct(F.lit(0).alias("slot"), F.col("device_hash").alias("hv")),
         F.struct(F.lit(1).alias("slot"), F.col("geo_hash").alias("hv")),
     )
     ex = logins.select("seq", "user_id", F.inline(values))
-    exact = earlier_occurrence(ex, "user_id", "hv", "seq", shift).filter(F.col("slot") == 0)
+    exact = earlier_occurrence(ex, "user_id", "hv", "seq", block_shift(logins)).filter(F.col("slot") == 0)
     j = flagged.join(exact.select("seq", F.col("seen_before").alias("device_seen")), "seq")
     return j.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("logins"),
@@ -239,8 +238,8 @@ def device_novelty_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def new_device_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per user and UTC day: logins, new devices, new locations and failed attempts."""
-    logins, shift = valid_login_table(spark, root)
-    flagged = ops.novelty(logins, shift)
+    logins = valid_login_table(spark, root)
+    flagged = with_history(logins, utc_hour(F.col("timestamp_unix")))
     return flagged.groupBy("user_id", utc_day(F.col("timestamp_unix")).alias("day")).agg(
         F.count(F.lit(1)).alias("logins"),
         F.count_if(~F.col("known_device")).alias("new_devices"),
@@ -254,19 +253,19 @@ def new_device_daily_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def login_hour_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per user: login count, mean UTC hour and undivided m2 over all valid logins."""
-    logins, _ = valid_login_table(spark, root)
+    logins = valid_login_table(spark, root)
     return prof.hour_moments(logins, utc_hour(F.col("timestamp_unix")))
 
 
 def bloom_build(spark: SparkSession, root: str) -> DataFrame:
     """Per user: the 2,048-bit filter of all device and geo hashes, and its bit count."""
-    logins, _ = valid_login_table(spark, root)
+    logins = valid_login_table(spark, root)
     return prof.login_filters(logins)
 
 
 def bloom_fill_report(spark: SparkSession, root: str) -> DataFrame:
     """Per user: filter fill and the chance a random new hash looks known."""
-    logins, _ = valid_login_table(spark, root)
+    logins = valid_login_table(spark, root)
     filters = prof.login_filters(logins)
     hashes = logins.select("user_id", F.explode(F.array("device_hash", "geo_hash")).alias("hv"))
     distinct = hashes.groupBy("user_id").agg(F.count_distinct("hv").alias("distinct_hashes"))
@@ -289,7 +288,7 @@ def write_profile_snapshot_restore(spark: SparkSession, root: str, out: str) ->
 
 def profile_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Each valid login with its user's restored profile, or zeros."""
-    logins, _ = valid_login_table(spark, root)
+    logins = valid_login_table(spark, root)
     dim = restored_profiles(spark, root).select(
         "user_id", "login_count", "login_hour_mean", "login_hour_m2", "current_risk_score", F.lit(True).alias("_has")
     )
@@ -307,7 +306,7 @@ def profile_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 def bloom_probe(spark: SparkSession, root: str) -> DataFrame:
     """Each valid login's device and geo tested against the restored filter only."""
-    logins, _ = valid_login_table(spark, root)
+    logins = valid_login_table(spark, root)
     dim = restored_profiles(spark, root).select("user_id", "bloom_filter")
     j = logins.select("seq", "user_id", "device_hash", "geo_hash").join(dim, "user_id", "left")
 
@@ -325,7 +324,7 @@ def bloom_probe(spark: SparkSession, root: str) -> DataFrame:
 
 def incremental_profile_merge(spark: SparkSession, root: str) -> DataFrame:
     """Restored profiles merged with this month's logins: counts, moments, filters."""
-    logins, _ = valid_login_table(spark, root)
+    logins = valid_login_table(spark, root)
     prior = restored_profiles(spark, root)
     new_moments = prof.hour_moments(logins, utc_hour(F.col("timestamp_unix")))
     moments = prof.merge_moments(prior, new_moments)

@@ -93,7 +93,7 @@ def _login_side(logins: DataFrame, prior: DataFrame | None) -> DataFrame:
 
 def user_profile_rebuild(spark: SparkSession, root: str) -> DataFrame:
     """Per-user profile table after the month's logins and session actions, decayed."""
-    logins, _ = valid_login_table(spark, root)
+    logins = valid_login_table(spark, root)
     login_side = _login_side(logins, None)
     risk = risk_decay_ticks(spark, root).select("user_id", F.col("decayed_risk").alias("current_risk_score"))
     j = login_side.join(risk, "user_id", "full")
@@ -161,7 +161,7 @@ def profile_snapshot_export(spark: SparkSession, root: str, as_of: int = MONTH_E
     """End-of-month snapshot: restored profiles updated with the month's history."""
     return snapshot_export(
         prof.restore_profiles(read_table(spark, root, "profile_snapshots")),
-        valid_login_table(spark, root)[0],
+        valid_login_table(spark, root),
         sessions.scored_sessions(spark, root),
         prof.ticks_by_hour(read_table(spark, root, "decay_ticks")),
         as_of,

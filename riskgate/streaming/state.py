@@ -13,6 +13,7 @@ import numpy as np
 import pandas as pd
 
 from riskgate.functions.rules import EVENT_TYPE_RISK, UNKNOWN_EVENT_RISK
+from riskgate.operators.history import positions
 from riskgate.operators.ratelimit import Bucket
 
 U64 = (1 << 64) - 1
@@ -63,13 +64,6 @@ def _new_index(pdfs: Iterator[pd.DataFrame], last_seq) -> tuple[pd.DataFrame, np
     return df, order[keep]
 
 
-def filter_positions(h: np.ndarray) -> np.ndarray:
-    """(n, 3) filter positions of signed BIGINT hashes read as unsigned 64-bit."""
-    u = h.astype(np.int64).view(np.uint64)
-    low = (u & np.uint64(2047)).astype(np.int64)
-    return np.stack([low, ((u >> np.uint64(11)) & np.uint64(2047)).astype(np.int64), (low * 433) & 2047], axis=1)
-
-
 LOGIN_PASSED = ["seq", "user_id", "timestamp_unix", "device_hash", "ip_hash", "geo_hash", "failed_attempts"]
 
 
@@ -88,7 +82,7 @@ def login_history(key, pdfs, state) -> Iterator[pd.DataFrame]:
     if n == 0:
         return
     cols = {c: df[c].to_numpy()[idx] for c in LOGIN_PASSED}
-    pos = np.concatenate([filter_positions(cols["device_hash"]), filter_positions(cols["geo_hash"])], axis=1)
+    pos = np.concatenate([positions(cols["device_hash"]), positions(cols["geo_hash"])], axis=1)
     stored = np.unpackbits(np.frombuffer(bloom, dtype=np.uint8), bitorder="little").astype(bool)
     first = np.full(FILTER_BYTES * 8, n, dtype=np.int64)
     np.minimum.at(first, pos.ravel(), np.repeat(np.arange(n), 6))

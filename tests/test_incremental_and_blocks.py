@@ -27,28 +27,28 @@ def test_incremental_runs_with_a_rerun_equal_one_run(spark, tmp_path):
     seqs = sorted(r.seq for r in valid.select("seq").collect())
     cuts = [seqs[len(seqs) // 5], seqs[len(seqs) // 2], seqs[-1]]
     scorer = IncrementalScorer(spark, str(tmp_path / "state"), forests, logins.MODEL_V1)
-    scorer.run(valid, cuts[0], 0)
-    scorer.run(valid, cuts[1], 0)
+    scorer.run(valid, cuts[0])
+    scorer.run(valid, cuts[1])
     # The last run stops after writing its decisions (no commit marker) ...
     k, last = scorer.committed()
     partial = valid.filter((F.col("seq") > last) & (F.col("seq") <= cuts[2]))
-    login_ops.score_logins(partial, STANDARD_POLICY, 0).select(*login_ops.DECISION_COLUMNS).write.mode(
+    login_ops.score_logins(partial, STANDARD_POLICY).select(*login_ops.DECISION_COLUMNS).write.mode(
         "overwrite").parquet(f"{scorer.state}/decisions/run={k + 1}")
     assert scorer.committed()[0] == 2
     # ... and is run again.
-    scorer.run(valid, cuts[2], 0)
+    scorer.run(valid, cuts[2])
     got = frame(scorer.decisions(), login_ops.DECISION_COLUMNS)
     want = frame(logins.score(spark, root, model=logins.MODEL_V1), login_ops.DECISION_COLUMNS)
     pd.testing.assert_frame_equal(got, want)
 
 
-def test_login_scores_do_not_depend_on_block_size(spark):
+def test_login_scores_do_not_depend_on_chunk_size(spark):
     root = table_root("sf0.001")
     valid = conform.valid_logins(read_table(spark, root, "login_attempts"))
     cols = login_ops.DECISION_COLUMNS + ["login_count", "login_hour_mean", "login_hour_m2"]
-    one = frame(login_ops.score_logins(valid, STANDARD_POLICY, 62), cols)
-    for shift in (0, 40, 52):
-        pd.testing.assert_frame_equal(frame(login_ops.score_logins(valid, STANDARD_POLICY, shift), cols), one)
+    one = frame(login_ops.score_logins(valid, STANDARD_POLICY), cols)
+    for chunk_rows in (1, 7, 60):
+        pd.testing.assert_frame_equal(frame(login_ops.score_logins(valid, STANDARD_POLICY, chunk_rows), cols), one)
 
 
 def test_session_scores_do_not_depend_on_block_size_or_partitions(spark):

@@ -6,11 +6,12 @@ from __future__ import annotations
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from handcases import LOGIN_DDL, SESSION_DDL
 from riskgate.config import STANDARD_POLICY
 from riskgate.functions.rules import EVENT_TYPE_RISK, UNKNOWN_EVENT_RISK
-from riskgate.operators import logins as login_ops
+from riskgate.operators.history import with_history
 from riskgate.operators import sessions as session_ops
 
 F32 = np.float32
@@ -73,5 +74,5 @@ def test_novelty_matches_sequential_filter(spark, steps):
             dev = steps[i // 2][1]
         rows.append((i + 1, user, dev, geo))
     df = spark.createDataFrame([(s, u, 1_700_000_000 + s, d, 7, g, 0) for s, u, d, g in rows], LOGIN_DDL)
-    got = {r.seq: (r.known_device, r.known_location) for r in login_ops.novelty(df, 2).collect()}
+    got = {r.seq: (r.known_device, r.known_location) for r in with_history(df, F.lit(3), 2).collect()}
     assert got == sequential_novelty(rows)
