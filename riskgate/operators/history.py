@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from riskgate.config import DEFAULT_BLOCK_ROWS
 from riskgate.functions.hashing import FILTER_BITS, FILTER_BYTES, empty_filter, filter_from_positions, filter_positions
+from riskgate.operators.ordered import with_chunks
 from riskgate.sources.tables import LOGIN_ATTEMPTS
 
 FLAGS = "known_device BOOLEAN, known_location BOOLEAN"
@@ -24,18 +25,6 @@ TOTALS = ["_n", "_s1", "_s2", "_restored"]  # logins, sums of hours and of their
 BEFORE_ALL = -(1 << 63)  # arrival number of the rows that carry earlier history
 
 
-def with_chunks(rows: DataFrame, key: str, chunk_rows: int) -> DataFrame:
-    """Add ``_chunk``: null for keys with up to ``chunk_rows`` rows; the rows of a
-    busier key are cut by arrival number, one chunk for each ``chunk_rows`` of them."""
-    n, lo, hi = F.count(F.lit(1)), F.min("seq"), F.max("seq")
-    size = max(chunk_rows, 1)
-    width = F.floor((hi - lo) / F.ceil(n / F.lit(size))) + 1
-    # At most one key for each chunk_rows rows of the table, so the list is small.
-    busy = rows.groupBy(key).agg(n.alias("_rows"), lo.alias("_lo"), width.alias("_width")).where(F.col("_rows") > size)
-    chunk = F.expr("(seq - _lo) div _width")
-    return rows.join(F.broadcast(busy.drop("_rows")), key, "left").withColumn("_chunk", chunk).drop("_lo", "_width")
-
-
 def positions(hashes: np.ndarray) -> np.ndarray:
     """(n, 3) filter positions of signed 64-bit hashes read as unsigned."""
     u = hashes.astype(np.int64).view(np.uint64)

@@ -1,4 +1,5 @@
-"""Skew-proof ordered operators: previous row and first occurrence per key, in arrival (``seq``) order.
+"""Skew-proof ordered operators: previous row, first occurrence and earlier
+maximum per key, in arrival (``seq``) order.
 
 A plain ``Window.partitionBy(key).orderBy(seq)`` puts every row of a key into
 one task, and one user or session may hold a large share of all rows.  These
@@ -12,7 +13,7 @@ the block size only moves work between the two levels.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskgate.config import DEFAULT_BLOCK_ROWS
@@ -71,3 +72,28 @@ def earlier_occurrence(rows: DataFrame, key: str, item: str, order: str, shift:
     lookup = per_block.join(first, [key, item]).select(key, item, BLOCK, "_first")
     out = b.join(lookup, [key, item, BLOCK])
     return out.select(*rows.columns, (F.col("_first") < F.col(order)).alias("seen_before"))
+
+
+def with_chunks(rows: DataFrame, key: str, chunk_rows: int) -> DataFrame:
+    """Add ``_chunk``: null for keys with up to ``chunk_rows`` rows; the rows of a
+    busier key are cut by arrival number, one chunk for each ``chunk_rows`` of them."""
+    n, lo, hi = F.count(F.lit(1)), F.min("seq"), F.max("seq")
+    size = max(chunk_rows, 1)
+    width = F.floor((hi - lo) / F.ceil(n / F.lit(size))) + 1
+    # At most one key for each chunk_rows rows of the table, so the list is small.
+    busy = rows.groupBy(key).agg(n.alias("_rows"), lo.alias("_lo"), width.alias("_width")).where(F.col("_rows") > size)
+    chunk = F.expr("(seq - _lo) div _width")
+    return rows.join(F.broadcast(busy.drop("_rows")), key, "left").withColumn("_chunk", chunk).drop("_lo", "_width")
+
+
+def earlier_max(chunked: DataFrame, key: str, value: Column, name: str, order: list[str]) -> DataFrame:
+    """Add ``name``: the largest ``value`` among the key's rows before each row, null
+    if there is none.  ``chunked`` comes from ``with_chunks``."""
+    rows = chunked.withColumn("_value", value)
+    before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    tops = rows.where("_chunk is not null").groupBy(key, "_chunk").agg(F.max("_value").alias("_top"))
+    # One row for each chunk of a busy key, as few as the list of busy keys.
+    tops = F.broadcast(tops.select(key, "_chunk", F.max("_top").over(before).alias("_top")))
+    within = Window.partitionBy(key, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    found = rows.join(tops, [key, "_chunk"], "left").withColumn(name, F.greatest("_top", F.max("_value").over(within)))
+    return found.select(*chunked.columns, name)

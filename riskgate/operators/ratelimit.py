@@ -6,12 +6,11 @@ request: ``tokens = min(capacity, tokens + float32(t - last) * rate)`` and
 and then costs one token.  There is no lower bound, so a clock that runs
 backwards can drive tokens negative.  Arithmetic is float32 throughout.
 
-Every admission depends on all earlier ones of its key through float32
-rounding and a non-monotone step, so no window or parallel prefix reproduces
-it exactly: each key is a sequential fold.  Rows are hash-partitioned by key
-and sorted within partitions, and the fold streams through Arrow batches
-carrying only the current key's state -- memory stays bounded however many
-requests a key has, and different keys run in parallel.
+An admission depends on earlier ones of its key, so requests are folded in order.
+But a request that comes ``capacity / rate`` seconds after every earlier one of its
+key finds a full bucket whatever came before.  The requests of busy keys are cut at
+such points and the parts folded in different tasks.  A key that is never idle that
+long stays one part; its rows stream through with only the bucket in memory.
 """
 
 from __future__ import annotations
@@ -20,9 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskgate.config import DEFAULT_BLOCK_ROWS
+from riskgate.operators.ordered import earlier_max, with_chunks
 
 ADMISSIONS = "seq BIGINT, bucket_key BIGINT, allowed BOOLEAN, tokens FLOAT"
 
@@ -50,62 +51,83 @@ class Bucket:
         return False
 
 
-def fold_sorted(batches: Iterator[pd.DataFrame], capacity: float, rate: float) -> Iterator[pd.DataFrame]:
-    """Admit requests of batches sorted by (bucket_key, seq)."""
-    key, bucket = None, None
-    for b in batches:
-        if b.empty:
-            continue
-        keys = b["bucket_key"].to_numpy()
-        times = b["timestamp_unix"].to_numpy()
-        allowed = np.empty(len(b), dtype=bool)
-        tokens = np.empty(len(b), dtype=np.float32)
-        for i in range(len(b)):
-            k = keys[i]
-            if k != key:
-                key, bucket = k, Bucket(capacity, rate)
-            allowed[i] = bucket.consume(int(times[i]))
-            tokens[i] = bucket.tokens
-        yield pd.DataFrame({"seq": b["seq"].to_numpy(), "bucket_key": keys, "allowed": allowed, "tokens": tokens})
-
-
-def admit(requests: DataFrame, capacity: float = 2.0, rate: float = 0.5) -> DataFrame:
+def exact_lag(capacity: float, rate: float) -> float:
+    """Up to this many seconds behind the latest clock, float32 tokens carry no rounding."""
+    parts = max(float(np.float32(x)).as_integer_ratio()[1] for x in (capacity, rate))
+    return min(2.0**23, (2.0**24 / parts - capacity) / rate / 2)
+
+
+def with_parts(requests: DataFrame, settings: list[tuple[float, float]], chunk_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Add ``_part``: requests of one key with different values can be folded apart,
+    each part from a full bucket, under every (capacity, rate) of ``settings``."""
+    idle = max(capacity / rate for capacity, rate in settings)
+    lag = max(0.0, min(exact_lag(*s) for s in settings))
+    chunked = with_chunks(requests, "bucket_key", chunk_rows)
+    busy = earlier_max(chunked.where("_chunk is not null"), "bucket_key", F.col("timestamp_unix"), "_latest", ["seq"])
+    ahead = F.col("timestamp_unix") - F.greatest("_latest", F.lit(0))  # buckets start at time 0
+    cuts = busy.groupBy("bucket_key", "_chunk").agg(
+        F.min(F.when(ahead >= idle, F.col("seq"))).alias("_cut"), F.max(-ahead).alias("_lag"))
+    key = Window.partitionBy("bucket_key")
+    before = key.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    cuts = cuts.withColumn("_cut", F.when(F.max("_lag").over(key) < lag, F.col("_cut")))
+    cuts = cuts.select("bucket_key", "_chunk", "_cut", F.max("_cut").over(before).alias("_last_cut"))
+    # At most one cut for each chunk of a busy key.
+    part = F.when(F.col("seq") >= F.col("_cut"), F.col("_cut")).otherwise(F.col("_last_cut"))
+    return chunked.join(F.broadcast(cuts), ["bucket_key", "_chunk"], "left").select(
+        *requests.columns, F.coalesce(part, F.lit(-1)).alias("_part"))
+
+
+def in_order(requests: DataFrame, settings: list[tuple[float, float]], chunk_rows: int) -> DataFrame:
+    parts = with_parts(requests.select("seq", "bucket_key", "timestamp_unix"), settings, chunk_rows)
+    return parts.repartition("bucket_key", "_part").sortWithinPartitions("bucket_key", "_part", "seq")
+
+
+def admit(requests: DataFrame, capacity: float = 2.0, rate: float = 0.5, chunk_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Admission of every valid request (one row per ``seq``)."""
-    ordered = (
-        requests.select("seq", "bucket_key", "timestamp_unix")
-        .repartition("bucket_key")
-        .sortWithinPartitions("bucket_key", "seq")
-    )
-    return ordered.mapInPandas(lambda it: fold_sorted(it, capacity, rate), ADMISSIONS)
+
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, bucket = None, None
+        for b in batches:
+            allowed, tokens = [], []
+            for key, part, t in zip(b["bucket_key"].tolist(), b["_part"].tolist(), b["timestamp_unix"].tolist()):
+                if (key, part) != current:
+                    current, bucket = (key, part), Bucket(capacity, rate)
+                allowed.append(bucket.consume(t))
+                tokens.append(bucket.tokens)
+            yield b[["seq", "bucket_key"]].assign(allowed=np.array(allowed, bool), tokens=np.array(tokens, np.float32))
+
+    return in_order(requests, [(capacity, rate)], chunk_rows).mapInPandas(fold, ADMISSIONS)
 
 
-WHAT_IF = "bucket_key BIGINT, capacity FLOAT, refill_rate FLOAT, requests BIGINT, allowed BIGINT, refused BIGINT"
+WHAT_IF = "bucket_key BIGINT, capacity FLOAT, refill_rate FLOAT, requests BIGINT, allowed BIGINT"
 
 
-def what_if(requests: DataFrame, settings: list[tuple[float, float]]) -> DataFrame:
+def what_if(requests: DataFrame, settings: list[tuple[float, float]], chunk_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Per key and (capacity, refill rate), how many valid requests would be admitted.
 
     One pass over a key's requests in ``seq`` order feeds a bucket per setting."""
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def rows() -> pd.DataFrame:
-            table = [(key, c, r, n, a, n - a) for (c, r), a in zip(settings, allowed)] if n else []
+            table = [(current[0], c, r, n, a) for (c, r), a in zip(settings, allowed)] if n else []
             return pd.DataFrame(table, columns=[f.split()[0] for f in WHAT_IF.split(", ")])
 
-        key, n, allowed, buckets = None, 0, [], []
+        current, n, allowed, buckets = None, 0, [], []
         for batch in batches:
-            for own, times in batch.groupby("bucket_key", sort=False)["timestamp_unix"]:
-                if own != key:
+            for own, times in batch.groupby(["bucket_key", "_part"], sort=False)["timestamp_unix"]:
+                if own != current:
                     yield rows()
-                    key, n, allowed = own, 0, [0] * len(settings)
+                    current, n, allowed = own, 0, [0] * len(settings)
                     buckets = [Bucket(c, r) for c, r in settings]
                 n += len(times)
                 times = times.tolist()
                 allowed = [a + sum(map(b.consume, times)) for a, b in zip(allowed, buckets)]
         yield rows()
 
-    ordered = requests.select("bucket_key", "timestamp_unix", "seq").repartition("bucket_key").sortWithinPartitions("bucket_key", "seq")
-    return ordered.mapInPandas(fold, WHAT_IF)
+    parts = in_order(requests, settings, chunk_rows).mapInPandas(fold, WHAT_IF)
+    totals = parts.groupBy("bucket_key", "capacity", "refill_rate").agg(
+        F.sum("requests").alias("requests"), F.sum("allowed").alias("allowed"))
+    return totals.withColumn("refused", F.col("requests") - F.col("allowed"))
 
 
 def key_summary(admissions: DataFrame) -> DataFrame:

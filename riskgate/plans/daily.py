@@ -2,8 +2,8 @@
 all logins and session actions, write decisions and a new profile snapshot.
 
 Each stage's output is a written table under the job folder, read back by the
-next stage: lineage is cut at every table, a lost executor recomputes at most
-one stage, and a rerun over the same input overwrites the same tables.
+next stage: lineage is cut at every table, and a lost executor recomputes at most
+one stage.  Each run writes to a new folder.
 """
 
 from __future__ import annotations
@@ -18,8 +18,10 @@ from riskgate.operators import profiles as prof
 from riskgate.operators import sessions as session_ops
 from riskgate.operators.ordered import block_shift
 from riskgate.plans import models
-from riskgate.plans.io import job_dir, materialize, write_table
+from riskgate.plans.io import materialize, run_dir, write_table
+from riskgate.plans.logins import login_quarantine
 from riskgate.plans.profiles import snapshot_export
+from riskgate.plans.sessions import session_quarantine
 from riskgate.sources import conform
 from riskgate.sources import forest_files as ff
 from riskgate.sources.tables import read_table
@@ -36,13 +38,11 @@ def run_daily(
     snapshots = read_table(spark, root, "profile_snapshots")
 
     # Quarantine every input, keep the valid rows as tables.
-    lc = conform.conform_logins(raw_logins)
-    sc = conform.conform_sessions(raw_sessions)
-    write_table(conform.quarantined_rows(lc), f"{out}/login_quarantine")
-    write_table(conform.quarantined_rows(sc), f"{out}/session_quarantine")
+    write_table(login_quarantine(raw_logins), f"{out}/login_quarantine")
+    write_table(session_quarantine(raw_sessions), f"{out}/session_quarantine")
     write_table(prof.quarantined_snapshots(snapshots), f"{out}/snapshot_quarantine")
-    logins = materialize(conform.valid_rows(lc), f"{out}/logins")
-    events = materialize(conform.valid_rows(sc), f"{out}/session_events")
+    logins = materialize(conform.valid_logins(raw_logins), f"{out}/logins")
+    events = materialize(conform.valid_sessions(raw_sessions), f"{out}/session_events")
     restored = materialize(prof.restore_profiles(snapshots), f"{out}/restored_profiles")
 
     # Audit the models and follow the reload log.
@@ -80,5 +80,5 @@ def run_daily(
 
 
 def daily_risk_run(spark: SparkSession, root: str) -> DataFrame:
-    """Run the daily job into its stable folder and return all decisions."""
-    return run_daily(spark, root, job_dir(spark, "daily_risk_run", root))
+    """Run the daily job into a new folder and return all decisions."""
+    return run_daily(spark, root, run_dir(spark, "daily_risk_run", root))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,29 +27,32 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, root: str) -> str:
-    """A stable per-job, per-input folder under the shared folder, so a rerun
-    over the same input rewrites the same tables."""
+    """A stable folder per job and input under the shared folder."""
     tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/riskgate/{job}/{tag}"
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Replace the Parquet table at ``path`` with ``df``."""
-    df.write.mode("overwrite").parquet(path)
-
+def run_dir(spark: SparkSession, job: str, root: str) -> str:
+    """A new folder for the tables of one run of a job."""
+    return f"{job_dir(spark, job, root)}/run-{uuid.uuid4().hex}"
 
-def scratch_table(spark: SparkSession, job: str, root: str, name: str) -> str:
-    """A fresh folder for an intermediate table of one job run."""
-    import uuid
 
-    return f"{job_dir(spark, job, root)}/run-{uuid.uuid4().hex}/{name}"
+def write_table(df: DataFrame, path: str) -> None:
+    """Write ``df`` as the new Parquet table ``path``; an existing one is an error."""
+    df.write.parquet(path)
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and read it back, cutting the lineage so a lost
     executor recomputes from the written table instead of the whole plan."""
     write_table(df, path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def publish(spark: SparkSession, job: str, root: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Write the tables of one run of a job to a new folder; returns them as written."""
+    out = run_dir(spark, job, root)
+    return {name: materialize(df, f"{out}/{name}") for name, df in tables.items()}
 
 
 def reference_sql(name: str) -> str:

@@ -3,6 +3,8 @@ and the per-login and per-user views built on the same history."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,9 @@ from riskgate.operators import profiles as prof
 from riskgate.operators.history import with_history
 from riskgate.operators.ordered import block_shift, earlier_occurrence
 from riskgate.plans import models
-from riskgate.plans.io import job_dir, materialize, scratch_table, write_table
+from riskgate.plans.io import materialize, publish, run_dir
 from riskgate.sources import conform
+from riskgate.sources import forest_files as ff
 from riskgate.sources.tables import read_table
 
 # Models named by the monthly reports.
@@ -30,7 +33,7 @@ def valid_login_table(spark: SparkSession, root: str) -> DataFrame:
     """Valid logins, written once as a Parquet table: every later branch scans
     only its columns instead of de-duplicating the raw table again."""
     raw = read_table(spark, root, "login_attempts")
-    return materialize(conform.valid_logins(raw), scratch_table(spark, "conformed", root, "logins"))
+    return materialize(conform.valid_logins(raw), f"{run_dir(spark, 'conformed', root)}/logins")
 
 
 def restored_profiles(spark: SparkSession, root: str) -> DataFrame:
@@ -41,15 +44,15 @@ def restored_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def login_conform(spark: SparkSession, root: str) -> DataFrame:
-    """Every distinct login delivery with its quarantine reason (null when valid)."""
-    return conform.conform_logins(read_table(spark, root, "login_attempts"))
+    """Every distinct login delivery with its quarantine reason (null when valid),
+    written as a table of valid logins and a quarantine table."""
+    raw = read_table(spark, root, "login_attempts")
+    written = publish(spark, "login_conform", root, logins=conform.valid_logins(raw), login_quarantine=login_quarantine(raw))
+    return conform.with_reasons(written["logins"], written["login_quarantine"])
 
 
-def write_login_conform(spark: SparkSession, root: str, out: str) -> None:
-    c = login_conform(spark, root).persist()
-    write_table(conform.valid_rows(c), f"{out}/logins")
-    write_table(conform.quarantined_rows(c), f"{out}/login_quarantine")
-    c.unpersist()
+def login_quarantine(raw: DataFrame) -> DataFrame:
+    return conform.quarantined_rows(raw, conform.login_reason)
 
 
 # ---------------------------------------------------------------- decisions
@@ -69,7 +72,7 @@ def score(
     forests, path = None, None
     if with_reloads:
         successes = models.successful_reloads(
-            read_table(spark, root, "model_reloads"), models.model_catalog(spark, root)
+            read_table(spark, root, "model_reloads"), ff.model_catalog(read_table(spark, root, "forest_files"))
         )
         used = models.used_models(successes)
         forests = models.load_valid_forests(spark, root, used) if used else {}
@@ -80,47 +83,40 @@ def score(
     return ops.score_logins(logins, policy, forests=forests, model_path=path, prior=prior)
 
 
+def written_decisions(spark: SparkSession, root: str, job: str, decisions: DataFrame) -> DataFrame:
+    """Write the decisions of a job, and beside them the logins it could not use."""
+    rejected = login_quarantine(read_table(spark, root, "login_attempts"))
+    return publish(spark, job, root, login_quarantine=rejected, login_decisions=decisions)["login_decisions"]
+
+
 def login_decisions(spark: SparkSession, root: str) -> DataFrame:
     """Rules-and-history decision for every valid login (no model)."""
-    return score(spark, root).select(*ops.DECISION_COLUMNS)
+    return written_decisions(spark, root, "login_decisions", score(spark, root).select(*ops.DECISION_COLUMNS))
 
 
 def login_decisions_with_model(spark: SparkSession, root: str) -> DataFrame:
     """Decisions with the isolation forest of March 10 blended in."""
-    return score(spark, root, model=MODEL_V2).select(*ops.DECISION_COLUMNS)
+    scored = score(spark, root, model=MODEL_V2)
+    return written_decisions(spark, root, "login_decisions_with_model", scored.select(*ops.DECISION_COLUMNS))
 
 
 def login_decisions_with_reloads(spark: SparkSession, root: str) -> DataFrame:
     """Decisions with the model active at each login's arrival per the reload log."""
-    return score(spark, root, with_reloads=True).select(
-        "seq", "user_id", "model_path", "rule_score", "ml_score", "score", "decision", "risk_level"
-    )
+    scored = score(spark, root, with_reloads=True).select(
+        "seq", "user_id", "model_path", "rule_score", "ml_score", "score", "decision", "risk_level")
+    return written_decisions(spark, root, "login_decisions_with_reloads", scored)
 
 
 def login_decisions_from_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Decisions starting from restored profiles, with the February model."""
-    return score(spark, root, model=MODEL_V1, from_snapshot=True).select(*ops.DECISION_COLUMNS)
+    scored = score(spark, root, model=MODEL_V1, from_snapshot=True)
+    return written_decisions(spark, root, "login_decisions_from_snapshot", scored.select(*ops.DECISION_COLUMNS))
 
 
 def login_decisions_in_zone(spark: SparkSession, root: str, zone: str = "Europe/Berlin") -> DataFrame:
     """Rules-and-history decisions with the login hour on another zone's wall clock."""
-    policy = ScoringPolicy(
-        STANDARD_POLICY.mfa_threshold,
-        STANDARD_POLICY.block_threshold,
-        STANDARD_POLICY.decay_rate,
-        STANDARD_POLICY.tick_interval_sec,
-        timezone=zone,
-    )
-    return score(spark, root, policy).select(
-        "seq", "user_id", "hour", "rule_score", "score", "decision", "risk_level"
-    )
-
-
-def write_login_decisions(spark: SparkSession, root: str, out: str | None = None) -> str:
-    out = out or job_dir(spark, "login_decisions", root)
-    write_login_conform(spark, root, out)
-    write_table(login_decisions(spark, root), f"{out}/login_decisions")
-    return out
+    return score(spark, root, replace(STANDARD_POLICY, timezone=zone)).select(
+        "seq", "user_id", "hour", "rule_score", "score", "decision", "risk_level")
 
 
 # ---------------------------------------------------------------- history views
@@ -213,7 +209,7 @@ def anomaly_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def login_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate percentiles of login scores under the March 10 model."""
-    s = login_decisions_with_model(spark, root).withColumn("_all", F.lit(0))
+    s = score(spark, root, model=MODEL_V2).withColumn("_all", F.lit(0))
     return _quantile_rows(s, ["_all"], "score", [0.5, 0.9, 0.99, 0.999]).drop("_all")
 
 
@@ -276,14 +272,11 @@ def bloom_fill_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profile_snapshot_restore(spark: SparkSession, root: str) -> DataFrame:
-    """Per user, the last valid snapshot in restore order."""
-    return restored_profiles(spark, root)
-
-
-def write_profile_snapshot_restore(spark: SparkSession, root: str, out: str) -> None:
-    snaps = read_table(spark, root, "profile_snapshots")
-    write_table(prof.quarantined_snapshots(snaps), f"{out}/snapshot_quarantine")
-    write_table(prof.restore_profiles(snaps), f"{out}/restored_profiles")
+    """Per user, the last valid snapshot in restore order; unusable snapshots are
+    written to a quarantine table."""
+    snapshots = read_table(spark, root, "profile_snapshots")
+    return publish(spark, "profile_snapshot_restore", root, snapshot_quarantine=prof.quarantined_snapshots(snapshots),
+                   profiles=prof.restore_profiles(snapshots))["profiles"]
 
 
 def profile_lookup(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskgate.operators import forest as forest_ops
+from riskgate.plans.io import publish
 from riskgate.sources import conform
 from riskgate.sources import forest_files as ff
 from riskgate.sources.tables import read_table
@@ -17,7 +18,8 @@ from riskgate.sources.tables import read_table
 
 def model_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Audit every model file: header fields, node count, and usable or why not."""
-    return ff.model_catalog(read_table(spark, root, "forest_files"))
+    catalog = ff.model_catalog(read_table(spark, root, "forest_files"))
+    return publish(spark, "model_catalog", root, model_catalog=catalog)["model_catalog"]
 
 
 def forest_node_table(spark: SparkSession, root: str) -> DataFrame:
@@ -87,7 +89,7 @@ def follow_reloads(successes: DataFrame) -> Callable[[DataFrame], DataFrame]:
 def model_reload_timeline(spark: SparkSession, root: str) -> DataFrame:
     """Replay reload requests: which succeeded and which model is active after each."""
     reloads = read_table(spark, root, "model_reloads")
-    catalog = model_catalog(spark, root)
+    catalog = ff.model_catalog(read_table(spark, root, "forest_files"))
     successes = successful_reloads(reloads, catalog)
     return with_active_model(reloads_with_outcome(reloads, catalog), successes, inclusive=True).select(
         "seq", "reload_unix", "model_path", "succeeded", "active_path"
@@ -97,7 +99,7 @@ def model_reload_timeline(spark: SparkSession, root: str) -> DataFrame:
 def model_as_of(spark: SparkSession, root: str) -> DataFrame:
     """The model file active when each valid login arrived, per the reload log."""
     logins = conform.valid_logins(read_table(spark, root, "login_attempts"))
-    successes = successful_reloads(read_table(spark, root, "model_reloads"), model_catalog(spark, root))
+    successes = successful_reloads(read_table(spark, root, "model_reloads"), ff.model_catalog(read_table(spark, root, "forest_files")))
     return with_active_model(logins.select("seq"), successes).select(
         "seq", F.col("active_path").alias("model_path"), "reload_seq")
 

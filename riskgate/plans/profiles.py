@@ -13,7 +13,7 @@ from riskgate.operators import profiles as prof
 from riskgate.operators.sessions import current_risk as current_risk_of
 from riskgate.plans import sessions
 from riskgate.plans.logins import valid_login_table
-from riskgate.plans.io import job_dir, write_table
+from riskgate.plans.io import publish
 from riskgate.sources.tables import read_table
 
 PROFILE_COLUMNS = [
@@ -98,7 +98,7 @@ def user_profile_rebuild(spark: SparkSession, root: str) -> DataFrame:
     risk = risk_decay_ticks(spark, root).select("user_id", F.col("decayed_risk").alias("current_risk_score"))
     j = login_side.join(risk, "user_id", "full")
     zero = F.lit(0.0)
-    return j.select(
+    profiles = j.select(
         "user_id",
         F.coalesce("login_hour_mean", zero).alias("login_hour_mean"),
         F.coalesce("login_hour_m2", zero).alias("login_hour_m2"),
@@ -109,6 +109,7 @@ def user_profile_rebuild(spark: SparkSession, root: str) -> DataFrame:
         F.lit(0).cast("long").alias("last_seen_unix"),
         F.coalesce("bloom_filter", empty_filter()).alias("bloom_filter"),
     )
+    return publish(spark, "user_profile_rebuild", root, user_profiles=profiles)["user_profiles"]
 
 
 def snapshot_export(
@@ -159,7 +160,7 @@ def snapshot_export(
 
 def profile_snapshot_export(spark: SparkSession, root: str, as_of: int = MONTH_END_UNIX) -> DataFrame:
     """End-of-month snapshot: restored profiles updated with the month's history."""
-    return snapshot_export(
+    snapshot = snapshot_export(
         prof.restore_profiles(read_table(spark, root, "profile_snapshots")),
         valid_login_table(spark, root),
         sessions.scored_sessions(spark, root),
@@ -167,9 +168,4 @@ def profile_snapshot_export(spark: SparkSession, root: str, as_of: int = MONTH_E
         as_of,
         STANDARD_POLICY.decay_rate,
     )
-
-
-def write_profile_snapshot_export(spark: SparkSession, root: str, out: str | None = None) -> str:
-    out = out or job_dir(spark, "profile_snapshot_export", root)
-    write_table(profile_snapshot_export(spark, root), f"{out}/profile_snapshot")
-    return out
+    return publish(spark, "profile_snapshot_export", root, profile_snapshot=snapshot)["profile_snapshot"]

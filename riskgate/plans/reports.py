@@ -116,9 +116,9 @@ def rate_limit_hourly(spark: SparkSession, root: str) -> DataFrame:
     requests, to watch scrapers hit their limit."""
     from riskgate.functions.clock import utc_hour_start
     from riskgate.operators import ratelimit
-    from riskgate.sources import conform
+    from riskgate.plans.security import valid_request_table
 
-    requests = conform.valid_requests(read_table(spark, root, "api_requests"))
+    requests = valid_request_table(spark, root)
     adm = ratelimit.admit(requests).join(requests.select("seq", "timestamp_unix"), "seq")
     return adm.groupBy("bucket_key", utc_hour_start(F.col("timestamp_unix")).alias("hour_start")).agg(
         F.count_if("allowed").alias("allowed"), F.count_if(~F.col("allowed")).alias("refused")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskgate.functions.signatures import verdict
 from riskgate.operators import ratelimit
-from riskgate.plans.io import write_table
+from riskgate.plans.io import materialize, publish, run_dir
 from riskgate.sources import conform
 from riskgate.sources.tables import read_table
 
@@ -15,27 +15,28 @@ CAPACITY = 2.0
 REFILL_PER_SECOND = 0.5
 
 
+def valid_request_table(spark: SparkSession, root: str) -> DataFrame:
+    """Valid requests, written once: busy keys are looked at several times."""
+    valid = conform.valid_requests(read_table(spark, root, "api_requests"))
+    return materialize(valid, f"{run_dir(spark, 'conformed', root)}/requests")
+
+
 def request_rate_limit(spark: SparkSession, root: str) -> DataFrame:
-    """Admit or refuse every valid API request with a per-key token bucket."""
-    requests = conform.valid_requests(read_table(spark, root, "api_requests"))
-    return ratelimit.admit(requests, CAPACITY, REFILL_PER_SECOND)
+    """Admit or refuse every valid API request with a per-key token bucket; admissions
+    and unusable requests are written as tables."""
+    rejected = conform.quarantined_rows(read_table(spark, root, "api_requests"), conform.request_reason)
+    admissions = ratelimit.admit(valid_request_table(spark, root), CAPACITY, REFILL_PER_SECOND)
+    return publish(spark, "request_rate_limit", root, request_quarantine=rejected, admissions=admissions)["admissions"]
 
 
 def rate_limit_what_if(spark: SparkSession, root: str) -> DataFrame:
     """Requests per API key that each of sixteen bucket settings would admit."""
-    requests = conform.valid_requests(read_table(spark, root, "api_requests"))
-    return ratelimit.what_if(requests, [(c, r) for c in (1.0, 2.0, 5.0, 10.0) for r in (0.25, 0.5, 1.0, 2.0)])
-
-
-def write_request_rate_limit(spark: SparkSession, root: str, out: str) -> None:
-    c = conform.conform_requests(read_table(spark, root, "api_requests"))
-    write_table(conform.quarantined_rows(c), f"{out}/request_quarantine")
-    write_table(request_rate_limit(spark, root), f"{out}/admissions")
+    return ratelimit.what_if(valid_request_table(spark, root), [(c, r) for c in (1.0, 2.0, 5.0, 10.0) for r in (0.25, 0.5, 1.0, 2.0)])
 
 
 def rate_limit_key_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per API key: admitted, refused and how deep the bucket went."""
-    return ratelimit.key_summary(request_rate_limit(spark, root))
+    return ratelimit.key_summary(ratelimit.admit(valid_request_table(spark, root), CAPACITY, REFILL_PER_SECOND))
 
 
 def check_messages(messages: DataFrame) -> DataFrame:
@@ -47,17 +48,15 @@ def check_messages(messages: DataFrame) -> DataFrame:
 
 
 def signed_message_check(spark: SparkSession, root: str) -> DataFrame:
-    """HMAC-SHA256 verdict of every signed message."""
-    return check_messages(read_table(spark, root, "signed_messages"))
-
-
-def write_signed_message_check(spark: SparkSession, root: str, out: str) -> None:
-    v = signed_message_check(spark, root).persist()
-    write_table(v.filter("valid"), f"{out}/verified_messages")
-    write_table(v.filter(~F.col("valid")), f"{out}/message_quarantine")
-    v.unpersist()
+    """HMAC-SHA256 verdict of every signed message; verified messages and failures are
+    written as separate tables."""
+    folder = f"{run_dir(spark, 'signed_message_check', root)}/verdicts"
+    verdicts = check_messages(read_table(spark, root, "signed_messages"))
+    verdicts.withColumn("outcome", F.when(F.col("valid"), "verified").otherwise("quarantined")).write.partitionBy(
+        "outcome").parquet(folder)
+    return spark.read.schema(verdicts.schema).parquet(f"{folder}/outcome=*")
 
 
 def signature_failure_summary(spark: SparkSession, root: str) -> DataFrame:
     """Messages per verification outcome."""
-    return signed_message_check(spark, root).groupBy("reason").agg(F.count(F.lit(1)).alias("messages"))
+    return check_messages(read_table(spark, root, "signed_messages")).groupBy("reason").agg(F.count(F.lit(1)).alias("messages"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskgate.config import STANDARD_POLICY, ScoringPolicy
 from riskgate.operators import sessions as ops
 from riskgate.operators.ordered import block_shift
-from riskgate.plans.io import job_dir, materialize, scratch_table, write_table
+from riskgate.plans.io import materialize, publish, run_dir
 from riskgate.sources import conform
 from riskgate.sources.tables import read_table
 
@@ -21,7 +21,7 @@ def valid_session_table(spark: SparkSession, root: str) -> tuple[DataFrame, int]
     """Valid session actions, written once as a Parquet table, and the
     seq-block shift for the ordered operators."""
     raw = read_table(spark, root, "session_activity")
-    valid = materialize(conform.valid_sessions(raw), scratch_table(spark, "conformed", root, "session_events"))
+    valid = materialize(conform.valid_sessions(raw), f"{run_dir(spark, 'conformed', root)}/session_events")
     return valid, block_shift(valid)
 
 
@@ -31,28 +31,25 @@ def scored_sessions(spark: SparkSession, root: str, policy: ScoringPolicy = STAN
     return ops.score_sessions(events, policy, shift)
 
 
-def session_conform(spark: SparkSession, root: str) -> DataFrame:
-    """Every distinct session-action delivery with its quarantine reason (null when valid)."""
-    return conform.conform_sessions(read_table(spark, root, "session_activity"))
+def session_quarantine(raw: DataFrame) -> DataFrame:
+    return conform.quarantined_rows(raw, conform.session_reason)
 
 
-def write_session_conform(spark: SparkSession, root: str, out: str) -> None:
-    c = session_conform(spark, root).persist()
-    write_table(conform.valid_rows(c), f"{out}/session_events")
-    write_table(conform.quarantined_rows(c), f"{out}/session_quarantine")
-    c.unpersist()
+def session_conform(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct session-action delivery with its quarantine reason (null when
+    valid), written as a table of valid actions and a quarantine table."""
+    raw = read_table(spark, root, "session_activity")
+    written = publish(
+        spark, "session_conform", root, session_events=conform.valid_sessions(raw), session_quarantine=session_quarantine(raw))
+    return conform.with_reasons(written["session_events"], written["session_quarantine"])
 
 
 def session_decisions(spark: SparkSession, root: str) -> DataFrame:
-    """Allow / MFA / block decision for every valid session action."""
-    return scored_sessions(spark, root).select(*DECISION_COLUMNS)
-
-
-def write_session_decisions(spark: SparkSession, root: str, out: str | None = None) -> str:
-    out = out or job_dir(spark, "session_decisions", root)
-    write_session_conform(spark, root, out)
-    write_table(session_decisions(spark, root), f"{out}/session_decisions")
-    return out
+    """Allow / MFA / block decision for every valid session action; decisions and
+    rejected actions are written as tables."""
+    rejected = session_quarantine(read_table(spark, root, "session_activity"))
+    decisions = scored_sessions(spark, root).select(*DECISION_COLUMNS)
+    return publish(spark, "session_decisions", root, session_quarantine=rejected, session_decisions=decisions)["session_decisions"]
 
 
 def session_velocity(spark: SparkSession, root: str) -> DataFrame:

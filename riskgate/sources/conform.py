@@ -8,6 +8,8 @@ user, session or key is.  Nothing is reordered or corrected; late rows stay.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,44 +94,32 @@ def with_event_codes(df: DataFrame, column: str = "event_type") -> DataFrame:
     return df.withColumn(column, code.cast("int"))
 
 
-def conform_logins(raw: DataFrame) -> DataFrame:
-    """Every distinct login delivery with ``reason`` (null when valid)."""
-    d = distinct_seq(raw)
-    return d.withColumn("reason", login_reason(d))
-
-
-def conform_sessions(raw: DataFrame) -> DataFrame:
-    """Every distinct session-action delivery with ``reason`` (null when valid)."""
-    d = distinct_seq(raw)
-    return d.withColumn("reason", session_reason(d))
-
+def valid_rows(raw: DataFrame, reason: Callable[[DataFrame], Column]) -> DataFrame:
+    """Valid rows, one per ``seq``.
 
-def conform_requests(raw: DataFrame) -> DataFrame:
-    d = distinct_seq(raw)
-    return d.withColumn("reason", request_reason(d))
-
-
-def valid_rows(conformed: DataFrame) -> DataFrame:
-    return conformed.filter(F.col("reason").isNull()).drop("reason")
+    The validity filter runs before the de-duplication so that Parquet can
+    skip null and out-of-range rows early; a copy shares its row's validity.
+    """
+    return distinct_seq(raw.filter(reason(raw).isNull()))
 
 
-def quarantined_rows(conformed: DataFrame) -> DataFrame:
-    return conformed.filter(F.col("reason").isNotNull())
+def quarantined_rows(raw: DataFrame, reason: Callable[[DataFrame], Column]) -> DataFrame:
+    """Invalid rows, one per ``seq``, with the ``reason``."""
+    return distinct_seq(raw.withColumn("reason", reason(raw)).filter(F.col("reason").isNotNull()))
 
 
 def valid_logins(raw: DataFrame) -> DataFrame:
-    """Valid logins, one per ``seq``.
-
-    The validity filter runs before the de-duplication so that Parquet can
-    skip null and out-of-range rows early; a copy shares its row's validity.
-    """
-    return distinct_seq(raw.filter(login_reason(raw).isNull()))
+    return valid_rows(raw, login_reason)
 
 
 def valid_sessions(raw: DataFrame) -> DataFrame:
-    """Valid session actions, one per ``seq``."""
-    return distinct_seq(raw.filter(session_reason(raw).isNull()))
+    return valid_rows(raw, session_reason)
 
 
 def valid_requests(raw: DataFrame) -> DataFrame:
-    return distinct_seq(raw.filter(request_reason(raw).isNull()))
+    return valid_rows(raw, request_reason)
+
+
+def with_reasons(valid: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """Valid and quarantined rows together; ``reason`` is null for valid ones."""
+    return valid.withColumn("reason", F.lit(None).cast("string")).unionByName(quarantined)

@@ -2,13 +2,12 @@
 from its checkpoint) and returns the resulting table.
 
 Library entry points take a streaming DataFrame and output folders; the
-``(spark, root)`` jobs stream a raw table's files into a fresh job folder.
+``(spark, root)`` jobs stream a raw table's files into a stable folder for each
+job and input, so a second call goes on where the first one stopped.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,10 +31,6 @@ SESSION_DECISIONS = [
 ]
 
 
-def _folder(spark: SparkSession, job: str, root: str) -> str:
-    return f"{job_dir(spark, job, root)}/{uuid.uuid4().hex}"
-
-
 # ---------------------------------------------------------------- logins
 
 
@@ -70,7 +65,7 @@ def run_login_stream(raw: DataFrame, out: str, policy: ScoringPolicy = STANDARD_
 
 def login_decisions_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the login table through per-user state; the decisions table."""
-    out = _folder(spark, "login_decisions_stream", root)
+    out = job_dir(spark, "login_decisions_stream", root)
     run_login_stream(read_table_stream(spark, root, "login_attempts"), out)
     return spark.read.parquet(f"{out}/scored").select(*login_ops.DECISION_COLUMNS)
 
@@ -85,7 +80,7 @@ def hourly_counts(scored: DataFrame) -> DataFrame:
 
 def login_decision_counts_hourly_stream(spark: SparkSession, root: str) -> DataFrame:
     """Live hourly login decision counts, fed by the login decisions stream."""
-    out = _folder(spark, "login_decision_counts_hourly_stream", root)
+    out = job_dir(spark, "login_decision_counts_hourly_stream", root)
     run_login_stream(read_table_stream(spark, root, "login_attempts"), out)
     scored = spark.readStream.schema(spark.read.parquet(f"{out}/scored").schema).parquet(f"{out}/scored")
     run_to_end(upsert_log(hourly_counts(scored), f"{out}/counts", f"{out}/_checkpoints/counts"))
@@ -144,7 +139,7 @@ def run_login_stream_with_reloads(raw: DataFrame, files: DataFrame, out: str,
 
 def login_decisions_stream_with_reloads(spark: SparkSession, root: str) -> DataFrame:
     """Login decisions from streams of logins and model reloads."""
-    out = _folder(spark, "login_decisions_stream_with_reloads", root)
+    out = job_dir(spark, "login_decisions_stream_with_reloads", root)
     files = read_table(spark, root, "forest_files")
     run_reload_stream(read_table_stream(spark, root, "model_reloads"), ff.model_catalog(files), out)
     run_login_stream_with_reloads(
@@ -191,7 +186,7 @@ def run_session_stream(raw: DataFrame, out: str, policy: ScoringPolicy = STANDAR
 
 def session_decisions_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the session table through per-session state; the decisions table."""
-    out = _folder(spark, "session_decisions_stream", root)
+    out = job_dir(spark, "session_decisions_stream", root)
     run_session_stream(read_table_stream(spark, root, "session_activity"), out)
     return spark.read.parquet(f"{out}/scored").select(*SESSION_DECISIONS)
 
@@ -207,7 +202,7 @@ def current_risk_updates(scored: DataFrame) -> DataFrame:
 
 def current_risk_stream(spark: SparkSession, root: str) -> DataFrame:
     """Current risk per user, maintained from the scored session stream."""
-    out = _folder(spark, "current_risk_stream", root)
+    out = job_dir(spark, "current_risk_stream", root)
     run_session_stream(read_table_stream(spark, root, "session_activity"), out)
     scored = spark.readStream.schema(spark.read.parquet(f"{out}/scored").schema).parquet(f"{out}/scored")
     run_to_end(upsert_log(current_risk_updates(scored), f"{out}/current_risk", f"{out}/_checkpoints/current_risk"))
@@ -216,7 +211,7 @@ def current_risk_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def decision_counts_hourly_stream(spark: SparkSession, root: str) -> DataFrame:
     """Live hourly session decision counts, fed by the session decisions stream."""
-    out = _folder(spark, "decision_counts_hourly_stream", root)
+    out = job_dir(spark, "decision_counts_hourly_stream", root)
     run_session_stream(read_table_stream(spark, root, "session_activity"), out)
     scored = spark.readStream.schema(spark.read.parquet(f"{out}/scored").schema).parquet(f"{out}/scored")
     run_to_end(upsert_log(hourly_counts(scored), f"{out}/counts", f"{out}/_checkpoints/counts"))
@@ -232,7 +227,7 @@ def session_table_stream(raw: DataFrame) -> DataFrame:
 
 def session_recent_events_stream(spark: SparkSession, root: str) -> DataFrame:
     """Per-session recent-event state, upserted from the action stream."""
-    out = _folder(spark, "session_recent_events_stream", root)
+    out = job_dir(spark, "session_recent_events_stream", root)
     raw = read_table_stream(spark, root, "session_activity")
     run_to_end(upsert_log(session_table_stream(raw), f"{out}/sessions", f"{out}/_checkpoints/sessions"))
     return latest_rows(spark, f"{out}/sessions", ["session_id"])
@@ -250,7 +245,7 @@ def admissions_stream(raw: DataFrame, capacity: float = 2.0, rate: float = 0.5)
 
 def request_rate_limit_stream(spark: SparkSession, root: str) -> DataFrame:
     """Token-bucket admissions from the request stream with per-key state."""
-    out = _folder(spark, "request_rate_limit_stream", root)
+    out = job_dir(spark, "request_rate_limit_stream", root)
     raw = read_table_stream(spark, root, "api_requests")
     run_to_end(append_files(admissions_stream(raw), f"{out}/admissions", f"{out}/_checkpoints/admissions"))
     run_to_end(append_files(quarantine_stream(raw, conform.request_reason), f"{out}/quarantine",
@@ -280,7 +275,7 @@ def run_message_stream(raw: DataFrame, out: str) -> None:
 
 def signed_message_check_stream(spark: SparkSession, root: str) -> DataFrame:
     """HMAC verdicts of the message stream, each seq once."""
-    out = _folder(spark, "signed_message_check_stream", root)
+    out = job_dir(spark, "signed_message_check_stream", root)
     run_message_stream(read_table_stream(spark, root, "signed_messages"), out)
     return spark.read.parquet(f"{out}/verdicts").drop("batch")
 
@@ -315,6 +310,6 @@ def read_model_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_catalog_stream(spark: SparkSession, root: str) -> DataFrame:
     """Catalog of model files audited as they arrive (here: the file listing table)."""
-    out = _folder(spark, "model_catalog_stream", root)
+    out = job_dir(spark, "model_catalog_stream", root)
     run_catalog_stream(read_table_stream(spark, root, "forest_files"), out)
     return spark.read.parquet(f"{out}/catalog").drop("batch")

@@ -46,6 +46,25 @@ def test_keys_fold_independently_in_seq_order(spark, steps):
         assert [got[s] for s, _ in reqs] == want
 
 
+def test_busy_keys_are_cut_where_the_bucket_is_full(spark):
+    # Made-up bursts with short pauses and clocks up to 20 seconds behind.
+    rng = np.random.default_rng(3)
+    clock = 1_700_000_000 + np.cumsum(rng.choice([0, 0, 0, 1, 9], 900)) - rng.choice([0, 0, 0, 2, 20], 900)
+    rows = [(i + 1, int(i % 7 == 0), int(t)) for i, t in enumerate(clock)]
+    df = spark.createDataFrame(rows, "seq BIGINT, bucket_key BIGINT, timestamp_unix BIGINT")
+    parts = ratelimit.with_parts(df, [(2.0, 0.5)], 40).where("bucket_key = 0").select("_part").distinct().count()
+    assert parts > 5
+    assert ratelimit.with_parts(df, [(2.0, 0.3)], 40).select("_part").distinct().count() == 1  # 0.3 is rounded
+    got = {r.seq: (r.allowed, float(r.tokens)) for r in ratelimit.admit(df, chunk_rows=40).collect()}
+    for key in (0, 1):
+        own = [(s, t) for s, k, t in rows if k == key]
+        assert [got[s] for s, _ in own] == sequential([t for _, t in own])
+    settings_tried = [(1.0, 0.25), (10.0, 2.0)]
+    for r in ratelimit.what_if(df, settings_tried, 40).collect():
+        own = sequential([t for _, k, t in rows if k == r.bucket_key], r.capacity, r.refill_rate)
+        assert (r.requests, r.allowed) == (len(own), sum(ok for ok, _ in own))
+
+
 def test_bucket_float32_arithmetic():
     b = ratelimit.Bucket(2.0, 0.5)
     b.consume(16777217)  # elapsed rounds to float32 before the multiply
