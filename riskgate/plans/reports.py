@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskgate.config import DEFAULT_BLOCK_ROWS
 from riskgate.functions.clock import utc_day
 from riskgate.functions.rules import f32
+from riskgate.operators.ordered import earlier_max, with_chunks
 from riskgate.plans import logins, sessions
 from riskgate.sources.tables import read_table
 
@@ -123,3 +125,25 @@ def rate_limit_hourly(spark: SparkSession, root: str) -> DataFrame:
     return adm.groupBy("bucket_key", utc_hour_start(F.col("timestamp_unix")).alias("hour_start")).agg(
         F.count_if("allowed").alias("allowed"), F.count_if(~F.col("allowed")).alias("refused")
     )
+
+
+def actions_after_logins(logins: DataFrame, actions: DataFrame, chunk_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Per login that was challenged or blocked: what its user did until the next login.
+
+    ``logins`` has seq, user_id and decision; ``actions`` also score and
+    bytes_transferred.  Both count arrivals on one clock.
+    """
+    marks = logins.select("user_id", "seq", F.col("seq").alias("_login"))
+    rows = marks.unionByName(actions.select("user_id", "seq", "decision", "score", "bytes_transferred"), allowMissingColumns=True)
+    placed = earlier_max(with_chunks(rows, "user_id", chunk_rows), "user_id", F.col("_login"), "_after", ["seq", F.col("_login").isNull()])
+    done = placed.where("_login is null and seq > _after").groupBy(F.col("_after").alias("seq")).agg(
+        F.count(F.lit(1)).alias("actions"), F.count_if(F.col("decision") != "ALLOW").alias("flagged_actions"),
+        F.max("score").alias("max_score"), F.sum("bytes_transferred").alias("bytes"), F.min("seq").alias("first_action_seq"))
+    suspicious = logins.where("decision != 'ALLOW'").select("seq", "user_id", "decision")
+    return suspicious.join(done, "seq", "left").fillna(0, ["actions", "flagged_actions", "bytes"])
+
+
+def suspicious_login_followup(spark: SparkSession, root: str) -> DataFrame:
+    """For every challenged or blocked login, what the account did until its next
+    login, to investigate takeovers."""
+    return actions_after_logins(logins.score(spark, root, with_reloads=True), sessions.scored_sessions(spark, root))

@@ -29,6 +29,7 @@ DECAY_TICKS = "tick_seq BIGINT, tick_unix BIGINT"
 
 SCHEMAS = {
     "login_attempts": LOGIN_ATTEMPTS,
+    "next_logins": LOGIN_ATTEMPTS,
     "session_activity": SESSION_ACTIVITY,
     "profile_snapshots": PROFILE_SNAPSHOTS,
     "api_requests": API_REQUESTS,

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from riskgate.plans.io import job_dir
 from riskgate.sources.tables import SCHEMAS
 
 
@@ -33,10 +32,6 @@ def _table_location(spark: SparkSession, root: str, name: str) -> str:
     return path
 
 
-def stream_dir(spark: SparkSession, job: str, root: str) -> str:
-    return job_dir(spark, job, root)
-
-
 def run_to_end(writer: DataStreamWriter) -> None:
     """Process everything available now, then stop (resumes from the checkpoint)."""
     q = writer.trigger(availableNow=True).start()
