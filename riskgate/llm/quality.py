@@ -3,9 +3,9 @@
 A public vocabulary with byte fallback measures each text: characters per
 token, the share of tokens that are raw bytes, and the entropy of its tokens.
 Each language has a band of usual values per measure and length class, taken
-from all of its documents; a text outside a band is rejected.  Symbol-laden text costs more
-tokens per character, text in a foreign script falls back to bytes, and
-repetitive text has few distinct tokens.
+from all of its different texts; a text outside a band is rejected.  Symbol-laden
+text costs more tokens per character, text in a foreign script falls back to
+bytes, and repetitive text has few distinct tokens.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,7 +25,9 @@ SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\v\f\r"
 WINDOW = 8
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-MEASURES = ["chars_per_token", "byte_share", "token_entropy"]
+# The measures, and how finely each is counted for its quartiles.
+STEPS = {"chars_per_token": 0.01, "byte_share": 0.001, "token_entropy": 0.01}
+MEASURES = list(STEPS)
 BAND = ["lang", "length_class"]
 
 
@@ -40,6 +42,9 @@ class Fences:
     entropy are ``looser`` times as wide: text that mixes languages is richer,
     not broken.  Quartiles of few texts are uncertain, so a
     class of n texts has bands wider by the factor ``1 + few / n``.
+
+    Copies of a text count once.  Sources weigh equally, so none sets the norm by
+    its size; one with fewer than ``full_source`` texts weighs less in proportion.
     """
 
     reach: float = 3.0
@@ -47,6 +52,7 @@ class Fences:
     byte_slack: float = 0.02
     looser: float = 2.0
     few: float = 10.0
+    full_source: int = 20
     min_words: int = 20
     max_repeat_percent: int = 30
 
@@ -125,6 +131,34 @@ def measure_documents(docs: DataFrame, keep: list[str], model: bytes | None = No
     return map_texts(docs, keep, make, fields)
 
 
+def usual_values(measured: DataFrame, fences: Fences) -> DataFrame:
+    """Per class the number of different texts, ``n_texts``, and the quartiles of
+    each measure over them, such as ``byte_share_quartiles``."""
+    texts = measured.groupBy(*BAND, "text_key").agg(F.min("source").alias("source"), *[F.max(m).alias(m) for m in MEASURES])
+    steps = [F.struct(F.lit(m).alias("measure"), F.round(F.col(m) / step).cast("long").alias("step")) for m, step in STEPS.items()]
+    counted = (
+        texts.select(*BAND, "source", F.inline(F.array(*steps)))
+        .groupBy(*BAND, "source", "measure", "step").agg(F.count(F.lit(1)).alias("n"))
+    )
+    of_source = F.sum("n").over(Window.partitionBy(*BAND, "measure", "source"))
+    # Whole numbers, so that sums do not depend on the order of the rows.
+    weight = F.round(1e9 * F.col("n") / F.greatest(of_source, F.lit(fences.full_source))).cast("long")
+    weighed = (
+        counted.withColumn("weight", weight)
+        .groupBy(*BAND, "measure", "step").agg(F.sum("n").alias("n"), F.sum("weight").alias("weight"))
+    )
+    whole = Window.partitionBy(*BAND, "measure")
+    reached = F.sum("weight").over(whole.orderBy("step")) / F.sum("weight").over(whole)
+    placed = weighed.withColumn("reached", reached)
+    quartiles = [
+        F.array(*[F.min(F.when((F.col("measure") == m) & (F.col("reached") >= q), F.col("step") * step)) for q in (0.25, 0.5, 0.75)])
+        .alias(f"{m}_quartiles")
+        for m, step in STEPS.items()
+    ]
+    n_texts = F.sum(F.when(F.col("measure") == MEASURES[0], F.col("n"))).alias("n_texts")
+    return placed.groupBy(*BAND).agg(n_texts, *quartiles)
+
+
 def judge_documents(docs: DataFrame, fences: Fences = Fences(), model: bytes | None = None) -> DataFrame:
     """One row per document: ``doc_id``, ``text_key``, ``lang``, counts,
     measures, ``base_failed`` and ``kept``.
@@ -132,13 +166,14 @@ def judge_documents(docs: DataFrame, fences: Fences = Fences(), model: bytes | N
     ``base_failed`` marks texts with fewer than ``min_words`` words or with more
     than ``max_repeat_percent`` of their words in repeated runs; a null text
     counts as empty and so fails.  The bands of a language are taken from its
-    documents that pass; a null language is one of its own.
+    texts that pass; a null language or source is one of its own.
     """
     keyed = docs.withColumn("text_key", text_key())
-    if "lang" not in docs.columns:
-        keyed = keyed.withColumn("lang", F.lit(None).cast("string"))
+    for c in ("lang", "source"):
+        if c not in docs.columns:
+            keyed = keyed.withColumn(c, F.lit(None).cast("string"))
     measured = cut(
-        measure_documents(keyed, ["doc_id", "text_key", "lang"], model)
+        measure_documents(keyed, ["doc_id", "text_key", "lang", "source"], model)
         .withColumn("length_class", F.floor(F.log2(F.greatest("n_tokens", F.lit(1)))))
         .withColumn(
             "base_failed",
@@ -146,12 +181,7 @@ def judge_documents(docs: DataFrame, fences: Fences = Fences(), model: bytes | N
             | (100 * F.col("n_repeat_words") > fences.max_repeat_percent * F.col("n_words")),
         )
     )
-    quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 10_000).alias(f"{m}_quartiles") for m in MEASURES]
-    bands = (
-        measured.where(~F.col("base_failed"))
-        .groupBy(*[F.col(c).alias(f"band_{c}") for c in BAND])
-        .agg(F.count(F.lit(1)).alias("n_texts"), *quartiles)
-    )
+    bands = usual_values(measured.where(~F.col("base_failed")), fences).withColumnsRenamed({c: f"band_{c}" for c in BAND})
     wider = 1 + fences.few / F.col("n_texts")
     inside = F.lit(True)
     for m in MEASURES:
