@@ -10,6 +10,8 @@ bytes, and repetitive text has few distinct tokens.
 
 from __future__ import annotations
 
+import unicodedata
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,7 +30,7 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 # The measures, and how finely each is counted for its quartiles.
 STEPS = {"chars_per_token": 0.01, "byte_share": 0.001, "token_entropy": 0.01}
 MEASURES = list(STEPS)
-BAND = ["lang", "length_class"]
+BAND = ["pool", "length_class"]
 
 
 @dataclass(frozen=True)
@@ -45,6 +47,11 @@ class Fences:
 
     Copies of a text count once.  Sources weigh equally, so none sets the norm by
     its size; one with fewer than ``full_source`` texts weighs less in proportion.
+
+    A class of fewer than ``enough`` different texts takes in the nearest lengths
+    of its language until it has them, so that no few texts are their own norm.
+    If the whole language has too few, its texts are held against all languages
+    of its script.
     """
 
     reach: float = 3.0
@@ -53,6 +60,7 @@ class Fences:
     looser: float = 2.0
     few: float = 10.0
     full_source: int = 20
+    enough: int = 100
     min_words: int = 20
     max_repeat_percent: int = 30
 
@@ -90,6 +98,12 @@ def text_counts(text: str) -> tuple[int, int, int, int, int]:
     )
 
 
+def script(text: str) -> str | None:
+    """The script of most letters at the start of a text, such as ``LATIN``."""
+    names = Counter(unicodedata.name(c, "").split(" ")[0] for c in text[:200] if c.isalpha())
+    return max(names, key=names.get, default=None)
+
+
 def fertility(table: WordTable, texts: list[str]) -> np.ndarray:
     """One row per text: tokens, byte-fallback tokens and token entropy in bits.
     White space is bytes to any vocabulary and does not count as fallback."""
@@ -108,7 +122,7 @@ def fertility(table: WordTable, texts: list[str]) -> np.ndarray:
 
 
 def measure_documents(docs: DataFrame, keep: list[str], model: bytes | None = None) -> DataFrame:
-    """``keep`` columns of ``docs`` with the counts and fertility of each text;
+    """``keep`` columns of ``docs`` with the counts, fertility and script of each text;
     ``chars_per_token`` and ``byte_share`` are null for a text without tokens."""
     model = model or model_bytes()
 
@@ -123,40 +137,83 @@ def measure_documents(docs: DataFrame, keep: list[str], model: bytes | None = No
             chars = np.array([len(t) for t in texts])
             return [pa.array(c) for c in counts.T] + [
                 pa.array(n.astype(np.int64)),
-                pa.array(chars / tokens, mask=none), pa.array(n_bytes / tokens, mask=none), pa.array(entropy)]
+                pa.array(chars / tokens, mask=none), pa.array(n_bytes / tokens, mask=none), pa.array(entropy),
+                pa.array(map(script, texts), pa.string())]
 
         return work
 
     fields = [T.StructField(c, T.LongType()) for c in [*COUNTS, "n_tokens"]] + [T.StructField(c, T.DoubleType()) for c in MEASURES]
-    return map_texts(docs, keep, make, fields)
+    return map_texts(docs, keep, make, [*fields, T.StructField("script", T.StringType())])
 
 
-def usual_values(measured: DataFrame, fences: Fences) -> DataFrame:
-    """Per class the number of different texts, ``n_texts``, and the quartiles of
-    each measure over them, such as ``byte_share_quartiles``."""
-    texts = measured.groupBy(*BAND, "text_key").agg(F.min("source").alias("source"), *[F.max(m).alias(m) for m in MEASURES])
+def counted_values(measured: DataFrame) -> DataFrame:
+    """How many different texts of each class and source have each value of a
+    measure: ``pool`` (the language), ``script_pool``, ``length_class``,
+    ``source``, ``measure``, ``step``, ``n``."""
+    texts = measured.groupBy(*BAND, "text_key").agg(*[F.max(c).alias(c) for c in ["script", *MEASURES]], F.min("source").alias("source"))
     steps = [F.struct(F.lit(m).alias("measure"), F.round(F.col(m) / step).cast("long").alias("step")) for m, step in STEPS.items()]
-    counted = (
-        texts.select(*BAND, "source", F.inline(F.array(*steps)))
-        .groupBy(*BAND, "source", "measure", "step").agg(F.count(F.lit(1)).alias("n"))
+    counted = cut(
+        texts.select(*BAND, "script", "source", F.inline(F.array(*steps)))
+        .groupBy(*BAND, "script", "source", "measure", "step").agg(F.count(F.lit(1)).alias("n"))
     )
+    of_script = counted.groupBy("pool", "script").agg(F.sum("n").alias("n"))
+    usual_script = of_script.groupBy("pool").agg(F.max(F.struct("n", "script"))["script"].alias("usual"))
+    script_pool = F.concat(F.lit("script "), F.coalesce("usual", F.lit("")))
+    return counted.drop("script").join(usual_script, "pool").withColumn("script_pool", script_pool).drop("usual")
+
+
+def with_near_lengths(counted: DataFrame, enough: int) -> DataFrame:
+    """``counted`` with the values of the nearest lengths of the same pool added
+    to each class that has fewer than ``enough`` texts, until it has them."""
+    sizes = counted.where(F.col("measure") == MEASURES[0]).groupBy(*BAND).agg(F.sum("n").alias("n_class"))
+    other = sizes.withColumnRenamed("length_class", "from_length")
+    distance = F.abs(F.col("length_class") - F.col("from_length"))
+    nearer = Window.partitionBy(*BAND).orderBy("distance").rangeBetween(Window.unboundedPreceding, -1)
+    taken = (
+        sizes.drop("n_class").join(other, "pool").withColumn("distance", distance)
+        .withColumn("n_nearer", F.coalesce(F.sum("n_class").over(nearer), F.lit(0)))
+        .where(F.col("n_nearer") < enough).select(*BAND, "from_length")
+    )
+    return counted.withColumnRenamed("length_class", "from_length").join(taken, ["pool", "from_length"]).drop("from_length")
+
+
+def quartiles(counted: DataFrame, full_source: int) -> DataFrame:
+    """Per class the number of different texts, ``n_texts``, and the quartiles of
+    each measure over them, such as ``byte_share_quartiles``."""
+    by_source = counted.groupBy(*BAND, "source", "measure", "step").agg(F.sum("n").alias("n"))
     of_source = F.sum("n").over(Window.partitionBy(*BAND, "measure", "source"))
     # Whole numbers, so that sums do not depend on the order of the rows.
-    weight = F.round(1e9 * F.col("n") / F.greatest(of_source, F.lit(fences.full_source))).cast("long")
+    weight = F.round(1e9 * F.col("n") / F.greatest(of_source, F.lit(full_source))).cast("long")
     weighed = (
-        counted.withColumn("weight", weight)
+        by_source.withColumn("weight", weight)
         .groupBy(*BAND, "measure", "step").agg(F.sum("n").alias("n"), F.sum("weight").alias("weight"))
     )
     whole = Window.partitionBy(*BAND, "measure")
     reached = F.sum("weight").over(whole.orderBy("step")) / F.sum("weight").over(whole)
-    placed = weighed.withColumn("reached", reached)
-    quartiles = [
+    values = [
         F.array(*[F.min(F.when((F.col("measure") == m) & (F.col("reached") >= q), F.col("step") * step)) for q in (0.25, 0.5, 0.75)])
         .alias(f"{m}_quartiles")
         for m, step in STEPS.items()
     ]
     n_texts = F.sum(F.when(F.col("measure") == MEASURES[0], F.col("n"))).alias("n_texts")
-    return placed.groupBy(*BAND).agg(n_texts, *quartiles)
+    return weighed.withColumn("reached", reached).groupBy(*BAND).agg(n_texts, *values)
+
+
+def usual_values(measured: DataFrame, fences: Fences) -> DataFrame:
+    """``quartiles`` for each class of a language, from enough texts where the
+    language or at least its script has them."""
+    counted = counted_values(measured)
+    level = F.explode(F.array("pool", "script_pool"))
+    both = counted.select(level.alias("pool"), *[c for c in counted.columns if c not in ("pool", "script_pool")])
+    found = quartiles(with_near_lengths(both, fences.enough), fences.full_source)
+    packed = found.select(*BAND, F.struct(*[c for c in found.columns if c not in BAND]).alias("own"))
+    of_script = packed.select(F.col("pool").alias("script_pool"), "length_class", F.col("own").alias("wide"))
+    classes = counted.select(*BAND, "script_pool").distinct()
+    chosen = F.when(F.col("own.n_texts") < fences.enough, F.col("wide")).otherwise(F.col("own"))
+    return (
+        classes.join(packed, BAND).join(of_script, ["script_pool", "length_class"])
+        .select(*BAND, chosen.alias("chosen")).select(*BAND, "chosen.*")
+    )
 
 
 def judge_documents(docs: DataFrame, fences: Fences = Fences(), model: bytes | None = None) -> DataFrame:
@@ -174,6 +231,7 @@ def judge_documents(docs: DataFrame, fences: Fences = Fences(), model: bytes | N
             keyed = keyed.withColumn(c, F.lit(None).cast("string"))
     measured = cut(
         measure_documents(keyed, ["doc_id", "text_key", "lang", "source"], model)
+        .withColumn("pool", F.coalesce(F.concat(F.lit("language "), "lang"), F.lit("no language")))
         .withColumn("length_class", F.floor(F.log2(F.greatest("n_tokens", F.lit(1)))))
         .withColumn(
             "base_failed",
@@ -181,7 +239,7 @@ def judge_documents(docs: DataFrame, fences: Fences = Fences(), model: bytes | N
             | (100 * F.col("n_repeat_words") > fences.max_repeat_percent * F.col("n_words")),
         )
     )
-    bands = usual_values(measured.where(~F.col("base_failed")), fences).withColumnsRenamed({c: f"band_{c}" for c in BAND})
+    bands = usual_values(measured.where(~F.col("base_failed")), fences)
     wider = 1 + fences.few / F.col("n_texts")
     inside = F.lit(True)
     for m in MEASURES:
@@ -190,8 +248,7 @@ def judge_documents(docs: DataFrame, fences: Fences = Fences(), model: bytes | N
         margin = wider * F.greatest(fences.reach * (high - low), least)
         above = margin if m == "byte_share" else fences.looser * margin
         inside &= F.col(m).between(low - margin, high + above)
-    own_band = [F.col(c).eqNullSafe(F.col(f"band_{c}")) for c in BAND]
-    judged = measured.join(bands, own_band, "left")
+    judged = measured.join(F.broadcast(bands), BAND, "left")
     return judged.select(
         "doc_id", "text_key", "lang", *COUNTS, "n_tokens", *MEASURES, "base_failed",
         (~F.col("base_failed") & F.coalesce(inside, F.lit(False))).alias("kept"),
