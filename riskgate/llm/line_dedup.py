@@ -4,7 +4,7 @@ Three consecutive lines of a document form a window.  A window whose lines
 stand earlier in the corpus (by document id, then position) is a later
 occurrence, and the lines that later occurrences cover go.  Overlapping windows
 let one passage of any length be removed as a whole, while lines that are common
-alone stay.
+alone stay.  A text of one or two lines is one window, so its later copies go too.
 """
 
 from __future__ import annotations
@@ -24,15 +24,16 @@ WINDOW = 3
 
 def line_windows(docs: DataFrame) -> DataFrame:
     """Each document's windows: ``at`` (document and first line) and the 128-bit
-    hash ``h1, h2`` of the lines.  Documents of fewer than three lines have none."""
-    lines = docs.select("doc_id", text_key().alias("text_key"), F.split("text", "\n", -1).alias("lines"))
+    hash ``h1, h2`` of the lines.  All lines of a shorter text are one window; an
+    empty text has none."""
+    lines = docs.where("text != ''").select("doc_id", text_key().alias("text_key"), F.split("text", "\n", -1).alias("lines"))
     at_line = F.posexplode(F.arrays_zip(
         F.col("lines").alias("l0"), F.slice("lines", 2, 2**31 - 1).alias("l1"), F.slice("lines", 3, 2**31 - 1).alias("l2")))
     window = ["line.l0", "line.l1", "line.l2"]
     return (
-        lines.where(F.size("lines") >= WINDOW)
+        lines
         .select("doc_id", "text_key", F.size("lines").alias("n"), at_line.alias("pos", "line"))
-        .where(F.col("pos") <= F.col("n") - WINDOW)
+        .where(F.col("pos") <= F.greatest(F.col("n") - WINDOW, F.lit(0)))
         .select(
             F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "pos").alias("at"),
             F.xxhash64(*window).alias("h1"), F.xxhash64(F.lit(1), *window).alias("h2"))
@@ -56,7 +57,7 @@ def without_lines(text: str, repeats: np.ndarray) -> tuple[str, int]:
     """The text without the lines of the windows that start at ``repeats``, and their number."""
     lines = text.split("\n")
     covered = np.zeros(len(lines), bool)
-    for k in range(WINDOW):
+    for k in range(min(WINDOW, len(lines))):
         covered[repeats + k] = True
     return "\n".join(line for line, gone in zip(lines, covered) if not gone), int(covered.sum())
 
