@@ -24,7 +24,8 @@ WORDS_PER_DOMAIN = 2_000
 
 # Shares of the training mix: mostly clean text, a little rough or toxic text.
 TARGETS = {"clean": 0.989, "rough": 0.01, "toxic": 0.001}
-# Clean documents are taken slightly more than once on average, so none is lost.
+# Clean documents are taken slightly more than once on average, so none is lost
+# and some stand in the mix twice.
 CLEAN_RATE = 1.1
 
 
@@ -202,28 +203,33 @@ def fit_rates(members: DataFrame, targets: list[float], whole: int, whole_rate:
 
 def mixing_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float] = TARGETS) -> DataFrame:
     """One row per document: ``doc_id``, ``text_key``, ``n_tokens``, ``posteriors``
-    in the order of ``targets``, ``rate`` and ``taken``.
+    in the order of ``targets``, ``rate``, ``times`` and ``taken``.
 
-    ``taken`` realises the rate once: a document is taken if a uniform hash of
-    its text lies below its rate, so rates of one and more always keep it.  Null
-    and empty texts have no tokens and follow their posteriors like the others.
+    ``times`` says how many times the mix takes the document: the whole part of
+    its rate, and once more if a uniform hash of its text lies below the rest.
+    ``taken`` is whether it does at all.  Null and empty texts have no tokens and
+    follow their posteriors like the others.
     """
     domains = list(targets)
     members = domain_posteriors(docs, labelled_domains(labels), domains)
     rated = fit_rates(members, list(targets.values()), domains.index("clean"), CLEAN_RATE)
     uniform = F.pmod(F.xxhash64("text_key", "doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    return rated.withColumn("taken", uniform < F.col("rate"))
+    whole = F.floor("rate")
+    return rated.withColumn("times", whole + (uniform < F.col("rate") - whole).cast("long")).withColumn("taken", F.col("times") > 0)
 
 
 def take_mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float] = TARGETS) -> DataFrame:
-    """The rows of ``docs`` that the mix takes, with their columns unchanged."""
-    left = mixing_rates(docs, labels, targets).where("not taken").select("doc_id", "text_key").distinct()
+    """The rows of ``docs`` that the mix takes, each as many times as it takes
+    them, with their columns unchanged."""
+    other = mixing_rates(docs, labels, targets).where("times != 1").groupBy("doc_id", "text_key").agg(F.max("times").alias("mix_times"))
     keyed = docs.withColumn("text_key", text_key())
-    return keyed.join(left, same_document(keyed, left), "left_anti").select(*docs.columns)
+    times = F.coalesce(other["mix_times"], F.lit(1)).cast("int")
+    found = keyed.join(other, same_document(keyed, other), "left")
+    return found.select(*[keyed[c] for c in docs.columns], F.explode(F.array_repeat(F.lit(True), times)).alias("mix_copy")).drop("mix_copy")
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Domain posteriors of every document and the rate at which the training mix takes it."""
     rated = mixing_rates(documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/labels.parquet"))
     by_domain = [F.col("posteriors")[k].alias(f"p_{d}") for k, d in enumerate(TARGETS)]
-    return rated.select("doc_id", "n_tokens", *by_domain, "rate", "taken")
+    return rated.select("doc_id", "n_tokens", *by_domain, "rate", "times", "taken")
