@@ -97,3 +97,15 @@ def earlier_max(chunked: DataFrame, key: str, value: Column, name: str, order: l
     within = Window.partitionBy(key, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     found = rows.join(tops, [key, "_chunk"], "left").withColumn(name, F.greatest("_top", F.max("_value").over(within)))
     return found.select(*chunked.columns, name)
+
+
+def running_max(rows: DataFrame, value: str, name: str, order: str, shift: int, start: int | None = None) -> DataFrame:
+    """Add ``name``: the largest ``value`` of all rows, of any key, up to each row in
+    ``order``, and of ``start``."""
+    blocked = with_block(rows, order, shift)
+    before = Window.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each block of the whole table.
+    tops = blocked.groupBy(BLOCK).agg(F.max(value).alias("_top")).select(BLOCK, F.max("_top").over(before).alias("_top"))
+    within = Window.partitionBy(BLOCK).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    top = F.greatest(F.max(value).over(within), F.col("_top"), F.lit(start).cast("long"))
+    return blocked.join(F.broadcast(tops), BLOCK).withColumn(name, top).select(*rows.columns, name)

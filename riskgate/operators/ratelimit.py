@@ -57,16 +57,23 @@ def exact_lag(capacity: float, rate: float) -> float:
     return min(2.0**23, (2.0**24 / parts - capacity) / rate / 2)
 
 
-def with_parts(requests: DataFrame, settings: list[tuple[float, float]], chunk_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def with_parts(requests: DataFrame, settings: list[tuple[float, float]], chunk_rows: int = DEFAULT_BLOCK_ROWS,
+               prior: DataFrame | None = None) -> DataFrame:
     """Add ``_part``: requests of one key with different values can be folded apart,
-    each part from a full bucket, under every (capacity, rate) of ``settings``."""
+    each part from a full bucket, under every (capacity, rate) of ``settings``.
+
+    Part -1 is the first of a key and starts from its state in ``prior`` (see ``admit``)."""
     idle = max(capacity / rate for capacity, rate in settings)
     lag = max(0.0, min(exact_lag(*s) for s in settings))
     chunked = with_chunks(requests, "bucket_key", chunk_rows)
     busy = earlier_max(chunked.where("_chunk is not null"), "bucket_key", F.col("timestamp_unix"), "_latest", ["seq"])
-    ahead = F.col("timestamp_unix") - F.greatest("_latest", F.lit(0))  # buckets start at time 0
+    clock, behind = F.greatest("_latest", F.lit(0)), F.lit(0)  # buckets start at time 0
+    if prior is not None:
+        busy = busy.join(prior.select("bucket_key", "last_refill", F.col("latest").alias("_before")), "bucket_key", "left")
+        clock, behind = F.greatest(clock, "_before"), F.coalesce(F.col("_before") - F.col("last_refill"), F.lit(0))
+    ahead = F.col("timestamp_unix") - clock
     cuts = busy.groupBy("bucket_key", "_chunk").agg(
-        F.min(F.when(ahead >= idle, F.col("seq"))).alias("_cut"), F.max(-ahead).alias("_lag"))
+        F.min(F.when(ahead >= idle, F.col("seq"))).alias("_cut"), F.max(F.greatest(-ahead, behind)).alias("_lag"))
     key = Window.partitionBy("bucket_key")
     before = key.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     cuts = cuts.withColumn("_cut", F.when(F.max("_lag").over(key) < lag, F.col("_cut")))
@@ -82,21 +89,47 @@ def in_order(requests: DataFrame, settings: list[tuple[float, float]], chunk_row
     return parts.repartition("bucket_key", "_part").sortWithinPartitions("bucket_key", "_part", "seq")
 
 
-def admit(requests: DataFrame, capacity: float = 2.0, rate: float = 0.5, chunk_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Admission of every valid request (one row per ``seq``)."""
+def admit(requests: DataFrame, capacity: float = 2.0, rate: float = 0.5, chunk_rows: int = DEFAULT_BLOCK_ROWS,
+          prior: DataFrame | None = None) -> DataFrame:
+    """Admission of every valid request (one row per ``seq``).
+
+    ``prior`` (``bucket_key``, ``tokens``, ``last_refill``, ``latest``) holds the buckets that earlier
+    requests left, and the latest clock among those; other keys start with a full bucket."""
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, bucket = None, None
         for b in batches:
             allowed, tokens = [], []
-            for key, part, t in zip(b["bucket_key"].tolist(), b["_part"].tolist(), b["timestamp_unix"].tolist()):
+            left = b["_left"].tolist()
+            for key, part, t, given in zip(b["bucket_key"].tolist(), b["_part"].tolist(), b["timestamp_unix"].tolist(), left):
                 if (key, part) != current:
                     current, bucket = (key, part), Bucket(capacity, rate)
-                allowed.append(bucket.consume(t))
+                if given == given:  # no number: a request
+                    bucket = Bucket(capacity, rate, given, t)
+                    allowed.append(False)
+                else:
+                    allowed.append(bucket.consume(t))
                 tokens.append(bucket.tokens)
-            yield b[["seq", "bucket_key"]].assign(allowed=np.array(allowed, bool), tokens=np.array(tokens, np.float32))
-
-    return in_order(requests, [(capacity, rate)], chunk_rows).mapInPandas(fold, ADMISSIONS)
+            found = b[["seq", "bucket_key"]].assign(allowed=np.array(allowed, bool), tokens=np.array(tokens, np.float32))
+            yield found[b["_left"].isna()]
+
+    rows = with_parts(requests.select("seq", "bucket_key", "timestamp_unix"), [(capacity, rate)], chunk_rows, prior)
+    rows = rows.withColumn("_left", F.lit(None).cast("float"))
+    if prior is not None:
+        first = F.lit(-(1 << 63)).alias("seq")
+        rows = rows.unionByName(prior.select(
+            first, "bucket_key", F.col("last_refill").alias("timestamp_unix"), F.lit(-1).cast("long").alias("_part"), F.col("tokens").alias("_left")))
+    return rows.repartition("bucket_key", "_part").sortWithinPartitions("bucket_key", "_part", "seq").mapInPandas(fold, ADMISSIONS)
+
+
+def bucket_states(requests: DataFrame, admissions: DataFrame, prior: DataFrame | None = None) -> DataFrame:
+    """The buckets after ``requests``, as ``admit`` takes them for ``prior``."""
+    clocks = requests.groupBy("bucket_key").agg(F.max_by("timestamp_unix", "seq").alias("last_refill"), F.max("timestamp_unix").alias("latest"))
+    found = admissions.groupBy("bucket_key").agg(F.max_by("tokens", "seq").alias("tokens")).join(clocks, "bucket_key")
+    if prior is not None:
+        found = found.join(prior.select("bucket_key", F.col("latest").alias("_before")), "bucket_key", "left").withColumn(
+            "latest", F.greatest("latest", "_before"))
+    return found.select("bucket_key", "tokens", "last_refill", "latest")
 
 
 WHAT_IF = "bucket_key BIGINT, capacity FLOAT, refill_rate FLOAT, requests BIGINT, allowed BIGINT"

@@ -18,10 +18,17 @@ from riskgate.operators.ordered import previous_row
 RECENT_EVENTS = 16
 
 
-def with_velocity(events: DataFrame, shift: int) -> DataFrame:
-    """Add ``base``, ``prev_time``, ``elapsed`` and ``velocity`` to valid session actions."""
-    e = events.withColumn("base", rules.event_type_risk(F.col("event_type")))
-    p = previous_row(e, "session_id", "seq", ["base", "timestamp_unix"], shift)
+def with_velocity(events: DataFrame, shift: int, prior: DataFrame | None = None) -> DataFrame:
+    """Add ``base``, ``prev_time``, ``elapsed`` and ``velocity`` to valid session actions.
+
+    ``prior`` (``session_id``, ``last_seq``, ``last_base``, ``last_event_time``) holds the last
+    action before these of sessions that go on."""
+    e = events.withColumn("base", rules.event_type_risk(F.col("event_type"))).withColumn("_earlier", F.lit(False))
+    if prior is not None:
+        e = e.unionByName(prior.select(
+            "session_id", F.col("last_seq").alias("seq"), F.col("last_base").alias("base"),
+            F.col("last_event_time").alias("timestamp_unix"), F.lit(True).alias("_earlier")), allowMissingColumns=True)
+    p = previous_row(e, "session_id", "seq", ["base", "timestamp_unix"], shift).where("not _earlier")
     elapsed = F.col("timestamp_unix") - F.col("prev_timestamp_unix")
     return p.select(
         *events.columns,
@@ -34,24 +41,20 @@ def with_velocity(events: DataFrame, shift: int) -> DataFrame:
     )
 
 
-def score_sessions(events: DataFrame, policy: ScoringPolicy, shift: int) -> DataFrame:
+def score_sessions(events: DataFrame, policy: ScoringPolicy, shift: int, prior: DataFrame | None = None) -> DataFrame:
     """Score valid session actions; one decision row per action.
 
     Adds ``velocity``, ``rule_score`` (the base), ``ml_score`` (0), ``score``,
     ``decision`` and ``risk_level``, keeping the input columns.
     """
-    v = with_velocity(events, shift)
-    score = rules.session_score(F.col("base"), F.col("velocity"))
-    return v.select(
-        *events.columns,
-        "base",
-        "prev_time",
-        "elapsed",
-        "velocity",
-        F.col("base").alias("rule_score"),
-        rules.f32(0.0).alias("ml_score"),
-        score.alias("score"),
-    ).withColumns(
+    return score_velocity(with_velocity(events, shift, prior), policy)
+
+
+def score_velocity(v: DataFrame, policy: ScoringPolicy) -> DataFrame:
+    """Score actions that carry ``base`` and ``velocity``."""
+    scored = v.withColumns({
+        "rule_score": F.col("base"), "ml_score": rules.f32(0.0), "score": rules.session_score(F.col("base"), F.col("velocity"))})
+    return scored.withColumns(
         {
             "decision": rules.access_decision(F.col("score"), policy.mfa_threshold, policy.block_threshold),
             "risk_level": rules.risk_level(F.col("score")),
@@ -85,6 +88,16 @@ def recent_events(events: DataFrame, n: int = RECENT_EVENTS) -> DataFrame:
     )
 
 
+def continue_recent_events(new: DataFrame, prior: DataFrame, n: int = RECENT_EVENTS) -> DataFrame:
+    """``new`` (from ``recent_events``) as it is after the earlier state ``prior`` of the sessions."""
+    before = prior.select("session_id", F.col("recent_seqs").alias("_seqs"), F.col("total_events").alias("_total"))
+    seqs = F.concat(F.coalesce("_seqs", F.array().cast("array<bigint>")), "recent_seqs")
+    kept = F.slice(seqs, F.greatest(F.size(seqs) - n, F.lit(0)) + 1, n)
+    return new.join(before, "session_id", "left").select(
+        "session_id", F.size(kept).alias("event_count"), (F.col("total_events") + F.coalesce("_total", F.lit(0))).alias("total_events"),
+        kept.alias("recent_seqs"), "last_base", "last_event_time")
+
+
 def current_risk(scored: DataFrame) -> DataFrame:
     """Per user: the score of their latest session action across sessions.
 

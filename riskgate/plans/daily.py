@@ -1,9 +1,10 @@
 """The daily end-to-end run: restore profiles, audit models, conform and score
 all logins and session actions, write decisions and a new profile snapshot.
 
-Each stage's output is a written table under the job folder, read back by the
-next stage: lineage is cut at every table, and a lost executor recomputes at most
-one stage.  Each run writes to a new folder.
+Each stage's output is a written table, read back by the next stage: lineage is cut at
+every table, and a lost executor recomputes at most one stage.  The tables of a run
+become current together at its end, so a repeated run replaces them and a run that
+stopped changes nothing.
 """
 
 from __future__ import annotations
@@ -18,11 +19,10 @@ from riskgate.operators import profiles as prof
 from riskgate.operators import sessions as session_ops
 from riskgate.operators.ordered import block_shift
 from riskgate.plans import models
-from riskgate.plans.io import materialize, run_dir, write_table
-from riskgate.plans.logins import login_quarantine
+from riskgate.plans.cleaned import cleaned
+from riskgate.plans.io import job_dir
+from riskgate.plans.ledger import Ledger
 from riskgate.plans.profiles import snapshot_export
-from riskgate.plans.sessions import session_quarantine
-from riskgate.sources import conform
 from riskgate.sources import forest_files as ff
 from riskgate.sources.tables import read_table
 
@@ -32,53 +32,47 @@ DECISION_COLUMNS = ["source", "seq", "user_id", "score", "decision", "risk_level
 def run_daily(
     spark: SparkSession, root: str, out: str, policy: ScoringPolicy = STANDARD_POLICY, as_of: int = MONTH_END_UNIX
 ) -> DataFrame:
-    """Run the whole day into ``out``; returns the login and session decisions."""
-    raw_logins = read_table(spark, root, "login_attempts")
-    raw_sessions = read_table(spark, root, "session_activity")
+    """Run the whole day into the tables of ``Ledger(spark, out)``; returns the login and
+    session decisions."""
+    day = Ledger(spark, out).change()
     snapshots = read_table(spark, root, "profile_snapshots")
 
-    # Quarantine every input, keep the valid rows as tables.
-    write_table(login_quarantine(raw_logins), f"{out}/login_quarantine")
-    write_table(session_quarantine(raw_sessions), f"{out}/session_quarantine")
-    write_table(prof.quarantined_snapshots(snapshots), f"{out}/snapshot_quarantine")
-    logins = materialize(conform.valid_logins(raw_logins), f"{out}/logins")
-    events = materialize(conform.valid_sessions(raw_sessions), f"{out}/session_events")
-    restored = materialize(prof.restore_profiles(snapshots), f"{out}/restored_profiles")
+    # The valid rows of the event tables are shared with other jobs.
+    logins, rejected_logins = cleaned(spark, root, "login_attempts")
+    events, rejected_events = cleaned(spark, root, "session_activity")
+    day.set("login_quarantine", rejected_logins)
+    day.set("session_quarantine", rejected_events)
+    day.set("snapshot_quarantine", prof.quarantined_snapshots(snapshots))
+    restored = day.set("restored_profiles", prof.restore_profiles(snapshots))
 
     # Audit the models and follow the reload log.
     files = read_table(spark, root, "forest_files")
-    catalog = materialize(ff.model_catalog(files), f"{out}/model_catalog")
+    catalog = day.set("model_catalog", ff.model_catalog(files))
     successes = models.successful_reloads(read_table(spark, root, "model_reloads"), catalog)
     used = models.used_models(successes)
     forests = forest_ops.load_forests(ff.forest_nodes(files, catalog), used) if used else {}
     model_path = models.follow_reloads(successes)
 
-    session_shift = block_shift(raw_sessions)
     scored_logins = login_ops.score_logins(logins, policy, forests=forests, model_path=model_path, prior=restored)
-    write_table(scored_logins.select(*login_ops.DECISION_COLUMNS, "model_path"), f"{out}/login_decisions")
+    scored_logins = day.set("login_decisions", scored_logins.select(*login_ops.DECISION_COLUMNS, "model_path"))
     # The session decisions table also keeps each action's time, which the
-    # snapshot's current risk needs; it is written once and read back.
-    scored_sessions = materialize(
-        session_ops.score_sessions(events, policy, session_shift).select(
+    # snapshot's current risk needs.
+    scored_sessions = day.set(
+        "session_decisions",
+        session_ops.score_sessions(events, policy, block_shift(events)).select(
             "seq", "session_id", "user_id", "velocity", "rule_score", "ml_score", "score", "decision", "risk_level",
             "timestamp_unix",
         ),
-        f"{out}/session_decisions",
     )
 
     ticks = prof.ticks_by_hour(read_table(spark, root, "decay_ticks"))
-    write_table(
-        snapshot_export(restored, logins, scored_sessions, ticks, as_of, policy.decay_rate),
-        f"{out}/profile_snapshot",
-    )
+    day.set("profile_snapshot", snapshot_export(restored, logins, scored_sessions, ticks, as_of, policy.decay_rate))
+    day.commit()
 
-    login_rows = spark.read.parquet(f"{out}/login_decisions").select(F.lit("login").alias("source"), *DECISION_COLUMNS[1:])
-    session_rows = spark.read.parquet(f"{out}/session_decisions").select(
-        F.lit("session").alias("source"), *DECISION_COLUMNS[1:]
-    )
-    return login_rows.unionByName(session_rows)
+    named = lambda source, rows: rows.select(F.lit(source).alias("source"), *DECISION_COLUMNS[1:])
+    return named("login", scored_logins).unionByName(named("session", scored_sessions))
 
 
 def daily_risk_run(spark: SparkSession, root: str) -> DataFrame:
-    """Run the daily job into a new folder and return all decisions."""
-    return run_daily(spark, root, run_dir(spark, "daily_risk_run", root))
+    """Run the daily job and return all decisions."""
+    return run_daily(spark, root, job_dir(spark, "daily_risk_run", root))

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskgate.plans.ledger import Ledger
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
@@ -32,11 +33,6 @@ def job_dir(spark: SparkSession, job: str, root: str) -> str:
     return f"{shared_dir(spark)}/riskgate/{job}/{tag}"
 
 
-def run_dir(spark: SparkSession, job: str, root: str) -> str:
-    """A new folder for the tables of one run of a job."""
-    return f"{job_dir(spark, job, root)}/run-{uuid.uuid4().hex}"
-
-
 def write_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as the new Parquet table ``path``; an existing one is an error."""
     df.write.parquet(path)
@@ -50,9 +46,12 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 
 
 def publish(spark: SparkSession, job: str, root: str, **tables: DataFrame) -> dict[str, DataFrame]:
-    """Write the tables of one run of a job to a new folder; returns them as written."""
-    out = run_dir(spark, job, root)
-    return {name: materialize(df, f"{out}/{name}") for name, df in tables.items()}
+    """Write the tables of one run of a job and make them current all at once; returns
+    them as written.  Readers find them with ``Ledger(spark, job_dir(...))``."""
+    change = Ledger(spark, job_dir(spark, job, root)).change()
+    written = {name: change.set(name, df) for name, df in tables.items()}
+    change.commit()
+    return written
 
 
 def reference_sql(name: str) -> str:

@@ -18,7 +18,8 @@ from riskgate.operators import profiles as prof
 from riskgate.operators.history import with_history
 from riskgate.operators.ordered import block_shift, earlier_occurrence
 from riskgate.plans import models
-from riskgate.plans.io import materialize, publish, run_dir
+from riskgate.plans.cleaned import cleaned
+from riskgate.plans.io import publish
 from riskgate.sources import conform
 from riskgate.sources import forest_files as ff
 from riskgate.sources.tables import read_table
@@ -30,10 +31,8 @@ MODEL_V3 = "models/iforest_v3_2024-03-19.bin"
 
 
 def valid_login_table(spark: SparkSession, root: str) -> DataFrame:
-    """Valid logins, written once as a Parquet table: every later branch scans
-    only its columns instead of de-duplicating the raw table again."""
-    raw = read_table(spark, root, "login_attempts")
-    return materialize(conform.valid_logins(raw), f"{run_dir(spark, 'conformed', root)}/logins")
+    """Valid logins from the cleaned table that all jobs share."""
+    return cleaned(spark, root, "login_attempts")[0]
 
 
 def restored_profiles(spark: SparkSession, root: str) -> DataFrame:
@@ -46,13 +45,7 @@ def restored_profiles(spark: SparkSession, root: str) -> DataFrame:
 def login_conform(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct login delivery with its quarantine reason (null when valid),
     written as a table of valid logins and a quarantine table."""
-    raw = read_table(spark, root, "login_attempts")
-    written = publish(spark, "login_conform", root, logins=conform.valid_logins(raw), login_quarantine=login_quarantine(raw))
-    return conform.with_reasons(written["logins"], written["login_quarantine"])
-
-
-def login_quarantine(raw: DataFrame) -> DataFrame:
-    return conform.quarantined_rows(raw, conform.login_reason)
+    return conform.with_reasons(*cleaned(spark, root, "login_attempts"))
 
 
 # ---------------------------------------------------------------- decisions
@@ -83,34 +76,32 @@ def score(
     return ops.score_logins(logins, policy, forests=forests, model_path=path, prior=prior)
 
 
-def written_decisions(spark: SparkSession, root: str, job: str, decisions: DataFrame) -> DataFrame:
-    """Write the decisions of a job, and beside them the logins it could not use."""
-    rejected = login_quarantine(read_table(spark, root, "login_attempts"))
-    return publish(spark, job, root, login_quarantine=rejected, login_decisions=decisions)["login_decisions"]
-
-
 def login_decisions(spark: SparkSession, root: str) -> DataFrame:
     """Rules-and-history decision for every valid login (no model)."""
-    return written_decisions(spark, root, "login_decisions", score(spark, root).select(*ops.DECISION_COLUMNS))
+    decisions = score(spark, root).select(*ops.DECISION_COLUMNS)
+    return publish(spark, "login_decisions", root, login_decisions=decisions)["login_decisions"]
 
 
 def login_decisions_with_model(spark: SparkSession, root: str) -> DataFrame:
     """Decisions with the isolation forest of March 10 blended in."""
     scored = score(spark, root, model=MODEL_V2)
-    return written_decisions(spark, root, "login_decisions_with_model", scored.select(*ops.DECISION_COLUMNS))
+    return publish(spark, "login_decisions_with_model", root, login_decisions=scored.select(*ops.DECISION_COLUMNS))["login_decisions"]
 
 
 def login_decisions_with_reloads(spark: SparkSession, root: str) -> DataFrame:
     """Decisions with the model active at each login's arrival per the reload log."""
     scored = score(spark, root, with_reloads=True).select(
         "seq", "user_id", "model_path", "rule_score", "ml_score", "score", "decision", "risk_level")
-    return written_decisions(spark, root, "login_decisions_with_reloads", scored)
+    return publish(spark, "login_decisions_with_reloads", root, login_decisions=scored)["login_decisions"]
 
 
 def login_decisions_from_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Decisions starting from restored profiles, with the February model."""
+    """Decisions starting from restored profiles, with the February model; snapshots that
+    cannot be restored are written to a quarantine table."""
     scored = score(spark, root, model=MODEL_V1, from_snapshot=True)
-    return written_decisions(spark, root, "login_decisions_from_snapshot", scored.select(*ops.DECISION_COLUMNS))
+    return publish(
+        spark, "login_decisions_from_snapshot", root, login_decisions=scored.select(*ops.DECISION_COLUMNS),
+        snapshot_quarantine=prof.quarantined_snapshots(read_table(spark, root, "profile_snapshots")))["login_decisions"]
 
 
 def login_decisions_in_zone(spark: SparkSession, root: str, zone: str = "Europe/Berlin") -> DataFrame:

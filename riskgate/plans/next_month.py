@@ -9,16 +9,15 @@ from riskgate.config import STANDARD_POLICY
 from riskgate.operators import logins as ops
 from riskgate.operators import profiles as prof
 from riskgate.plans import models
-from riskgate.plans.io import materialize, publish, run_dir
-from riskgate.plans.logins import MODEL_V1, login_quarantine, restored_profiles, valid_login_table
+from riskgate.plans.cleaned import cleaned
+from riskgate.plans.io import publish
+from riskgate.plans.logins import MODEL_V1, restored_profiles, valid_login_table
 from riskgate.plans.profiles import profile_snapshot_export
-from riskgate.sources import conform
 from riskgate.sources.tables import read_table
 
 
 def _next_logins(spark: SparkSession, root: str) -> DataFrame:
-    valid = conform.valid_logins(read_table(spark, root, "next_logins"))
-    return materialize(valid, f"{run_dir(spark, 'conformed', root)}/next_logins")
+    return cleaned(spark, root, "next_logins")[0]
 
 
 def _scored(spark: SparkSession, root: str, logins: DataFrame, prior: DataFrame) -> DataFrame:
@@ -44,7 +43,6 @@ def profile_roundtrip(spark: SparkSession, root: str) -> DataFrame:
         continuous_decisions(spark, root, later), "seq")
     return publish(
         spark, "profile_roundtrip", root,
-        login_quarantine=login_quarantine(read_table(spark, root, "next_logins")),
         snapshot_quarantine=prof.quarantined_snapshots(read_table(spark, root, "profile_snapshots")),
         login_decisions=decisions)["login_decisions"]
 

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from riskgate.functions.signatures import verdict
 from riskgate.operators import ratelimit
-from riskgate.plans.io import materialize, publish, run_dir
+from riskgate.plans.cleaned import cleaned
+from riskgate.plans.io import job_dir, publish
+from riskgate.plans.ledger import Ledger
 from riskgate.sources import conform
 from riskgate.sources.tables import read_table
 
@@ -16,17 +18,15 @@ REFILL_PER_SECOND = 0.5
 
 
 def valid_request_table(spark: SparkSession, root: str) -> DataFrame:
-    """Valid requests, written once: busy keys are looked at several times."""
-    valid = conform.valid_requests(read_table(spark, root, "api_requests"))
-    return materialize(valid, f"{run_dir(spark, 'conformed', root)}/requests")
+    """Valid requests from the cleaned table that all jobs share."""
+    return cleaned(spark, root, "api_requests")[0]
 
 
 def request_rate_limit(spark: SparkSession, root: str) -> DataFrame:
     """Admit or refuse every valid API request with a per-key token bucket; admissions
-    and unusable requests are written as tables."""
-    rejected = conform.quarantined_rows(read_table(spark, root, "api_requests"), conform.request_reason)
+    are written as a table."""
     admissions = ratelimit.admit(valid_request_table(spark, root), CAPACITY, REFILL_PER_SECOND)
-    return publish(spark, "request_rate_limit", root, request_quarantine=rejected, admissions=admissions)["admissions"]
+    return publish(spark, "request_rate_limit", root, admissions=admissions)["admissions"]
 
 
 def rate_limit_what_if(spark: SparkSession, root: str) -> DataFrame:
@@ -50,11 +50,12 @@ def check_messages(messages: DataFrame) -> DataFrame:
 def signed_message_check(spark: SparkSession, root: str) -> DataFrame:
     """HMAC-SHA256 verdict of every signed message; verified messages and failures are
     written as separate tables."""
-    folder = f"{run_dir(spark, 'signed_message_check', root)}/verdicts"
     verdicts = check_messages(read_table(spark, root, "signed_messages"))
-    verdicts.withColumn("outcome", F.when(F.col("valid"), "verified").otherwise("quarantined")).write.partitionBy(
-        "outcome").parquet(folder)
-    return spark.read.schema(verdicts.schema).parquet(f"{folder}/outcome=*")
+    change = Ledger(spark, job_dir(spark, "signed_message_check", root)).change()
+    checked = change.hold("checked", verdicts)
+    written = change.set("verified", checked.where("valid")).unionByName(change.set("message_quarantine", checked.where("not valid")))
+    change.commit()
+    return written
 
 
 def signature_failure_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from riskgate.config import STANDARD_POLICY, ScoringPolicy
 from riskgate.operators import sessions as ops
 from riskgate.operators.ordered import block_shift
-from riskgate.plans.io import materialize, publish, run_dir
+from riskgate.plans.cleaned import cleaned
+from riskgate.plans.io import publish
 from riskgate.sources import conform
-from riskgate.sources.tables import read_table
 
 DECISION_COLUMNS = [
     "seq", "session_id", "user_id", "velocity", "rule_score", "ml_score", "score", "decision", "risk_level",
@@ -18,10 +18,9 @@ DECISION_COLUMNS = [
 
 
 def valid_session_table(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
-    """Valid session actions, written once as a Parquet table, and the
+    """Valid session actions from the cleaned table that all jobs share, and the
     seq-block shift for the ordered operators."""
-    raw = read_table(spark, root, "session_activity")
-    valid = materialize(conform.valid_sessions(raw), f"{run_dir(spark, 'conformed', root)}/session_events")
+    valid, _ = cleaned(spark, root, "session_activity")
     return valid, block_shift(valid)
 
 
@@ -31,25 +30,16 @@ def scored_sessions(spark: SparkSession, root: str, policy: ScoringPolicy = STAN
     return ops.score_sessions(events, policy, shift)
 
 
-def session_quarantine(raw: DataFrame) -> DataFrame:
-    return conform.quarantined_rows(raw, conform.session_reason)
-
-
 def session_conform(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct session-action delivery with its quarantine reason (null when
     valid), written as a table of valid actions and a quarantine table."""
-    raw = read_table(spark, root, "session_activity")
-    written = publish(
-        spark, "session_conform", root, session_events=conform.valid_sessions(raw), session_quarantine=session_quarantine(raw))
-    return conform.with_reasons(written["session_events"], written["session_quarantine"])
+    return conform.with_reasons(*cleaned(spark, root, "session_activity"))
 
 
 def session_decisions(spark: SparkSession, root: str) -> DataFrame:
-    """Allow / MFA / block decision for every valid session action; decisions and
-    rejected actions are written as tables."""
-    rejected = session_quarantine(read_table(spark, root, "session_activity"))
+    """Allow / MFA / block decision for every valid session action, written as a table."""
     decisions = scored_sessions(spark, root).select(*DECISION_COLUMNS)
-    return publish(spark, "session_decisions", root, session_quarantine=rejected, session_decisions=decisions)["session_decisions"]
+    return publish(spark, "session_decisions", root, session_decisions=decisions)["session_decisions"]
 
 
 def session_velocity(spark: SparkSession, root: str) -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from riskgate.operators import forest as forest_ops
 from riskgate.plans.io import job_dir
+from riskgate.plans.ledger import Ledger
 from riskgate.plans.logins import _with_features
 from riskgate.operators.logins import features_of
 from riskgate.sources import forest_files as ff
@@ -130,15 +131,19 @@ def isolation_forest_fit(spark: SparkSession, root: str, trees: int = 50, seed:
     """Train a forest on this table's login features, write it as a model file,
     audit it and score the logins; one summary row."""
     p = _with_features(spark, root)
-    feats = p.select("seq", *[c.alias(f"f{i}") for i, c in enumerate(features_of(p))])
+    out = job_dir(spark, "isolation_forest_fit", root)
+    # Written once: sampling, training and scoring all read the features.
+    written = Ledger(spark, out).change()
+    feats = written.set("features", p.select("seq", *[c.alias(f"f{i}") for i, c in enumerate(features_of(p))]))
+    written.commit()
     nodes = fit_nodes(feats, trees, seed).orderBy("tree_id", "pos").collect()
-    folder = f"{job_dir(spark, 'isolation_forest_fit', root)}/models"
+    folder = f"{out}/models"
     path = f"{folder}/iforest_fit_seed{seed}.bin"
     write_bytes(spark, path, model_bytes(nodes, trees))
-    files = ff.read_model_folder(spark, folder, prefix=folder)
+    name = path[len(folder) + 1:]
+    files = ff.read_model_folder(spark, folder, prefix=folder).where(F.col("path") == name)
     catalog = ff.model_catalog(files)
     forests = forest_ops.load_forests(ff.forest_nodes(files, catalog))
-    name = path[len(folder) + 1:]
     _, ml = forest_ops.score_with_model(forests, F.lit(name), [F.col(f"f{i}") for i in range(6)])
     s = feats.select(ml.alias("ml_score")).agg(
         F.count(F.lit(1)).alias("logins"), F.avg("ml_score").alias("mean_ml_score"),

@@ -1,24 +1,21 @@
-"""Stream sources, sinks and the run-to-completion helper."""
+"""Stream sources and how streams are started."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskgate.sources.tables import SCHEMAS
 
 
-def read_table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the files of table ``name`` under ``root`` (``name.parquet`` itself,
-    or the parts inside a ``name.parquet`` folder), a few files per micro-batch."""
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", "*.parquet")
-        .option("recursiveFileLookup", "true")
-        .parquet(_table_location(spark, root, name))
-    )
+def read_table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the files of table ``name`` under ``root`` (``name.parquet`` itself, or the
+    parts inside a ``name.parquet`` folder).  A micro-batch takes all files that have
+    landed, so that their rows can be put in order, or at most ``files_per_batch``."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(_table_location(spark, root, name))
 
 
 def _table_location(spark: SparkSession, root: str, name: str) -> str:
@@ -47,28 +44,3 @@ def run(writer: DataStreamWriter, every: str | None = None) -> list[StreamingQue
         return [writer.trigger(processingTime=every).start()]
     run_to_end(writer)
     return []
-
-
-def append_files(df: DataFrame, out: str, checkpoint: str) -> DataStreamWriter:
-    """Exactly-once append into a Parquet folder (the file sink's own log)."""
-    return df.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint).outputMode(
-        "append"
-    )
-
-
-def upsert_log(df: DataFrame, out: str, checkpoint: str, mode: str = "update") -> DataStreamWriter:
-    """Upsert sink without a table format: each micro-batch's changed rows are
-    written to ``out/batch=<id>`` (overwritten on replay, so a restart cannot
-    double them); ``latest_rows`` reads the current value of every key."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-
-    return df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).outputMode(mode)
-
-
-def latest_rows(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
-    """Current table of an upsert log: the row of the newest batch per key."""
-    log = spark.read.parquet(out)
-    w = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
-    return log.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r", "batch")

@@ -1,13 +1,15 @@
-"""Streaming jobs: each runs its stream over everything available (resuming
-from its checkpoint) and returns the resulting table.
+"""Streaming jobs: each scores what has landed, or runs on, and returns its table.
 
-Library entry points take a streaming DataFrame and output folders; the
-``(spark, root)`` jobs stream a raw table's files into a stable folder for each
-job and input, so a second call goes on where the first one stopped.
+``run_...`` functions take a streaming DataFrame and the folder for results, state and
+checkpoint; ``table`` reads what they committed.  The ``(spark, root)`` jobs stream raw
+tables into a stable folder for each job and input, so a second call goes on where the
+first one stopped.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,278 +20,428 @@ from riskgate.functions.clock import utc_hour_start
 from riskgate.functions.signatures import verdict
 from riskgate.operators import forest as forest_ops
 from riskgate.operators import logins as login_ops
+from riskgate.operators import profiles as prof
+from riskgate.operators import ratelimit
+from riskgate.operators import sessions as session_ops
+from riskgate.operators.ordered import block_shift, running_max
 from riskgate.plans import models
 from riskgate.plans.io import job_dir
+from riskgate.plans.ledger import Change, Ledger
 from riskgate.sources import conform
 from riskgate.sources import forest_files as ff
-from riskgate.sources.tables import read_table
-from riskgate.streaming import state
-from riskgate.streaming.common import append_files, latest_rows, read_table_stream, run, run_to_end, upsert_log
+from riskgate.sources.tables import SCHEMAS, read_table
+from riskgate.streaming.common import read_table_stream
+from riskgate.streaming.intake import follow_table, run_batches, take_rows
 
-SESSION_DECISIONS = [
-    "seq", "session_id", "user_id", "velocity", "rule_score", "ml_score", "score", "decision", "risk_level",
-]
+SCORES = "rule_score FLOAT, ml_score FLOAT, score FLOAT, decision STRING, risk_level STRING"
+LOGIN_DECISIONS = f"seq BIGINT, user_id BIGINT, known_device BOOLEAN, known_location BOOLEAN, {SCORES}"
+MODEL_DECISIONS = f"seq BIGINT, user_id BIGINT, model_path STRING, {SCORES}"
+SESSION_DECISIONS = f"seq BIGINT, session_id BIGINT, user_id BIGINT, velocity FLOAT, {SCORES}"
+IDLE_DECISIONS = "seq BIGINT, session_id BIGINT, user_id BIGINT, restarted BOOLEAN, velocity FLOAT, " + SCORES.replace("ml_score FLOAT, ", "")
+ADMISSIONS, VERDICTS = ratelimit.ADMISSIONS, "seq BIGINT, valid BOOLEAN, reason STRING"
+HOURLY_COUNTS = "window_start TIMESTAMP, decision STRING, events BIGINT"
+CURRENT_RISK = "user_id BIGINT, current_risk_score FLOAT, last_seq BIGINT, last_event_time BIGINT"
 
+# State that the next micro-batch starts from.
+PROFILES = "user_id BIGINT, bloom_filter BINARY, login_count BIGINT"
+SESSIONS = "session_id BIGINT, event_count INT, total_events BIGINT, recent_seqs ARRAY<BIGINT>, last_base FLOAT, last_event_time BIGINT"
+LAST_ACTIONS = "session_id BIGINT, last_seq BIGINT, last_base FLOAT, last_event_time BIGINT"
+BUCKETS = "bucket_key BIGINT, tokens FLOAT, last_refill BIGINT, latest BIGINT"
+USERS = (
+    "user_id BIGINT, live_risk FLOAT, last_event_time BIGINT, last_login_seq BIGINT, last_login_score FLOAT, "
+    "last_login_decision STRING, current_risk_score FLOAT"
+)
 
-# ---------------------------------------------------------------- logins
 
+def names(ddl: str) -> list[str]:
+    return [c.split()[0] for c in ddl.split(", ")]
 
-def login_history_stream(valid: DataFrame) -> DataFrame:
-    """Per-user novelty flags and running count from a stream of valid logins."""
-    return valid.groupBy("user_id").applyInPandasWithState(
-        state.login_history, state.LOGIN_HISTORY, state.LOGIN_STATE, "append", "NoTimeout"
-    )
 
+def table(spark: SparkSession, out: str, name: str, schema: str) -> DataFrame:
+    """What the stream in ``out`` has added to table ``name`` so far."""
+    return Ledger(spark, out).read(name, schema)
+
+
+def known_state(change: Change, name: str, key: str, schema: str, rows: DataFrame) -> DataFrame | None:
+    """State of the keys that ``rows`` bring, or None before there is any."""
+    if not change.ledger.parts(name):
+        return None
+    return change.ledger.read_keyed(name, [key], schema).join(rows.select(key).distinct(), key, "left_semi")
+
+
+# ---------------------------------------------------------------- logins
 
-def scored_login_stream(raw: DataFrame, policy: ScoringPolicy = STANDARD_POLICY) -> DataFrame:
-    """Rules-and-history scores of a raw login stream (invalid rows dropped)."""
-    valid = raw.filter(conform.login_reason(raw).isNull())
-    return login_ops.score_history(login_history_stream(valid), policy)
 
+def score_new_logins(logins: DataFrame, change: Change, policy: ScoringPolicy, forests: dict | None = None, follow=None,
+                     name: str = "scored") -> DataFrame:
+    """Score valid logins that come after all those before, and keep their users' filters and counts."""
+    prior = known_state(change, "profiles", "user_id", PROFILES, logins)
+    scored = login_ops.score_logins(logins, policy, forests=forests, model_path=follow, prior=prior)
+    written = change.add(name, scored.select(*login_ops.DECISION_COLUMNS, "model_path", "timestamp_unix"))
+    counts = logins.groupBy("user_id").agg(F.count(F.lit(1)).alias("login_count"))
+    profiles = prof.login_filters(logins).join(counts, "user_id").select(*names(PROFILES))
+    if prior is not None:
+        both = profiles.unionByName(prior)
+        profiles = prof.merge_filters(both).join(both.groupBy("user_id").agg(F.sum("login_count").alias("login_count")), "user_id")
+    change.upsert("profiles", profiles, ["user_id"])
+    return written
 
-def quarantine_stream(raw: DataFrame, reason) -> DataFrame:
-    """Invalid rows of a raw stream, each seq once, with the reason."""
-    r = raw.withColumn("reason", reason(raw))
-    return r.filter(F.col("reason").isNotNull()).dropDuplicates(["seq"])
 
+def run_login_stream(raw: DataFrame, out: str, policy: ScoringPolicy = STANDARD_POLICY, every: str | None = None,
+                     hold_back: int = 0) -> list[StreamingQuery]:
+    """Score a login stream by rules and history into the table ``scored``."""
 
-def run_login_stream(raw: DataFrame, out: str, policy: ScoringPolicy = STANDARD_POLICY,
-                     every: str | None = None) -> list[StreamingQuery]:
-    """Score a login stream into ``out/scored`` and quarantine into ``out/quarantine``:
-    once over what has landed, or continuously (see ``common.run``)."""
-    scored = scored_login_stream(raw, policy).select(*login_ops.DECISION_COLUMNS, "timestamp_unix")
-    rejected = quarantine_stream(raw, conform.login_reason)
-    return run(append_files(scored, f"{out}/scored", f"{out}/_checkpoints/scored"), every) + run(
-        append_files(rejected, f"{out}/quarantine", f"{out}/_checkpoints/quarantine"), every)
+    def step(rows: DataFrame, change: Change, hold: int) -> None:
+        logins = take_rows(change, "logins", rows, conform.login_reason, "scored", hold)
+        if logins is not None:
+            score_new_logins(logins, change, policy)
+
+    return run_batches(raw, out, step, every, hold_back)
 
 
 def login_decisions_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the login table through per-user state; the decisions table."""
     out = job_dir(spark, "login_decisions_stream", root)
     run_login_stream(read_table_stream(spark, root, "login_attempts"), out)
-    return spark.read.parquet(f"{out}/scored").select(*login_ops.DECISION_COLUMNS)
+    return table(spark, out, "scored", LOGIN_DECISIONS)
 
 
 def hourly_counts(scored: DataFrame) -> DataFrame:
-    """Streaming count of decisions per UTC hour of event time (no watermark:
-    late rows count in their own hour and none is dropped)."""
+    """Decisions per UTC hour of event time; late rows count in their own hour."""
     return scored.groupBy(utc_hour_start(F.col("timestamp_unix")).alias("window_start"), "decision").agg(
         F.count(F.lit(1)).alias("events")
     )
 
 
+def run_hourly_counts(spark: SparkSession, source: str, out: str, every: str | None = None) -> list[StreamingQuery]:
+    """Count the decisions that a login or session stream adds to its table in ``source``, as they come."""
+    keys = ["window_start", "decision"]
+    log, added = follow_table(spark, source, "scored")
+
+    def step(rows: DataFrame, change: Change, hold: int) -> None:
+        scored = added(rows)
+        if scored is None:
+            return
+        new = hourly_counts(scored)
+        prior = change.ledger.read_keyed("counts", keys, HOURLY_COUNTS).join(new.select(*keys), keys, "left_semi")
+        change.upsert("counts", new.unionByName(prior).groupBy(*keys).agg(F.sum("events").alias("events")), keys)
+
+    return run_batches(log, out, step, every)
+
+
+def read_hourly_counts(spark: SparkSession, out: str) -> DataFrame:
+    return Ledger(spark, out).read_keyed("counts", ["window_start", "decision"], HOURLY_COUNTS)
+
+
 def login_decision_counts_hourly_stream(spark: SparkSession, root: str) -> DataFrame:
     """Live hourly login decision counts, fed by the login decisions stream."""
     out = job_dir(spark, "login_decision_counts_hourly_stream", root)
-    run_login_stream(read_table_stream(spark, root, "login_attempts"), out)
-    scored = spark.readStream.schema(spark.read.parquet(f"{out}/scored").schema).parquet(f"{out}/scored")
-    run_to_end(upsert_log(hourly_counts(scored), f"{out}/counts", f"{out}/_checkpoints/counts"))
-    return latest_rows(spark, f"{out}/counts", ["window_start", "decision"])
+    run_login_stream(read_table_stream(spark, root, "login_attempts"), f"{out}/logins")
+    run_hourly_counts(spark, f"{out}/logins", f"{out}/counts")
+    return read_hourly_counts(spark, f"{out}/counts")
 
 
-# ---------------------------------------------------------------- logins with reloads
+# ---------------------------------------------------------------- several feeds in one stream
 
 
-def run_reload_stream(reloads: DataFrame, catalog: DataFrame, out: str) -> None:
-    """Validate each reload request against the model catalog and append it,
-    with ``succeeded``, to the reload log ``out/reload_log``."""
+def merge_feeds(**feeds: DataFrame) -> DataFrame:
+    """Streams of raw tables as one, so that their rows are taken and committed together."""
+    tagged = [rows.withColumn("feed", F.lit(name)) for name, rows in feeds.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # Each request is checked against the catalog as it stands now.
-        checked = models.reloads_with_outcome(batch, catalog)
-        checked.write.mode("overwrite").parquet(f"{out}/reload_log/batch={batch_id}")
 
-    run_to_end(reloads.writeStream.foreachBatch(write).option("checkpointLocation", f"{out}/_checkpoints/reloads"))
+def feed(rows: DataFrame, name: str) -> DataFrame:
+    return rows.where(F.col("feed") == name).select(*names(SCHEMAS[name]))
 
 
-def run_login_stream_with_reloads(raw: DataFrame, files: DataFrame, out: str,
-                                  policy: ScoringPolicy = STANDARD_POLICY, reloads=None) -> None:
-    """Score a login stream with the model active at each login; decisions go
-    to ``out/decisions/batch=<id>``.
+class ReloadedModels:
+    """The models that reload requests have made active so far; each file is loaded once."""
 
-    ``reloads`` is a function returning the reload requests landed so far (a
-    static read of the reload folder); each micro-batch validates them against
-    the model catalog before scoring, so a reload that landed before a login
-    applies to it whatever the two streams' progress.  Without it the batch
-    reads the reload log that ``run_reload_stream`` keeps under ``out``.
-    """
-    spark = raw.sparkSession
-    valid = raw.filter(conform.login_reason(raw).isNull())
-    hist = login_history_stream(valid)
-    catalog = ff.model_catalog(files)
-    nodes = ff.forest_nodes(files, catalog)
-    cache: dict[str, forest_ops.Forest] = {}
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if reloads is not None:
-            successes = models.successful_reloads(reloads(), catalog)
-        else:
-            log = batch.sparkSession.read.parquet(f"{out}/reload_log").filter("succeeded")
-            successes = log.select("seq", "model_path").distinct()
-        need = sorted(set(models.used_models(successes)) - set(cache))
-        if need:
-            cache.update(forest_ops.load_forests(nodes, need))
-        scored = login_ops.score_history(batch, policy, dict(cache), models.follow_reloads(successes))
-        scored.select(
-            "seq", "user_id", "model_path", "rule_score", "ml_score", "score", "decision", "risk_level"
-        ).write.mode("overwrite").parquet(f"{out}/decisions/batch={batch_id}")
-
-    run_to_end(hist.writeStream.foreachBatch(write).option("checkpointLocation", f"{out}/_checkpoints/logins"))
+    def __init__(self, files: DataFrame):
+        self.files, self.forests = files, {}
+
+    def take(self, requests: DataFrame, change: Change) -> None:
+        """Check new requests against the files as they stand now, and log them."""
+        known = self.log = change.ledger.read("reloads", f"{SCHEMAS['model_reloads']}, succeeded BOOLEAN")
+        if requests.isEmpty():
+            return
+        requests = conform.distinct_seq(requests)
+        new = requests.join(known.select("seq"), "seq", "left_anti").select(*requests.columns)
+        written = change.add("reloads", models.reloads_with_outcome(new, ff.model_catalog(self.files)))
+        self.log = known.unionByName(written)
+
+    def follow(self):
+        """Forests and the choice among them, as ``score_logins`` takes them."""
+        successes = self.log.where("succeeded").select("seq", "model_path").distinct()
+        missing = sorted(set(models.used_models(successes)) - set(self.forests))
+        if missing:
+            self.forests |= forest_ops.load_forests(ff.forest_nodes(self.files), missing)
+        return dict(self.forests), models.follow_reloads(successes)
+
+
+def run_login_stream_with_reloads(logins: DataFrame, reloads: DataFrame, files: DataFrame, out: str, policy: ScoringPolicy = STANDARD_POLICY,
+                                  every: str | None = None, hold_back: int = 0) -> list[StreamingQuery]:
+    """Score a login stream with the model active at each login into the table ``scored``.
+
+    ``reloads`` streams the reload requests, and ``files`` is the table of model files.  A
+    request counts for the logins after it that are scored once it has landed."""
+    active = ReloadedModels(files)
+
+    def step(rows: DataFrame, change: Change, hold: int) -> None:
+        active.take(feed(rows, "model_reloads"), change)
+        new = take_rows(change, "logins", feed(rows, "login_attempts"), conform.login_reason, "scored", hold)
+        if new is not None:
+            score_new_logins(new, change, policy, *active.follow())
+
+    return run_batches(merge_feeds(login_attempts=logins, model_reloads=reloads), out, step, every, hold_back)
 
 
 def login_decisions_stream_with_reloads(spark: SparkSession, root: str) -> DataFrame:
     """Login decisions from streams of logins and model reloads."""
     out = job_dir(spark, "login_decisions_stream_with_reloads", root)
-    files = read_table(spark, root, "forest_files")
-    run_reload_stream(read_table_stream(spark, root, "model_reloads"), ff.model_catalog(files), out)
-    run_login_stream_with_reloads(
-        read_table_stream(spark, root, "login_attempts"), files, out,
-        reloads=lambda: read_table(spark, root, "model_reloads"),
-    )
-    return spark.read.parquet(f"{out}/decisions").drop("batch")
+    stream = lambda name: read_table_stream(spark, root, name)
+    run_login_stream_with_reloads(stream("login_attempts"), stream("model_reloads"), read_table(spark, root, "forest_files"), out)
+    return table(spark, out, "scored", MODEL_DECISIONS)
 
 
 # ---------------------------------------------------------------- sessions
 
 
-def scored_session_stream(raw: DataFrame, policy: ScoringPolicy = STANDARD_POLICY) -> DataFrame:
-    """Session-action scores from a raw stream (per-session state: previous action)."""
-    valid = raw.filter(conform.session_reason(raw).isNull())
-    steps = valid.groupBy("session_id").applyInPandasWithState(
-        state.session_step, state.SESSION_STEP, state.SESSION_STATE, "append", "NoTimeout"
-    )
-    base = rules.event_type_risk(F.col("event_type"))
-    s = steps.withColumn("rule_score", base).withColumn(
-        "velocity",
-        rules.session_velocity(F.col("rule_score"), F.col("prev_base"), F.col("prev_timestamp_unix"),
-                               F.col("timestamp_unix")),
-    )
-    s = s.withColumn("ml_score", rules.f32(0.0)).withColumn(
-        "score", rules.session_score(F.col("rule_score"), F.col("velocity"))
-    )
-    return s.withColumns(
-        {
-            "decision": rules.access_decision(F.col("score"), policy.mfa_threshold, policy.block_threshold),
-            "risk_level": rules.risk_level(F.col("score")),
-        }
-    )
+def score_new_actions(events: DataFrame, change: Change, policy: ScoringPolicy, name: str = "scored") -> DataFrame:
+    """Score valid session actions that come after all those before, and keep their sessions' state."""
+    prior = known_state(change, "sessions", "session_id", SESSIONS, events)
+    last = None if prior is None else prior.withColumn("last_seq", F.element_at("recent_seqs", -1))
+    scored = session_ops.score_sessions(events, policy, block_shift(events), last)
+    written = change.add(name, scored.select(*names(SESSION_DECISIONS), "timestamp_unix"))
+    recent = session_ops.recent_events(events)
+    change.upsert("sessions", recent if prior is None else session_ops.continue_recent_events(recent, prior), ["session_id"])
+    return written
 
 
-def run_session_stream(raw: DataFrame, out: str, policy: ScoringPolicy = STANDARD_POLICY,
-                       every: str | None = None) -> list[StreamingQuery]:
-    """Score a session stream like ``run_login_stream`` does logins."""
-    scored = scored_session_stream(raw, policy).select(*SESSION_DECISIONS, "timestamp_unix")
-    rejected = quarantine_stream(raw, conform.session_reason)
-    return run(append_files(scored, f"{out}/scored", f"{out}/_checkpoints/scored"), every) + run(
-        append_files(rejected, f"{out}/quarantine", f"{out}/_checkpoints/quarantine"), every)
+def run_session_stream(raw: DataFrame, out: str, policy: ScoringPolicy = STANDARD_POLICY, every: str | None = None,
+                       hold_back: int = 0) -> list[StreamingQuery]:
+    """Score a session stream into the table ``scored`` and keep the table ``sessions`` of recent events."""
+
+    def step(rows: DataFrame, change: Change, hold: int) -> None:
+        events = take_rows(change, "actions", rows, conform.session_reason, "scored", hold)
+        if events is not None:
+            score_new_actions(events, change, policy)
+
+    return run_batches(raw, out, step, every, hold_back)
 
 
 def session_decisions_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the session table through per-session state; the decisions table."""
     out = job_dir(spark, "session_decisions_stream", root)
     run_session_stream(read_table_stream(spark, root, "session_activity"), out)
-    return spark.read.parquet(f"{out}/scored").select(*SESSION_DECISIONS)
+    return table(spark, out, "scored", SESSION_DECISIONS)
 
 
-def current_risk_updates(scored: DataFrame) -> DataFrame:
-    """Streaming per-user latest score (update mode)."""
-    return scored.groupBy("user_id").agg(
-        F.max_by("score", "seq").alias("current_risk_score"),
-        F.max("seq").alias("last_seq"),
-        F.max_by("timestamp_unix", "seq").alias("last_event_time"),
-    )
+def read_recent_events(spark: SparkSession, out: str) -> DataFrame:
+    return Ledger(spark, out).read_keyed("sessions", ["session_id"], SESSIONS)
+
+
+def session_recent_events_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Per-session recent-event state, upserted from the action stream."""
+    out = job_dir(spark, "session_recent_events_stream", root)
+    run_session_stream(read_table_stream(spark, root, "session_activity"), out)
+    return read_recent_events(spark, out)
+
+
+def run_current_risk(spark: SparkSession, source: str, out: str, every: str | None = None) -> list[StreamingQuery]:
+    """Keep each user's current risk from the decisions that a session stream adds in ``source``."""
+    log, added = follow_table(spark, source, "scored")
+
+    def step(rows: DataFrame, change: Change, hold: int) -> None:
+        scored = added(rows)
+        if scored is not None:
+            change.upsert("current_risk", session_ops.current_risk(scored), ["user_id"])
+
+    return run_batches(log, out, step, every)
+
+
+def read_current_risk(spark: SparkSession, out: str) -> DataFrame:
+    return Ledger(spark, out).read_keyed("current_risk", ["user_id"], CURRENT_RISK)
 
 
 def current_risk_stream(spark: SparkSession, root: str) -> DataFrame:
     """Current risk per user, maintained from the scored session stream."""
     out = job_dir(spark, "current_risk_stream", root)
-    run_session_stream(read_table_stream(spark, root, "session_activity"), out)
-    scored = spark.readStream.schema(spark.read.parquet(f"{out}/scored").schema).parquet(f"{out}/scored")
-    run_to_end(upsert_log(current_risk_updates(scored), f"{out}/current_risk", f"{out}/_checkpoints/current_risk"))
-    return latest_rows(spark, f"{out}/current_risk", ["user_id"])
+    run_session_stream(read_table_stream(spark, root, "session_activity"), f"{out}/actions")
+    run_current_risk(spark, f"{out}/actions", f"{out}/risk")
+    return read_current_risk(spark, f"{out}/risk")
 
 
 def decision_counts_hourly_stream(spark: SparkSession, root: str) -> DataFrame:
     """Live hourly session decision counts, fed by the session decisions stream."""
     out = job_dir(spark, "decision_counts_hourly_stream", root)
-    run_session_stream(read_table_stream(spark, root, "session_activity"), out)
-    scored = spark.readStream.schema(spark.read.parquet(f"{out}/scored").schema).parquet(f"{out}/scored")
-    run_to_end(upsert_log(hourly_counts(scored), f"{out}/counts", f"{out}/_checkpoints/counts"))
-    return latest_rows(spark, f"{out}/counts", ["window_start", "decision"])
+    run_session_stream(read_table_stream(spark, root, "session_activity"), f"{out}/actions")
+    run_hourly_counts(spark, f"{out}/actions", f"{out}/counts")
+    return read_hourly_counts(spark, f"{out}/counts")
+
+
+def run_expiring_sessions(raw: DataFrame, out: str, idle_seconds: int = 1800, policy: ScoringPolicy = STANDARD_POLICY,
+                          every: str | None = None, hold_back: int = 0) -> list[StreamingQuery]:
+    """Score a session stream into the table ``scored``, forgetting idle sessions.
+
+    The clock at an action is the latest event time of all actions so far, whatever their
+    session.  A session whose last action lies over ``idle_seconds`` behind it has expired
+    and starts anew, with velocity 0.  The state holds only sessions that have not expired;
+    whether an action without state restarts a session is looked up in the decisions."""
+
+    def step(rows: DataFrame, change: Change, hold: int) -> None:
+        events = take_rows(change, "actions", rows, conform.session_reason, "scored", hold)
+        if events is None or events.isEmpty():
+            return
+        ledger, shift = change.ledger, block_shift(events)
+        live = ledger.read("live_sessions", LAST_ACTIONS)
+        timed = running_max(events, "timestamp_unix", "clock", "seq", shift, ledger.notes.get("clock") and int(ledger.notes["clock"]))
+        steps = session_ops.with_velocity(timed, shift, live.join(events.select("session_id").distinct(), "session_id", "left_semi"))
+        unknown = steps.where("prev_time is null").select("session_id").distinct()
+        returned = ledger.read("scored", IDLE_DECISIONS).select("session_id").join(unknown, "session_id", "left_semi").distinct()
+        steps = steps.join(returned.withColumn("returned", F.lit(True)), "session_id", "left")
+        idle = F.col("clock") - F.col("prev_time") > idle_seconds
+        steps = steps.withColumn("restarted", F.coalesce(idle, "returned", F.lit(False)))
+        steps = steps.withColumn("velocity", F.when(F.col("restarted"), rules.f32(0.0)).otherwise(F.col("velocity")))
+        change.add("scored", session_ops.score_velocity(steps, policy).select(*names(IDLE_DECISIONS)))
+        clock = timed.agg(F.max("clock")).first()[0]
+        last = events.withColumn("base", rules.event_type_risk(F.col("event_type"))).groupBy("session_id").agg(
+            F.max("seq").alias("last_seq"), F.max_by("base", "seq").alias("last_base"), F.max_by("timestamp_unix", "seq").alias("last_event_time"))
+        kept = live.join(last.select("session_id"), "session_id", "left_anti").unionByName(last)
+        change.set("live_sessions", kept.where(clock - F.col("last_event_time") <= idle_seconds))
+        change.note("clock", clock)
+
+    return run_batches(raw, out, step, every, hold_back)
+
+
+def session_idle_expiry(spark: SparkSession, root: str) -> DataFrame:
+    """Session decisions with state that forgets sessions idle for over thirty minutes."""
+    out = job_dir(spark, "session_idle_expiry", root)
+    run_expiring_sessions(read_table_stream(spark, root, "session_activity"), out)
+    return table(spark, out, "scored", IDLE_DECISIONS)
+
+
+# ---------------------------------------------------------------- live risk
+
+
+def update_users(change: Change, logins: DataFrame | None, actions: DataFrame | None, ticks: DataFrame, ticked: bool, rate: float) -> None:
+    """Put each user's latest login, latest action and the risk left of it after all ticks so
+    far into the table ``users``: those with new rows, or all of them after new ticks."""
+    ledger = change.ledger
+    login = F.max_by(F.struct("seq", "score", "decision"), "seq")
+    new = [
+        rows for rows in (
+            None if logins is None else logins.groupBy("user_id").agg(login.alias("login")).select(
+                "user_id", F.col("login.seq").alias("last_login_seq"), F.col("login.score").alias("last_login_score"),
+                F.col("login.decision").alias("last_login_decision")),
+            None if actions is None else session_ops.current_risk(actions).drop("last_seq"),
+        ) if rows is not None]
+    before = ledger.read_keyed("users", ["user_id"], USERS)
+    if new:
+        fresh = reduce(lambda a, b: a.join(b, "user_id", "full"), new)
+        found = before.alias("b").join(fresh.alias("f"), "user_id", "full" if ticked else "right")
+        # Scores and times of one kind of row come together, so each is new or old as a whole.
+        latest = lambda c: F.coalesce(F.col(f"f.{c}"), F.col(f"b.{c}")) if c in fresh.columns else F.col(f"b.{c}")
+        users = found.select("user_id", *[latest(c).alias(c) for c in names(USERS)[2:]])
+    elif ticked:
+        users = before
+    else:
+        return
+    aged = prof.ticks_after(users, "last_event_time", prof.ticks_by_hour(ticks))
+    risk = F.coalesce(prof.decayed(F.col("current_risk_score"), F.coalesce("ticks", F.lit(0)), rate), rules.f32(0.0))
+    change.upsert("users", aged.withColumn("live_risk", risk).select(*names(USERS)), ["user_id"])
+
+
+def run_live_risk(logins: DataFrame, actions: DataFrame, reloads: DataFrame, ticks: DataFrame, files: DataFrame, out: str,
+                  policy: ScoringPolicy = STANDARD_POLICY, every: str | None = None, hold_back: int = 0) -> list[StreamingQuery]:
+    """Score logins and session actions as they come into ``login_decisions`` and
+    ``session_decisions``, and keep one row for each user in the table ``users``, whose risk
+    falls at every tick after the user's latest action."""
+    active = ReloadedModels(files)
+
+    def step(rows: DataFrame, change: Change, hold: int) -> None:
+        active.take(feed(rows, "model_reloads"), change)
+        known = change.ledger.read("ticks", SCHEMAS["decay_ticks"])
+        new_ticks = feed(rows, "decay_ticks").dropDuplicates(["tick_seq"]).join(known.select("tick_seq"), "tick_seq", "left_anti")
+        new_ticks = change.add("ticks", new_ticks.select(*known.columns))
+        new = take_rows(change, "logins", feed(rows, "login_attempts"), conform.login_reason, "login_decisions", hold)
+        if new is not None:
+            new = score_new_logins(new, change, policy, *active.follow(), name="login_decisions")
+        acted = take_rows(change, "actions", feed(rows, "session_activity"), conform.session_reason, "session_decisions", hold)
+        if acted is not None:
+            acted = score_new_actions(acted, change, policy, "session_decisions")
+        update_users(change, new, acted, known.unionByName(new_ticks), not new_ticks.isEmpty(), policy.decay_rate)
+
+    feeds = merge_feeds(login_attempts=logins, session_activity=actions, model_reloads=reloads, decay_ticks=ticks)
+    return run_batches(feeds, out, step, every, hold_back)
+
+
+def read_live_risk(spark: SparkSession, out: str) -> DataFrame:
+    return Ledger(spark, out).read_keyed("users", ["user_id"], USERS).drop("current_risk_score")
+
+
+def live_user_risk(spark: SparkSession, root: str) -> DataFrame:
+    """One live row per user: decayed risk, latest login and its decision."""
+    out = job_dir(spark, "live_user_risk", root)
+    streams = [read_table_stream(spark, root, name) for name in ("login_attempts", "session_activity", "model_reloads", "decay_ticks")]
+    run_live_risk(*streams, read_table(spark, root, "forest_files"), out)
+    return read_live_risk(spark, out)
 
 
-def session_table_stream(raw: DataFrame) -> DataFrame:
-    valid = raw.filter(conform.session_reason(raw).isNull())
-    return valid.groupBy("session_id").applyInPandasWithState(
-        state.session_table, state.SESSION_TABLE, state.SESSION_STATE, "update", "NoTimeout"
-    )
-
-
-def session_recent_events_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Per-session recent-event state, upserted from the action stream."""
-    out = job_dir(spark, "session_recent_events_stream", root)
-    raw = read_table_stream(spark, root, "session_activity")
-    run_to_end(upsert_log(session_table_stream(raw), f"{out}/sessions", f"{out}/_checkpoints/sessions"))
-    return latest_rows(spark, f"{out}/sessions", ["session_id"])
+# ---------------------------------------------------------------- requests and messages
 
 
-# ---------------------------------------------------------------- requests and messages
+def run_request_stream(raw: DataFrame, out: str, capacity: float = 2.0, rate: float = 0.5, every: str | None = None,
+                       hold_back: int = 0) -> list[StreamingQuery]:
+    """Admit or refuse a stream of API requests into the table ``admissions``."""
 
+    def step(rows: DataFrame, change: Change, hold: int) -> None:
+        requests = take_rows(change, "requests", rows, conform.request_reason, "admissions", hold)
+        if requests is None:
+            return
+        prior = known_state(change, "buckets", "bucket_key", BUCKETS, requests)
+        admissions = change.add("admissions", ratelimit.admit(requests, capacity, rate, prior=prior))
+        change.upsert("buckets", ratelimit.bucket_states(requests, admissions, prior), ["bucket_key"])
 
-def admissions_stream(raw: DataFrame, capacity: float = 2.0, rate: float = 0.5) -> DataFrame:
-    valid = raw.filter(conform.request_reason(raw).isNull())
-    return valid.groupBy("bucket_key").applyInPandasWithState(
-        state.bucket_step(capacity, rate), state.BUCKET_ROWS, state.BUCKET_STATE, "append", "NoTimeout"
-    )
+    return run_batches(raw, out, step, every, hold_back)
 
 
 def request_rate_limit_stream(spark: SparkSession, root: str) -> DataFrame:
     """Token-bucket admissions from the request stream with per-key state."""
     out = job_dir(spark, "request_rate_limit_stream", root)
-    raw = read_table_stream(spark, root, "api_requests")
-    run_to_end(append_files(admissions_stream(raw), f"{out}/admissions", f"{out}/_checkpoints/admissions"))
-    run_to_end(append_files(quarantine_stream(raw, conform.request_reason), f"{out}/quarantine",
-                            f"{out}/_checkpoints/quarantine"))
-    return spark.read.parquet(f"{out}/admissions")
-
-
-def verdict_stream(raw: DataFrame) -> DataFrame:
-    # The verdict comes first, so no key or payload is shuffled or kept.
-    v = verdict(F.col("hmac_key"), F.col("payload"), F.col("tag"))
-    return raw.select("seq", v.alias("reason")).dropDuplicates(["seq"]).select(
-        "seq", (F.col("reason") == "valid").alias("valid"), "reason")
+    run_request_stream(read_table_stream(spark, root, "api_requests"), out)
+    return table(spark, out, "admissions", ADMISSIONS)
 
 
-def run_message_stream(raw: DataFrame, out: str) -> None:
-    """Verdicts to ``out/verdicts``, failures also to ``out/quarantine``."""
+def run_message_stream(raw: DataFrame, out: str, every: str | None = None) -> list[StreamingQuery]:
+    """Verdicts of a stream of signed messages in the table ``verdicts``, each ``seq`` once."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        batch.write.mode("overwrite").parquet(f"{out}/verdicts/batch={batch_id}")
-        batch.filter(~F.col("valid")).write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
-        batch.unpersist()
+    def step(rows: DataFrame, change: Change, hold: int) -> None:
+        # The verdict comes first, so no key or payload is shuffled or kept.
+        new = conform.distinct_seq(rows.select("seq", verdict(F.col("hmac_key"), F.col("payload"), F.col("tag")).alias("reason")))
+        known = change.ledger.read("verdicts", VERDICTS)
+        change.add("verdicts", new.join(known.select("seq"), "seq", "left_anti").select("seq", (F.col("reason") == "valid").alias("valid"), "reason"))
 
-    run_to_end(verdict_stream(raw).writeStream.foreachBatch(write).option(
-        "checkpointLocation", f"{out}/_checkpoints/verdicts"))
+    return run_batches(raw, out, step, every)
 
 
 def signed_message_check_stream(spark: SparkSession, root: str) -> DataFrame:
     """HMAC verdicts of the message stream, each seq once."""
     out = job_dir(spark, "signed_message_check_stream", root)
     run_message_stream(read_table_stream(spark, root, "signed_messages"), out)
-    return spark.read.parquet(f"{out}/verdicts").drop("batch")
+    return table(spark, out, "verdicts", VERDICTS)
 
 
 # ---------------------------------------------------------------- model files
 
 
-def run_catalog_stream(files: DataFrame, out: str) -> None:
-    """Audit each newly arrived model file once; rows to ``out/catalog/batch=<id>``."""
+def run_catalog_stream(files: DataFrame, out: str, every: str | None = None) -> list[StreamingQuery]:
+    """Audit each newly arrived model file once, into the table ``catalog``."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        ff.model_catalog(batch).write.mode("overwrite").parquet(f"{out}/catalog/batch={batch_id}")
+    def step(rows: DataFrame, change: Change, hold: int) -> None:
+        change.add("catalog", ff.model_catalog(rows))
 
-    run_to_end(files.writeStream.foreachBatch(write).option("checkpointLocation", f"{out}/_checkpoints/catalog"))
+    return run_batches(files, out, step, every)
 
 
 def read_model_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -312,4 +464,4 @@ def model_catalog_stream(spark: SparkSession, root: str) -> DataFrame:
     """Catalog of model files audited as they arrive (here: the file listing table)."""
     out = job_dir(spark, "model_catalog_stream", root)
     run_catalog_stream(read_table_stream(spark, root, "forest_files"), out)
-    return spark.read.parquet(f"{out}/catalog").drop("batch")
+    return Ledger(spark, out).read("catalog")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from risk_tables import table_root
 from riskgate.plans import daily, logins, profiles, sessions
+from riskgate.plans.ledger import Ledger
 
 
 def frame(df, cols, key):
@@ -18,9 +19,12 @@ def test_daily_run_equals_its_parts_and_reruns_cleanly(spark, tmp_path):
     out = str(tmp_path / "day")
     first = daily.run_daily(spark, root, out)
     n = first.count()
-    out = str(tmp_path / "again")
+    # A run that stopped before its end leaves tables behind that nobody reads.
+    Ledger(spark, out).change().set("login_decisions", first.limit(3))
     again = daily.run_daily(spark, root, out)
     assert again.count() == n
+    day = Ledger(spark, out)
+    assert len(day.unused()) == 9 and day.read("login_decisions").count() + day.read("session_decisions").count() == n
     cols = ["seq", "user_id", "score", "decision", "risk_level"]
 
     got = frame(again.filter(F.col("source") == "login"), cols, "seq")
@@ -31,11 +35,11 @@ def test_daily_run_equals_its_parts_and_reruns_cleanly(spark, tmp_path):
     want = frame(sessions.session_decisions(spark, root), cols, "seq")
     pd.testing.assert_frame_equal(got, want)
 
-    quarantine = spark.read.parquet(f"{out}/login_quarantine")
+    quarantine = day.read("login_quarantine")
     want_q = logins.login_conform(spark, root).where("reason is not null")
     assert frame(quarantine, ["seq", "reason"], "seq").equals(frame(want_q, ["seq", "reason"], "seq"))
 
     snap_cols = ["user_id", "login_count", "login_hour_mean", "current_risk_score", "bloom_filter"]
-    got = frame(spark.read.parquet(f"{out}/profile_snapshot"), snap_cols, "user_id")
+    got = frame(day.read("profile_snapshot"), snap_cols, "user_id")
     want = frame(profiles.profile_snapshot_export(spark, root), snap_cols, "user_id")
     pd.testing.assert_frame_equal(got, want)
