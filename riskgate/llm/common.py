@@ -64,8 +64,24 @@ def text_key(text: str = "text") -> Column:
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
 
 
-def same_document(a: DataFrame, b: DataFrame, key: str = "text_key") -> Column:
-    return a["doc_id"].eqNullSafe(b["doc_id"]) & (a[key] == b[key])
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``df`` has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def with_text_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with ``text_key`` in a column of its own, and that column's name."""
+    name = free_name(docs, "text_key")
+    return docs.withColumn(name, text_key()), name
+
+
+def same_document(docs: DataFrame, other: DataFrame, key: str = "text_key") -> Column:
+    """Whether rows of ``docs``, with their text key in column ``key``, are those that
+    ``other`` names by ``doc_id`` and ``text_key``."""
+    return docs["doc_id"].eqNullSafe(other["doc_id"]) & (docs[key] == other["text_key"])
 
 
 def cut(df: DataFrame) -> DataFrame:

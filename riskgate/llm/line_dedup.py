@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskgate.llm.common import documents, same_document, slices, text_key
+from riskgate.llm.common import documents, free_name, same_document, slices, text_key, with_text_key
 
 WINDOW = 3
 
@@ -72,9 +72,9 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     the input is replaced.
     """
     docs = docs.drop("n_removed_lines")
-    keyed = docs.withColumn("text_key", text_key())
-    later = later_windows(docs)
-    found = keyed.join(later, same_document(keyed, later), "left").select(*[keyed[c] for c in docs.columns], "repeats")
+    keyed, key = with_text_key(docs)
+    later, firsts = later_windows(docs), free_name(docs, "repeats")
+    found = keyed.join(later, same_document(keyed, later, key), "left").select(*[keyed[c] for c in docs.columns], later["repeats"].alias(firsts))
     schema = T.StructType([*docs.schema.fields, T.StructField("n_removed_lines", T.LongType())])
     names = docs.columns
 
@@ -82,7 +82,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for part in slices(batch):
                 texts, removed = part.column("text").to_pylist(), np.zeros(part.num_rows, np.int64)
-                for i, repeats in enumerate(part.column("repeats")):
+                for i, repeats in enumerate(part.column(firsts)):
                     if repeats.is_valid:
                         texts[i], removed[i] = without_lines(texts[i], np.asarray(repeats.values))
                 columns = dict(zip(names, part.columns)) | {"text": pa.array(texts, pa.string())}

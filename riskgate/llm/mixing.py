@@ -8,6 +8,7 @@ that the expected tokens of every domain match its target.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,11 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskgate.llm.common import cut, documents, map_texts, same_document, text_key
+from riskgate.llm.common import cut, documents, free_name, map_texts, same_document, text_key, with_text_key
 
-# Labelled rows and telling words per domain that the classifier is fitted on.
+# Labelled rows that the classifier is fitted on.
 LABELLED_ROWS = 10_000
-WORDS_PER_DOMAIN = 2_000
 
 # Shares of the training mix: mostly clean text, a little rough or toxic text.
 TARGETS = {"clean": 0.989, "rough": 0.01, "toxic": 0.001}
@@ -38,9 +38,9 @@ def labelled_domains(labels: DataFrame) -> DataFrame:
         "domain = other").select("doc_id", "domain")
 
 
-def telling_words(docs: DataFrame, labelled: DataFrame, domains: list[str], most: int = WORDS_PER_DOMAIN) -> dict[bytes, int]:
+def telling_words(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> dict[bytes, int]:
     """Words at least twice as frequent in one domain as in each other one, and
-    significantly so; at most ``most`` for each, with the domain's number.
+    significantly so, with the domain's number.
 
     A word counts once per domain for each pair of words it follows, so copies
     of one document add nothing.  ``labelled`` (``doc_id, domain``) is a bounded
@@ -63,7 +63,8 @@ def telling_words(docs: DataFrame, labelled: DataFrame, domains: list[str], most
         ]
         score = F.least(*lead, F.lit(float("inf")))
         often = F.greatest(*[share[j] for j in share if j != k], F.lit(0.0))
-        top = words.where(share[k] > 2 * often).select("word", score.alias("score")).where("score > 4").orderBy(F.desc("score"), "word").limit(most)
+        # The words of a bounded number of documents.
+        top = words.where(share[k] > 2 * often).select("word", score.alias("score")).where("score > 4")
         found |= {r.word.encode(): k for r in top.collect()}
     return found
 
@@ -157,9 +158,10 @@ def _rates(p: np.ndarray, steps: list[np.ndarray]) -> np.ndarray:
     return rate
 
 
-def fit_rates(members: DataFrame, targets: list[float], whole: int, whole_rate: float, passes: int = 60) -> DataFrame:
+def fit_rates(members: DataFrame, targets: list[float], whole: int, whole_rate: float, passes: int = 60) -> tuple[DataFrame, list[float]]:
     """``members`` (``n_tokens``, ``posteriors``) with ``rate``, how often to take
-    each document so that domain tokens come in the proportions ``targets``.
+    each document so that domain tokens come in the proportions ``targets``; and by how
+    much each domain still misses its target, as a share of all tokens wanted.
 
     The total is set so that domain ``whole`` is taken ``whole_rate`` times.
     Each pass adds up the expected tokens per domain over all documents and
@@ -198,7 +200,8 @@ def fit_rates(members: DataFrame, targets: list[float], whole: int, whole_rate:
         for b in batches:
             yield b.append_column("rate", pa.array(_rates(_rows(b.column("posteriors"), k), steps)))
 
-    return members.mapInArrow(run, T.StructType([*members.schema.fields, T.StructField("rate", T.DoubleType())]))
+    rated = members.mapInArrow(run, T.StructType([*members.schema.fields, T.StructField("rate", T.DoubleType())]))
+    return rated, ((now - wanted) / max(wanted.sum(), 1.0)).tolist()
 
 
 def mixing_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float] = TARGETS) -> DataFrame:
@@ -209,10 +212,19 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float] =
     its rate, and once more if a uniform hash of its text lies below the rest.
     ``taken`` is whether it does at all.  Null and empty texts have no tokens and
     follow their posteriors like the others.
+
+    ``labels`` holds quality and toxicity labels, or ``doc_id, domain`` for domains of any
+    other kind.  The first domain, or ``clean`` if there is one, is taken ``CLEAN_RATE`` times.
+    A warning names the domains that miss their targets by over 1 % of all tokens.
     """
     domains = list(targets)
-    members = domain_posteriors(docs, labelled_domains(labels), domains)
-    rated = fit_rates(members, list(targets.values()), domains.index("clean"), CLEAN_RATE)
+    labelled = labels.select("doc_id", "domain") if "domain" in labels.columns else labelled_domains(labels)
+    members = domain_posteriors(docs, labelled, domains)
+    whole = domains.index("clean") if "clean" in domains else 0
+    rated, gaps = fit_rates(members, list(targets.values()), whole, CLEAN_RATE)
+    missed = {d: round(g, 4) for d, g in zip(domains, gaps) if abs(g) > 0.01}
+    if missed:
+        warnings.warn(f"no rates reach the mixing targets; shares of tokens too many or too few: {missed}", stacklevel=2)
     uniform = F.pmod(F.xxhash64("text_key", "doc_id"), F.lit(1 << 30)) / float(1 << 30)
     whole = F.floor("rate")
     return rated.withColumn("times", whole + (uniform < F.col("rate") - whole).cast("long")).withColumn("taken", F.col("times") > 0)
@@ -222,10 +234,10 @@ def take_mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float] = TAR
     """The rows of ``docs`` that the mix takes, each as many times as it takes
     them, with their columns unchanged."""
     other = mixing_rates(docs, labels, targets).where("times != 1").groupBy("doc_id", "text_key").agg(F.max("times").alias("mix_times"))
-    keyed = docs.withColumn("text_key", text_key())
-    times = F.coalesce(other["mix_times"], F.lit(1)).cast("int")
-    found = keyed.join(other, same_document(keyed, other), "left")
-    return found.select(*[keyed[c] for c in docs.columns], F.explode(F.array_repeat(F.lit(True), times)).alias("mix_copy")).drop("mix_copy")
+    keyed, key = with_text_key(docs)
+    times, copy = F.coalesce(other["mix_times"], F.lit(1)).cast("int"), free_name(docs, "mix_copy")
+    found = keyed.join(other, same_document(keyed, other, key), "left")
+    return found.select(*[keyed[c] for c in docs.columns], F.explode(F.array_repeat(F.lit(True), times)).alias(copy)).drop(copy)
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskgate.llm.common import cut, documents, map_texts, same_document, text_key
+from riskgate.llm.common import cut, documents, map_texts, same_document, text_key, with_text_key
 from riskgate.llm.pieces import WordTable, model_bytes
 
 SYMBOLS = "#*$%&|<>"
@@ -99,8 +99,11 @@ def text_counts(text: str) -> tuple[int, int, int, int, int]:
 
 
 def script(text: str) -> str | None:
-    """The script of most letters at the start of a text, such as ``LATIN``."""
-    names = Counter(unicodedata.name(c, "").split(" ")[0] for c in text[:200] if c.isalpha())
+    """The script of most letters of a text, such as ``LATIN``."""
+    names = Counter()
+    for c, n in Counter(text).items():
+        if c.isalpha():
+            names[unicodedata.name(c, "").split(" ")[0]] += n
     return max(names, key=names.get, default=None)
 
 
@@ -258,8 +261,8 @@ def judge_documents(docs: DataFrame, fences: Fences = Fences(), model: bytes | N
 def keep_good_documents(docs: DataFrame, fences: Fences = Fences(), model: bytes | None = None) -> DataFrame:
     """The rows of ``docs`` that the rules keep, with their columns unchanged."""
     rejected = judge_documents(docs, fences, model).where(~F.col("kept")).select("doc_id", "text_key").distinct()
-    keyed = docs.withColumn("text_key", text_key())
-    return keyed.join(rejected, same_document(keyed, rejected), "left_anti").select(*docs.columns)
+    keyed, key = with_text_key(docs)
+    return keyed.join(rejected, same_document(keyed, rejected, key), "left_anti").select(*docs.columns)
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_-"
 # Documents, chosen by a hash of their id, whose words and digests train the models.
 SAMPLE_DOCUMENTS = 2_000
 # Nats by which a run must look more random than ordinary, in all and per character.
-MIN_RATIO, MIN_RATIO_PER_CHAR = 12.0, 0.5
+MIN_RATIO, MIN_RATIO_PER_CHAR = 12.0, 2.8
 
 
 def running_sums(sizes: Column, block: int = 512) -> Column:
@@ -69,7 +69,8 @@ def base_spans(text: Column) -> Column:
 def labelled_strings(docs: DataFrame, most: int = SAMPLE_DOCUMENTS) -> DataFrame:
     """Training strings ``value, is_secret`` from at most ``most`` documents: the
     values their assignments hold and digests of their texts in hexadecimal and
-    base64 are random, their other words are ordinary."""
+    base64 are random.  Ordinary are their other words, and the parts of names that
+    programmers make of words: in snake, kebab and camel case, in paths, and numbered."""
     ids = docs.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     texts = docs.where("text is not null").join(F.broadcast(ids), "doc_id").select("text")
     digest = F.sha2("text", 256)
@@ -77,8 +78,13 @@ def labelled_strings(docs: DataFrame, most: int = SAMPLE_DOCUMENTS) -> DataFrame
         F.array(digest, F.base64(F.unhex(digest)), F.base64(F.unhex(F.sha2(digest, 256)))),
         F.regexp_extract_all("text", F.lit(ASSIGN), F.lit(2)))
     ordinary = F.split(F.regexp_replace("text", "|".join(PATTERNS.values()), " "), "[^A-Za-z_-]+")
-    return texts.select(F.explode(random).alias("value"), F.lit(True).alias("is_secret")).union(
-        texts.select(F.explode(ordinary), F.lit(False)))
+    words = texts.select(F.explode(ordinary).alias("word")).where("word != ''")
+    word, lower = F.col("word"), F.lower("word")
+    mark = lambda sign: F.concat(F.lit(sign), lower, F.lit(sign))
+    camel = F.concat(lower, F.initcap(lower), F.upper(F.substring(lower, 1, 1)))
+    numbered = F.concat(lower, F.pmod(F.xxhash64("word"), F.lit(30)).cast("string"), F.lit("/"))
+    names = words.select(F.explode(F.array(word, mark("_"), mark("-"), mark("/"), camel, numbered)), F.lit(False))
+    return texts.select(F.explode(random).alias("value"), F.lit(True).alias("is_secret")).union(names)
 
 
 def likelihood_ratios(labelled: DataFrame) -> list[float]:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskgate.llm.common import cut, documents, map_texts, same_document, text_key
+from riskgate.llm.common import cut, documents, map_texts, same_document, text_key, with_text_key
 from riskgate.llm.components import connected_components
 
 SEED = 42
@@ -88,10 +88,10 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_distance: in
     groups = group_near_duplicates(docs, shingle_words, max_distance)
     key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
     first = groups.groupBy("component").agg(F.min(key).alias("first")).select("first.doc_id", "first.text_key")
-    keyed = docs.withColumn("text_key", text_key())
+    keyed, text = with_text_key(docs)
     return (
-        keyed.join(first, same_document(keyed, first), "left_semi")
-        .dropDuplicates(["doc_id", "text_key"])
+        keyed.join(first, same_document(keyed, first, text), "left_semi")
+        .dropDuplicates(["doc_id", text])
         .select(*docs.columns)
     )
 
