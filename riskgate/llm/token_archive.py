@@ -40,6 +40,7 @@ END = 0  # id that closes every document
 # them longer than this: it serves short documents, and long ones carry their own context.
 SAMPLE_DOCUMENTS, SAMPLE_BYTES, DICTIONARY_BYTES = 1_000, 4_096, 1 << 16
 FILE_BYTES = 256 << 20
+SLICE_BYTES = 1 << 20  # text encoded at a time
 READ_BYTES = 16 << 20
 
 INDEX = "file STRING, place BIGINT, offset BIGINT, length BIGINT, doc_id BIGINT, n_tokens BIGINT, before BIGINT"
@@ -51,74 +52,71 @@ def tokenizer_file(path: str | None = None) -> str:
         return f.read()
 
 
+def byte_signs() -> dict[int, str]:
+    """The character that stands for each byte in a byte-level vocabulary: visible ones for
+    themselves, the others for characters from 256 on."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
 class ByteTokens:
     """Encodes texts with a byte-level BPE tokenizer, each word of a task once.
 
     Such a tokenizer begins a new piece at a space before a visible character, whatever
-    stands around it, so texts can be cut there.  Words go to the tokenizer in one string:
-    in its ids, a token that starts with the sign for a space begins the next word.
+    stands around it, so texts can be cut there.  A word of letters and the punctuation
+    after it are a piece each, which go straight to the tokenizer's model.
     """
 
-    CUT = re.compile("\x20(?=[^\\s᠎])")
-    KEPT_WORDS = 1_000_000  # then the table starts anew
+    CUT = re.compile("\x20(?=[^\\s\u180e])")
+    # Letters that every Unicode version knows, then ASCII punctuation.
+    PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ƿǄ-ɏΑ-ΡΣ-ωА-я]+)([!-/:-@\\[-`{-~]*)")
+    KEPT_WORDS = 200_000  # then the table starts anew
 
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        size = self.tokenizer.get_vocab_size()
-        self.begins = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
+        self.model, self.signs = self.tokenizer.model, byte_signs()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        size = self.tokenizer.get_vocab_size()
         self.id_bytes = 2 if size <= 1 << 16 else 4
-        self.words: dict[str, list[int]] = {}
+        self.codes = [i.to_bytes(self.id_bytes, "little") for i in range(size)]
+        self.words: dict[str, bytes] = {}
+
+    def _encode_each(self, texts: list[str]) -> list[bytes]:
+        return [b"".join([self.codes[i] for i in e.ids]) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode_each(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _pieces(self, pieces: list[str]) -> dict[str, bytes]:
+        """The ids of strings without line breaks that are a piece each."""
+        signs = "\n".join(pieces).encode().decode("latin-1").translate(self.signs).split(self.signs[10])
+        return {p: b"".join([self.codes[t.id] for t in self.model.tokenize(s)]) for p, s in zip(pieces, signs)}
 
     def _learn(self, words: list[str]) -> None:
+        """Fill the table for words that follow a space."""
         if len(self.words) > self.KEPT_WORDS:
             self.words.clear()
         new = [w for w in words if w not in self.words]
-        plain = [w for w in new if " " not in w]
-        ids = np.array(self._encode_each([" " + " ".join(plain)])[0] if plain else [], np.int64)
-        starts = np.flatnonzero(self.begins[ids])
-        if len(starts) == len(plain):
-            self.words.update(zip(plain, [p.tolist() for p in np.split(ids, starts[1:])]))
-        rest = [w for w in new if w not in self.words]
-        self.words.update(zip(rest, self._encode_each([" " + w for w in rest])))
-
-    def encode(self, texts: list[str], end: int | None = None) -> pa.ListArray:
-        """The ids of each text, closed by ``end`` if given."""
+        found = [(w, m) for w, m in zip(new, map(self.PLAIN.fullmatch, new)) if m]
+        plain = [(w, " " + m[1], m[2]) for w, m in found]
+        ids = self._pieces(list({p for _, stem, ending in plain for p in (stem, ending) if p}))
+        self.words.update((w, ids[stem] + ids[ending] if ending else ids[stem]) for w, stem, ending in plain)
+        others = [w for w in new if w not in self.words]
+        self.words.update(zip(others, self._encode_each([" " + w for w in others])))
+
+    def encode(self, texts: list[str], end: int | None = None) -> list[bytes]:
+        """The ids of each text as little-endian integers, closed by ``end`` if given."""
         # A special token's own string ends a stretch of ordinary text, so such texts stay whole.
         parts = [[t] if any(s in t for s in self.special) else self.CUT.split(t) for t in texts]
         words = pa.array(chain.from_iterable(p[1:] for p in parts), pa.string()).dictionary_encode()
         distinct = words.dictionary.to_pylist()
         self._learn(distinct)
-        heads = self._encode_each([p[0] for p in parts])
-        tail = [] if end is None else [[end]]
-        table = pa.array([self.words[w] for w in distinct] + heads + tail, pa.list_(pa.int32()))
-
-        # By text: its first part, its words, the end.
-        n_words = np.array([len(p) - 1 for p in parts], np.int64)
-        width = n_words + 1 + len(tail)
-        starts = np.concatenate([[0], np.cumsum(width)])
-        codes = np.full(starts[-1], len(table) - 1, np.int64)
-        codes[starts[:-1]] = len(distinct) + np.arange(len(texts))
-        is_word = np.ones(len(codes), bool)
-        is_word[starts[:-1]] = False
-        if tail:
-            is_word[starts[1:] - 1] = False
-        codes[is_word] = words.indices.to_numpy(zero_copy_only=False)
-        found = table.take(pa.array(codes))
-        ends = np.concatenate([[0], np.cumsum(pc.list_value_length(found).to_numpy(zero_copy_only=False))])
-        return pa.ListArray.from_arrays(pa.array(ends[starts], pa.int32()), found.flatten())
-
-
-def id_strings(ids: pa.ListArray, id_bytes: int) -> list[bytes]:
-    """Each list of ids as little-endian integers of ``id_bytes`` bytes."""
-    flat = ids.flatten().to_numpy().astype(f"<u{id_bytes}").tobytes()
-    at = (ids.offsets.to_numpy().astype(np.int64) - ids.offsets[0].as_py()) * id_bytes
-    return [flat[a:b] for a, b in zip(at.tolist(), at[1:].tolist())]
+        coded = pa.array([self.words[w] for w in distinct], pa.binary()).take(words.indices)
+        ends = np.concatenate([[0], np.cumsum(pc.binary_length(coded).to_numpy(zero_copy_only=False))])
+        at = ends[np.concatenate([[0], np.cumsum([len(p) - 1 for p in parts])])].tolist()
+        tail = b"" if end is None else self.codes[end]
+        heads, joined = self._encode_each([p[0] for p in parts]), memoryview(coded.buffers()[2] or b"")
+        return [b"".join((head, joined[a:b], tail)) for head, a, b in zip(heads, at, at[1:])]
 
 
 def train_dictionary(docs: DataFrame, tokenizer: str) -> bytes:
@@ -131,7 +129,7 @@ def train_dictionary(docs: DataFrame, tokenizer: str) -> bytes:
 
     def make():
         coder = ByteTokens(tokenizer)
-        return lambda texts: [pa.array(id_strings(coder.encode(texts, END), coder.id_bytes), pa.binary())]
+        return lambda texts: [pa.array(coder.encode(texts, END), pa.binary())]
 
     arrays = [bytes(r.ids) for r in map_texts(sample, [], make, [T.StructField("ids", T.BinaryType())]).collect()]
     try:
@@ -166,7 +164,7 @@ def write_archive(docs: DataFrame, folder: str, tokenizer: str | None = None) ->
         coder, compressor = None, zstandard.ZstdCompressor(write_content_size=True, **codec(dictionary))
         part, out, place, before, files = TaskContext.get().partitionId(), None, 0, 0, 0
         try:
-            for batch in chain.from_iterable(map(slices, batches)):
+            for batch in chain.from_iterable(slices(b, limit=SLICE_BYTES) for b in batches):
                 coder = coder or ByteTokens(tokenizer)
                 if out is None or out.tell() > FILE_BYTES:
                     if out:
@@ -175,9 +173,9 @@ def write_archive(docs: DataFrame, folder: str, tokenizer: str | None = None) ->
                     out = store.open_output_stream(f"{path}/{name}")
                     out.write(struct.pack(HEADER, MAGIC, hashlib.sha256(dictionary).digest(), coder.id_bytes, len(dictionary)) + dictionary)
                 ids = coder.encode([t or "" for t in batch.column("text").to_pylist()], END)
-                frames = [compressor.compress(s) for s in id_strings(ids, coder.id_bytes)]
+                frames = [compressor.compress(s) for s in ids]
                 lengths = np.array([len(f) for f in frames], np.int64)
-                n = np.diff(ids.offsets.to_numpy()).astype(np.int64)
+                n = np.array([len(s) // coder.id_bytes for s in ids], np.int64)
                 offsets = out.tell() + np.cumsum(lengths) - lengths
                 out.write(b"".join(frames))
                 yield pa.RecordBatch.from_arrays(

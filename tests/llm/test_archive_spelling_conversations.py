@@ -36,8 +36,9 @@ def test_words_encode_as_the_library_does(tokenizer):
     rng = random.Random(4)
     texts = TRICKY + ["".join(rng.choice(" \n\tab'sé.,9< ") for _ in range(40)) for _ in range(400)] + [t if isinstance(t, str) else "" for t in ODD]
     want = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
-    assert coder.encode(texts).to_pylist() == want
-    assert coder.encode(texts, 0).to_pylist() == [w + [0] for w in want]
+    ids = lambda coded: [np.frombuffer(c, "<u2").tolist() for c in coded]
+    assert ids(coder.encode(texts)) == want
+    assert ids(coder.encode(texts, 0)) == [w + [0] for w in want]
 
 
 def test_archive_gives_every_document_back(spark, tokenizer, tmp_path, monkeypatch):
