@@ -33,14 +33,15 @@ def positions(hashes: np.ndarray) -> np.ndarray:
 
 
 def earlier_history(chunked: DataFrame, prior: DataFrame | None) -> DataFrame:
-    """``user_id, _chunk, _filter`` and the totals that hold when a chunk starts."""
+    """``user_id, _chunk, _filter`` and the totals that hold when a chunk starts.  Rows
+    without an ``hour`` are no logins and add nothing."""
     places = filter_positions(F.col("device_hash")) + filter_positions(F.col("geo_hash"))
     slots = F.posexplode(F.array(*places)).alias("slot", "pos")
     own = lambda value: F.sum(F.when(F.col("slot") == 0, value).otherwise(0))
     hour = F.col("hour").cast("long")
     chunks = chunked.where("_chunk is not null").select("user_id", "_chunk", "hour", slots).groupBy("user_id", "_chunk").agg(
         filter_from_positions(F.col("pos")).alias("_filter"),
-        own(F.lit(1)).alias("_n"), own(hour).alias("_s1"), own(hour * hour).alias("_s2"), own(F.lit(0)).alias("_restored"))
+        own(hour.isNotNull().cast("long")).alias("_n"), own(hour).alias("_s1"), own(hour * hour).alias("_s2"), own(F.lit(0)).alias("_restored"))
     if prior is not None:
         zero = F.lit(0).cast("long")
         chunks = chunks.unionByName(prior.select(
@@ -130,3 +131,64 @@ def with_history(logins: DataFrame, hour: Column, chunk_rows: int = DEFAULT_BLOC
         "login_hour_mean": s1 / n.cast("double"),
         "login_hour_m2": spread.cast("double") / n.cast("double"),
     }).drop(*TOTALS)
+
+
+def follow_profiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Filter and totals at each event, from rows sorted by user, chunk and arrival.  Logins
+    have an hour of 0 or more; events have neither an hour nor a filter."""
+    last, bits, totals = None, np.zeros(FILTER_BITS, dtype=bool), np.zeros(len(TOTALS), dtype=np.int64)
+    for batch in batches:
+        if batch.empty:
+            continue
+        user, chunk, hour = (batch[c].to_numpy().astype(np.int64) for c in ("user_id", "_chunk", "hour"))
+        given, login = batch["_filter"].to_numpy(), hour >= 0
+        event = ~login & batch["_filter"].isna().to_numpy()
+        starts = np.concatenate([[last != (user[0], chunk[0])], (user[1:] != user[:-1]) | (chunk[1:] != chunk[:-1])])
+        places = np.concatenate([positions(batch["device_hash"].to_numpy()), positions(batch["geo_hash"].to_numpy())], axis=1)
+        values = login[:, None] * np.stack([hour * 0 + 1, hour, hour * hour, hour * 0], axis=1) + batch[TOTALS].to_numpy()
+        filters, sums = [], []
+        # From one start or event to the next, only logins follow.
+        bounds = np.unique([0, *np.flatnonzero(starts | event), len(batch)])
+        for at, end in zip(bounds, bounds[1:]):
+            if starts[at]:
+                bits, totals = np.zeros(FILTER_BITS, dtype=bool), np.zeros(len(TOTALS), dtype=np.int64)
+                if given[at] is not None:
+                    bits = np.unpackbits(np.frombuffer(given[at], dtype=np.uint8), bitorder="little").astype(bool)
+            if event[at]:
+                filters.append(np.packbits(bits, bitorder="little").tobytes())
+                sums.append(totals)
+            bits[places[at:end][login[at:end]]] = True
+            totals = totals + values[at:end].sum(axis=0)
+        last = (user[-1], chunk[-1])
+        sums = np.array(sums, dtype=np.int64).reshape(-1, len(TOTALS))
+        yield batch.loc[event, ["seq", "user_id"]].assign(bloom_filter=filters, **{c: sums[:, i] for i, c in enumerate(TOTALS)})
+
+
+def profiles_before(events: DataFrame, logins: DataFrame, hour: Column, chunk_rows: int = DEFAULT_BLOCK_ROWS,
+                    prior: DataFrame | None = None) -> DataFrame:
+    """For each event (``seq``, ``user_id``), what the user's valid logins of smaller ``seq``
+    had made of the profile: ``bloom_filter``, ``login_count``, ``login_hour_mean`` and ``login_hour_m2``.
+
+    Filters start from those of ``prior`` (user_id, bloom_filter, login_count).  The count and
+    the moments cover these logins alone; without any the moments are null.  Only logins
+    that come before an event of their user are shuffled.
+    """
+    ends = events.groupBy("user_id").agg(F.max("seq").alias("_end"))
+    earlier = logins.withColumn("hour", hour.cast("int")).join(ends, "user_id").where("seq < _end")
+    rows = earlier.select("seq", "user_id", "device_hash", "geo_hash", "hour").unionByName(
+        events.select("seq", "user_id"), allowMissingColumns=True)
+    chunked = with_chunks(rows, "user_id", chunk_rows)
+    zero = F.lit(0).cast("long")
+    rows = chunked.withColumns({"_chunk": F.coalesce("_chunk", zero), "_filter": F.lit(None).cast("binary"), **dict.fromkeys(TOTALS, zero)})
+    begun = earlier_history(chunked, None if prior is None else prior.join(ends, "user_id", "left_semi"))
+    rows = rows.unionByName(begun.withColumn("seq", F.lit(BEFORE_ALL)), allowMissingColumns=True)
+    rows = rows.fillna({"device_hash": 0, "geo_hash": 0, "hour": -1})
+    # An event comes before a login of the same number.
+    ordered = rows.repartition("user_id", "_chunk").sortWithinPartitions("user_id", "_chunk", "seq", F.col("hour") >= 0)
+    schema = ", ".join(["seq BIGINT, user_id BIGINT, bloom_filter BINARY", *[f"{c} BIGINT" for c in TOTALS]])
+    n, s1, s2, _ = map(F.col, TOTALS)
+    spread = n.cast("decimal(38,0)") * s2 - s1.cast("decimal(38,0)") * s1
+    return ordered.mapInPandas(follow_profiles, schema).select(
+        "seq", "user_id", "bloom_filter", n.alias("login_count"),
+        F.when(n > 0, s1 / n.cast("double")).alias("login_hour_mean"),
+        F.when(n > 0, spread.cast("double") / n.cast("double")).alias("login_hour_m2"))

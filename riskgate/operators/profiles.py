@@ -80,6 +80,20 @@ def login_filters(logins: DataFrame) -> DataFrame:
     )
 
 
+def merged_moments(na: Column, ma: Column, qa: Column, nb: Column, mb: Column, qb: Column) -> tuple[Column, Column, Column]:
+    """Count, mean and m2 of two histories together; a null count is 0."""
+    na, nb, zero = F.coalesce(na, F.lit(0)), F.coalesce(nb, F.lit(0)), F.lit(0.0)
+    n = na + nb
+    d = mb - ma
+    mean = ma + d * nb.cast("double") / n.cast("double")
+    m2 = qa + qb + d * d * na.cast("double") * nb.cast("double") / n.cast("double")
+    return (
+        n,
+        F.when(nb == 0, F.coalesce(ma, zero)).when(na == 0, mb).otherwise(mean),
+        F.when(nb == 0, F.coalesce(qa, zero)).when(na == 0, qb).otherwise(m2),
+    )
+
+
 def merge_moments(prior: DataFrame, new: DataFrame) -> DataFrame:
     """Chan's merge of (login_count, login_hour_mean, login_hour_m2) per user.
 
@@ -99,23 +113,9 @@ def merge_moments(prior: DataFrame, new: DataFrame) -> DataFrame:
         F.col("login_hour_m2").alias("qb"),
     )
     j = a.join(b, "user_id", "full")
-    na = F.coalesce(F.col("na"), F.lit(0))
-    nb = F.coalesce(F.col("nb"), F.lit(0))
-    n = na + nb
-    d = F.col("mb") - F.col("ma")
-    mean = F.col("ma") + d * nb.cast("double") / n.cast("double")
-    m2 = F.col("qa") + F.col("qb") + d * d * na.cast("double") * nb.cast("double") / n.cast("double")
-    zero = F.lit(0.0)
-    return j.select(
-        "user_id",
-        n.alias("login_count"),
-        F.when(nb == 0, F.coalesce(F.col("ma"), zero)).when(na == 0, F.col("mb")).otherwise(mean).alias(
-            "login_hour_mean"
-        ),
-        F.when(nb == 0, F.coalesce(F.col("qa"), zero)).when(na == 0, F.col("qb")).otherwise(m2).alias(
-            "login_hour_m2"
-        ),
-    )
+    sides = [F.col(c) for c in ("na", "ma", "qa", "nb", "mb", "qb")]
+    count, mean, m2 = merged_moments(*sides)
+    return j.select("user_id", count.alias("login_count"), mean.alias("login_hour_mean"), m2.alias("login_hour_m2"))
 
 
 def merge_filters(*filters: DataFrame) -> DataFrame:

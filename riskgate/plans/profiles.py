@@ -6,14 +6,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskgate.config import MONTH_END_UNIX, STANDARD_POLICY
+from riskgate.config import DEFAULT_BLOCK_ROWS, MONTH_END_UNIX, STANDARD_POLICY
 from riskgate.functions.clock import utc_day, utc_hour
 from riskgate.functions.hashing import empty_filter
 from riskgate.operators import profiles as prof
+from riskgate.operators.history import profiles_before
+from riskgate.operators.ordered import previous_row
 from riskgate.operators.sessions import current_risk as current_risk_of
+from riskgate.operators.sessions import score_sessions
 from riskgate.plans import sessions
 from riskgate.plans.logins import valid_login_table
-from riskgate.plans.io import publish
+from riskgate.plans.io import job_dir, publish
+from riskgate.plans.ledger import Ledger
+from riskgate.sources.conform import EVENT_TYPE_CODES
 from riskgate.sources.tables import read_table
 
 PROFILE_COLUMNS = [
@@ -169,3 +174,42 @@ def profile_snapshot_export(spark: SparkSession, root: str, as_of: int = MONTH_E
         STANDARD_POLICY.decay_rate,
     )
     return publish(spark, "profile_snapshot_export", root, profile_snapshot=snapshot)["profile_snapshot"]
+
+
+def profiles_at(events: DataFrame, logins: DataFrame, prior: DataFrame, tick_lookup: DataFrame, decay_rate: float,
+                chunk_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """The whole profile of each event's user just before it.
+
+    ``events`` are session actions with ``prev_score`` and ``prev_timestamp_unix`` of the
+    user's action before.  Restored profiles (``prior``) hold from the start.  Risk is that
+    of the action before, or else the restored one, decayed by the ticks up to the event.
+    """
+    before = profiles_before(events, logins, utc_hour(F.col("timestamp_unix")), chunk_rows, prior)
+    restored = prior.select(
+        "user_id", F.col("login_count").alias("_n"), F.col("login_hour_mean").alias("_mean"), F.col("login_hour_m2").alias("_m2"),
+        F.col("current_risk_score").alias("_risk"), "as_of_unix")
+    since = F.coalesce("prev_timestamp_unix", "as_of_unix")
+    known = events.join(restored, "user_id", "left").withColumn("_since", since)
+    known = prof.ticks_after(known, "_since", tick_lookup).withColumnRenamed("ticks", "_from")
+    known = prof.ticks_after(known, "timestamp_unix", tick_lookup)
+    ticks = F.greatest(F.col("_from") - F.col("ticks"), F.lit(0))
+    risk = known.select("seq", "_n", "_mean", "_m2", prof.decayed(F.coalesce("prev_score", "_risk"), ticks, decay_rate).alias("_left"))
+    count, mean, m2 = prof.merged_moments(*map(F.col, ("_n", "_mean", "_m2", "login_count", "login_hour_mean", "login_hour_m2")))
+    return before.join(risk, "seq").select(
+        "seq", "user_id", count.alias("login_count"), mean.alias("login_hour_mean"), m2.alias("login_hour_m2"), "bloom_filter",
+        F.coalesce("_left", F.lit(0.0).cast("float")).alias("current_risk_score"))
+
+
+def profile_at_password_change(spark: SparkSession, root: str) -> DataFrame:
+    """For every password change, the account's profile just before it: a long history and
+    known devices speak for the owner, an empty or risky profile for a takeover."""
+    events, shift = sessions.valid_session_table(spark, root)
+    scored = score_sessions(events, STANDARD_POLICY, shift).select("seq", "user_id", "event_type", "timestamp_unix", "score")
+    acted = previous_row(scored, "user_id", "seq", ["score", "timestamp_unix"], shift)
+    change = Ledger(spark, job_dir(spark, "profile_at_password_change", root)).change()
+    changes = change.hold("changes", acted.where(F.col("event_type") == EVENT_TYPE_CODES["PASSWORD_CHANGE"]))
+    prior = change.hold("restored", prof.restore_profiles(read_table(spark, root, "profile_snapshots")))
+    ticks = prof.ticks_by_hour(read_table(spark, root, "decay_ticks"))
+    found = change.set("profiles", profiles_at(changes, valid_login_table(spark, root), prior, ticks, STANDARD_POLICY.decay_rate))
+    change.commit()
+    return found
