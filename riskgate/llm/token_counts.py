@@ -1,14 +1,16 @@
 """Token counts of documents in flat, unindexed token files.
 
-A token file holds the little-endian 16-bit ids of one document after another,
-each ended by a separator id.  Files are cut into blocks; every block is searched
-for separators at once, and a prefix scan over a file's blocks carries the last
+A token file holds the little-endian ids, of 16 or 32 bits, of one document after
+another, each ended by a separator id.  Files are cut into blocks, which different
+tasks read and search for separators at once, and a prefix scan over a file's blocks carries the last
 separator and the number of documents so far into the next block.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,32 +18,38 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK_TOKENS = 1 << 20
+TASK_BYTES = 128 << 20
 
 
-def separator_blocks(files: DataFrame, separator: int, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+def separator_blocks(files: DataFrame, separator: int, block_tokens: int = BLOCK_TOKENS, id_bytes: int = 2) -> DataFrame:
     """``file``, ``block``, ``n`` tokens and ``ends``, the places of separators in the file.
 
-    ``files`` has ``file`` and ``content``; an odd last byte is no token."""
-    size = 2 * block_tokens
-    pieces = F.expr(f"transform(sequence(0, length(content) div {size}), i -> substring(content, int(i * {size}L + 1), {size}))")
-    blocks = files.select("file", F.posexplode(pieces).alias("block", "data"))
+    ``files`` comes from ``token_files``.  Blocks are dealt over all tasks, each of which
+    reads only the bytes of its own; what is left at a file's end is no token."""
+    from pyarrow import fs
+
+    size = id_bytes * block_tokens
+    total = files.agg(F.sum("length")).first()[0] or 0
+    tasks = max(total // TASK_BYTES + 1, files.sparkSession.sparkContext.defaultParallelism)
+    firsts = F.explode(F.expr(f"sequence(0L, (length - 1) div {size})")).alias("block")
+    blocks = files.where(F.col("length") > 0).select("file", "path", "length", firsts).repartition(tasks, "path", "block")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ends, n = [], []
-            for block, data in zip(batch.column("block").to_pylist(), batch.column("data")):
-                raw = data.as_buffer()
-                tokens = np.frombuffer(raw, "<u2", raw.size // 2)
-                ends.append(np.flatnonzero(tokens == separator) + block * block_tokens)
-                n.append(len(tokens))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("file"), batch.column("block"), pa.array(n, pa.int64()), pa.array(ends, pa.list_(pa.int64()))],
-                names=["file", "block", "n", "ends"])
+        opened = source = None
+        for row in chain.from_iterable(b.to_pylist() for b in batches):
+            if row["path"] != opened:
+                store, path = fs.FileSystem.from_uri(re.sub("^file:/+", "/", row["path"]))
+                opened, source = row["path"], store.open_input_file(path)
+            start = row["block"] * size
+            raw = source.read_at(min(size, row["length"] - start), start)
+            tokens = np.frombuffer(raw, f"<u{id_bytes}", len(raw) // id_bytes)
+            ends = np.flatnonzero(tokens == separator) + row["block"] * block_tokens
+            yield pa.RecordBatch.from_pydict({"file": [row["file"]], "block": [row["block"]], "n": [len(tokens)], "ends": [ends]})
 
-    return blocks.mapInArrow(run, "file string, block int, n long, ends array<long>")
+    return blocks.sortWithinPartitions("path", "block").mapInArrow(run, "file string, block long, n long, ends array<long>")
 
 
-def document_token_counts(files: DataFrame, separator: int, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+def document_token_counts(files: DataFrame, separator: int, block_tokens: int = BLOCK_TOKENS, id_bytes: int = 2) -> DataFrame:
     """One row per document: ``file``, ``document`` (from 0 in each file),
     ``first_token`` and ``n_tokens`` without the separator.
 
@@ -49,7 +57,7 @@ def document_token_counts(files: DataFrame, separator: int, block_tokens: int =
     separator are a document that was not ended; empty files have none."""
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     later = Window.partitionBy("file").orderBy(F.desc("block"))
-    stitched = separator_blocks(files, separator, block_tokens).select(
+    stitched = separator_blocks(files, separator, block_tokens, id_bytes).select(
         "file", "ends",
         F.coalesce(F.max(F.array_max("ends")).over(earlier), F.lit(-1)).alias("last_end"),
         F.coalesce(F.sum(F.size("ends")).over(earlier), F.lit(0)).alias("documents_before"),
@@ -68,6 +76,5 @@ def document_token_counts(files: DataFrame, separator: int, block_tokens: int =
 
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file`` and ``content`` of the token files in a folder; each is read whole
-    by one task, so shards should stay below the memory of one."""
-    return spark.read.format("binaryFile").load(folder).select(F.element_at(F.split("path", "/"), -1).alias("file"), "content")
+    """``file``, ``path`` and ``length`` of the token files in a folder; none is read here."""
+    return spark.read.format("binaryFile").load(folder).select(F.element_at(F.split("path", "/"), -1).alias("file"), "path", "length")
