@@ -6,6 +6,7 @@ import hashlib
 import hmac
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -65,6 +66,25 @@ def test_busy_keys_are_cut_where_the_bucket_is_full(spark):
         assert (r.requests, r.allowed) == (len(own), sum(ok for ok, _ in own))
 
 
+@pytest.mark.parametrize("capacity, rate", [(2.0, 0.5), (3.0, 1 / 4096)])
+def test_keys_that_never_idle_are_cut_as_well(spark, capacity, rate):
+    # Made-up requests too dense for the bucket ever to fill, with clocks up to 9 seconds behind.
+    rng = np.random.default_rng(5)
+    clock = 1_700_000_000 + np.cumsum(rng.choice([0, 1, 2], 600)) - rng.choice([0, 0, 0, 9], 600)
+    rows = [(i + 1, 0, int(t)) for i, t in enumerate(clock)]
+    schema = "seq BIGINT, bucket_key BIGINT, timestamp_unix BIGINT"
+    df = spark.createDataFrame(rows, schema)
+    assert ratelimit.with_parts(df, [(capacity, rate)], 50).select("_part").distinct().count() == 12
+    want = sequential(clock.tolist(), capacity, rate)
+    got = {r.seq: (r.allowed, r.tokens) for r in ratelimit.admit(df, capacity, rate, 50).collect()}
+    assert [got[s] for s, _, _ in rows] == want
+    # The same from the bucket that the first 100 requests leave.
+    early, late = df.where("seq <= 100"), df.where("seq > 100")
+    left = ratelimit.bucket_states(early, ratelimit.admit(early, capacity, rate, 30))
+    got = {r.seq: (r.allowed, r.tokens) for r in ratelimit.admit(late, capacity, rate, 50, left).collect()}
+    assert [got[s] for s, _, _ in rows[100:]] == want[100:]
+
+
 def test_bucket_float32_arithmetic():
     b = ratelimit.Bucket(2.0, 0.5)
     b.consume(16777217)  # elapsed rounds to float32 before the multiply
