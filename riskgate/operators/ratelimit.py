@@ -180,9 +180,12 @@ def part_starts(parts: DataFrame, settings: list[tuple[float, float]]) -> DataFr
 def in_order(requests: DataFrame, settings: list[tuple[float, float]], chunk_rows: int, prior: DataFrame | None = None) -> DataFrame:
     """The requests of each key and part in order, after a row with the tokens ``_left`` before
     them unless the bucket is new."""
-    parts = with_parts(requests.select("seq", "bucket_key", "timestamp_unix"), settings, chunk_rows, prior)
+    requests = requests.select("seq", "bucket_key", "timestamp_unix")
+    whole = requests.groupBy("bucket_key").count().where(F.col("count") > chunk_rows).isEmpty()
+    parts = requests.withColumn("_part", F.lit(-1).cast("long")) if whole else with_parts(requests, settings, chunk_rows, prior)
     rows = parts.select("seq", "bucket_key", "timestamp_unix", "_part", F.lit(None).cast("array<float>").alias("_left"))
-    rows = rows.unionByName(part_starts(parts, settings))
+    if not whole:
+        rows = rows.unionByName(part_starts(parts, settings))
     if prior is not None:
         rows = rows.unionByName(prior.select(
             F.lit(BEFORE_ALL).alias("seq"), "bucket_key", F.col("last_refill").alias("timestamp_unix"),
