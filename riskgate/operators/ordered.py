@@ -109,3 +109,30 @@ def running_max(rows: DataFrame, value: str, name: str, order: str, shift: int,
     within = Window.partitionBy(BLOCK).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     top = F.greatest(F.max(value).over(within), F.col("_top"), F.lit(start).cast("long"))
     return blocked.join(F.broadcast(tops), BLOCK).withColumn(name, top).select(*rows.columns, name)
+
+
+def running_sums(rows: DataFrame, key: list[str], order: list[str], stretch: Column, sums: dict[str, Column]) -> DataFrame:
+    """Add a column for each of ``sums``: the total over the rows of the same ``key`` up to
+    and including each row in ``order``, which differs between the rows of a key.
+
+    ``stretch`` cuts the order into ranges: it never falls as ``order`` rises.  Each stretch
+    is summed in a task of its own, and one row for each carries the total on."""
+    cut = rows.withColumn("_stretch", stretch)
+    before = Window.partitionBy(*key).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    totals = cut.groupBy(*key, "_stretch").agg(*[F.sum(v).alias(f"_{c}") for c, v in sums.items()])
+    totals = totals.select(*key, "_stretch", *[F.sum(f"_{c}").over(before).alias(f"_{c}") for c in sums])
+    within = Window.partitionBy(*key, "_stretch").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    found = cut.select("*", *[F.sum(v).over(within).alias(c) for c, v in sums.items()]).join(totals, [*key, "_stretch"])
+    total = {c: F.col(c) + F.coalesce(F.col(f"_{c}"), F.lit(0)) for c in sums}
+    return found.withColumns(total).select(*rows.columns, *sums)
+
+
+def arrival_in_time_order(rows: DataFrame, time: str, shift: int) -> DataFrame:
+    """``rows`` with ``replay_seq``: their numbers from 1 when put in order of ``time``, then
+    ``seq``.  One second and one block of arrivals (see ``block_shift``) are numbered together."""
+    blocked = with_block(rows, "seq", shift)
+    counts = blocked.groupBy(time, BLOCK).agg(F.count(F.lit(1)).alias("_n"))
+    upto = running_sums(counts, [], [time, BLOCK], F.floor(F.col(time) / 3600), {"_upto": F.col("_n")})
+    within = Window.partitionBy(time, BLOCK).orderBy("seq")
+    numbered = blocked.withColumn("_place", F.row_number().over(within)).join(upto, [time, BLOCK])
+    return numbered.select(*rows.columns, (F.col("_upto") - F.col("_n") + F.col("_place")).alias("replay_seq"))

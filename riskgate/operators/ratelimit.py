@@ -181,7 +181,7 @@ def in_order(requests: DataFrame, settings: list[tuple[float, float]], chunk_row
     """The requests of each key and part in order, after a row with the tokens ``_left`` before
     them unless the bucket is new."""
     requests = requests.select("seq", "bucket_key", "timestamp_unix")
-    whole = requests.groupBy("bucket_key").count().where(F.col("count") > chunk_rows).isEmpty()
+    whole = with_chunks(requests, "bucket_key", chunk_rows).where("_chunk is not null").isEmpty()
     parts = requests.withColumn("_part", F.lit(-1).cast("long")) if whole else with_parts(requests, settings, chunk_rows, prior)
     rows = parts.select("seq", "bucket_key", "timestamp_unix", "_part", F.lit(None).cast("array<float>").alias("_left"))
     if not whole:

@@ -91,7 +91,7 @@ def fit_nodes(features: DataFrame, trees: int, seed: int) -> DataFrame:
     share = min(1.0, 2.0 * SAMPLE / max(features.count(), 1))
     drawn = lambda t: F.pmod(F.xxhash64("seq", t, F.lit(seed)), F.lit(1 << 30)) < int(share * (1 << 30))
     sampled = features.withColumn("tree_id", F.explode(F.filter(F.sequence(F.lit(0), F.lit(trees - 1)), drawn)))
-    keep = Window.partitionBy("tree_id").orderBy(F.rand(seed + 2))
+    keep = Window.partitionBy("tree_id").orderBy(F.xxhash64("seq", "tree_id", F.lit(seed + 2)), "seq")
     dealt = sampled.withColumn("_r", F.row_number().over(keep)).filter(F.col("_r") <= SAMPLE).drop("_r")
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -127,6 +127,18 @@ def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
         out.close()
 
 
+def fit_forest(spark: SparkSession, features: DataFrame, folder: str, trees: int,
+               seed: int) -> tuple[str, DataFrame, dict[str, forest_ops.Forest]]:
+    """Train a forest on ``features`` (seq, f0..f5) and write it as a model file in ``folder``;
+    its name, its audit and the model as read back from the file."""
+    nodes = fit_nodes(features, trees, seed).orderBy("tree_id", "pos").collect()
+    name = f"iforest_fit_seed{seed}.bin"
+    write_bytes(spark, f"{folder}/{name}", model_bytes(nodes, trees))
+    files = ff.read_model_folder(spark, folder, prefix=folder).where(F.col("path") == name)
+    catalog = ff.model_catalog(files)
+    return name, catalog, forest_ops.load_forests(ff.forest_nodes(files, catalog))
+
+
 def isolation_forest_fit(spark: SparkSession, root: str, trees: int = 50, seed: int = 7) -> DataFrame:
     """Train a forest on this table's login features, write it as a model file,
     audit it and score the logins; one summary row."""
@@ -136,14 +148,7 @@ def isolation_forest_fit(spark: SparkSession, root: str, trees: int = 50, seed:
     written = Ledger(spark, out).change()
     feats = written.set("features", p.select("seq", *[c.alias(f"f{i}") for i, c in enumerate(features_of(p))]))
     written.commit()
-    nodes = fit_nodes(feats, trees, seed).orderBy("tree_id", "pos").collect()
-    folder = f"{out}/models"
-    path = f"{folder}/iforest_fit_seed{seed}.bin"
-    write_bytes(spark, path, model_bytes(nodes, trees))
-    name = path[len(folder) + 1:]
-    files = ff.read_model_folder(spark, folder, prefix=folder).where(F.col("path") == name)
-    catalog = ff.model_catalog(files)
-    forests = forest_ops.load_forests(ff.forest_nodes(files, catalog))
+    name, catalog, forests = fit_forest(spark, feats, f"{out}/models", trees, seed)
     _, ml = forest_ops.score_with_model(forests, F.lit(name), [F.col(f"f{i}") for i in range(6)])
     s = feats.select(ml.alias("ml_score")).agg(
         F.count(F.lit(1)).alias("logins"), F.avg("ml_score").alias("mean_ml_score"),

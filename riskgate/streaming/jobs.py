@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -388,6 +388,67 @@ def live_user_risk(spark: SparkSession, root: str) -> DataFrame:
     return read_live_risk(spark, out)
 
 
+# ---------------------------------------------------------------- credential stuffing
+
+SOURCES = (
+    "source STRING, source_hash BIGINT, first_seq BIGINT, users ARRAY<BIGINT>, flagged_seq BIGINT, flagged_at BIGINT, "
+    "later_logins BIGINT"
+)
+FLAGGED = SOURCES.replace("users ARRAY<BIGINT>, ", "")
+
+
+def run_stuffing_guard(raw: DataFrame, out: str, accounts: int = 10, every: str | None = None, hold_back: int = 0) -> list[StreamingQuery]:
+    """Flag each device and address at the login with which it has tried ``accounts`` accounts.
+
+    The table ``flags`` gets each flag once, as it is raised.  ``sources`` has one row for each
+    device and address, with the accounts it tried until it was flagged, so a row stays short."""
+    keys = ["source", "source_hash"]
+    either = F.inline(F.array(
+        F.struct(F.lit("device").alias("source"), F.col("device_hash").alias("source_hash")),
+        F.struct(F.lit("ip").alias("source"), F.col("ip_hash").alias("source_hash"))))
+
+    def step(rows: DataFrame, change: Change, hold: int) -> None:
+        logins = take_rows(change, "logins", rows, conform.login_reason, "taken", hold)
+        if logins is None:
+            return
+        change.add("taken", logins.select("seq"))
+        tried = change.hold("tried", logins.select("seq", "user_id", "timestamp_unix", either))
+        prior = change.ledger.read_keyed("sources", keys, SOURCES).join(tried.select(*keys).distinct(), keys, "left_semi")
+        before = change.hold("before", prior)
+        # The first logins with accounts that are new to an unflagged source, at most ``accounts`` of them.
+        first = tried.groupBy(*keys, "user_id").agg(F.min("seq").alias("seq"), F.min_by("timestamp_unix", "seq").alias("at"))
+        new = first.join(before.select(*keys, "users", "flagged_seq"), keys, "left").where(
+            F.col("flagged_seq").isNull() & ~F.coalesce(F.array_contains("users", F.col("user_id")), F.lit(False)))
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy("seq"))
+        new = new.withColumn("place", place).where(F.col("place") <= accounts)
+        reached = F.col("place") + F.coalesce(F.size("users"), F.lit(0)) == accounts
+        found = new.groupBy(*keys).agg(
+            F.collect_list("user_id").alias("new_users"),
+            F.min(F.when(reached, F.col("seq"))).alias("new_seq"), F.min(F.when(reached, F.col("at"))).alias("new_at"))
+        known = tried.groupBy(*keys).agg(F.min("seq").alias("new_first")).join(before, keys, "left").join(found, keys, "left")
+        flagged = F.coalesce("flagged_seq", "new_seq")
+        none = F.array().cast("array<bigint>")
+        sources = change.hold("sources_now", known.select(
+            *keys, F.coalesce("first_seq", "new_first").alias("first_seq"),
+            F.when(flagged.isNull(), F.concat(F.coalesce("users", none), F.coalesce("new_users", none))).otherwise(none).alias("users"),
+            flagged.alias("flagged_seq"), F.coalesce("flagged_at", "new_at").alias("flagged_at"),
+            F.coalesce("later_logins", F.lit(0)).cast("long").alias("later_logins"), F.col("new_seq").isNotNull().alias("raised")))
+        change.add("flags", sources.where("raised").select(*keys, "first_seq", "flagged_seq", "flagged_at"))
+        flags = sources.where("flagged_seq is not null").select(*keys, "flagged_seq")
+        later = tried.join(flags, keys).where(F.col("seq") > F.col("flagged_seq")).groupBy(*keys).agg(F.count(F.lit(1)).alias("more"))
+        total = (F.col("later_logins") + F.coalesce("more", F.lit(0))).alias("later_logins")
+        change.upsert("sources", sources.join(later, keys, "left").select(*names(SOURCES)[:-1], total), keys)
+
+    return run_batches(raw, out, step, every, hold_back)
+
+
+def stuffing_guard_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Devices and addresses that tried ten accounts, and their logins since."""
+    out = job_dir(spark, "stuffing_guard_stream", root)
+    run_stuffing_guard(read_table_stream(spark, root, "next_logins"), out)
+    return Ledger(spark, out).read_keyed("sources", ["source", "source_hash"], SOURCES).where("flagged_seq is not null").select(*names(FLAGGED))
+
+
 # ---------------------------------------------------------------- requests and messages
 
 
