@@ -248,3 +248,27 @@ def test_running_stream_scores_files_that_land_meanwhile(spark, tmp_path, source
         for q in queries:
             q.stop()
     assert 0 < first < Ledger(spark, out).read("scored").count() == logins.login_decisions(spark, source).count()
+
+
+def test_stuffing_guard_flags_sources_once(spark, tmp_path):
+    source = table_root("odd")
+    accounts = 4
+    run = lambda raw, out: jobs.run_stuffing_guard(raw, out, accounts)
+    out = run_in_two_goes(spark, tmp_path, source, "next_logins", run)
+    rows = Ledger(spark, out).read("taken").join(read_table(spark, source, "next_logins").dropDuplicates(["seq"]), "seq").collect()
+    want = {}
+    for r in sorted(rows, key=lambda r: r.seq):
+        for key in (("device", r.device_hash), ("ip", r.ip_hash)):
+            state = want.setdefault(key, [r.seq, set(), None, None, 0])
+            if state[2] is not None:
+                state[4] += 1
+                continue
+            state[1].add(r.user_id)
+            if len(state[1]) == accounts:
+                state[2:4] = [r.seq, r.timestamp_unix]
+    want = {k: (v[0], *v[2:]) for k, v in want.items() if v[2] is not None}
+    sources = Ledger(spark, out).read_keyed("sources", ["source", "source_hash"], jobs.SOURCES).where("flagged_seq is not null")
+    assert {(r.source, r.source_hash): (r.first_seq, r.flagged_seq, r.flagged_at, r.later_logins) for r in sources.collect()} == want
+    flags = Ledger(spark, out).read("flags").collect()
+    assert sorted((r.source, r.source_hash, r.flagged_seq) for r in flags) == sorted((*k, v[1]) for k, v in want.items())
+    assert any(v[3] for v in want.values())
