@@ -73,6 +73,26 @@ def test_merge_of_two_halves_equals_one_pass(spark):
     assert prof.merge_filters(fa, fb).first().bloom_filter == prof.login_filters(df).first().bloom_filter
 
 
+def test_filters_are_built_and_merged_without_sorting_wide_buffers(spark):
+    rng = np.random.default_rng(3)
+    hashes = rng.integers(-(1 << 63), (1 << 63) - 1, (300, 2)).tolist()
+    logins = spark.createDataFrame([(i % 7, d, g) for i, (d, g) in enumerate(hashes)], "user_id BIGINT, device_hash BIGINT, geo_hash BIGINT")
+    expected = {}
+    for i, pair in enumerate(hashes):
+        for h in pair:
+            for pos in (h & 2047, (h >> 11) & 2047, (h & 2047) * 2654435761 & 2047):
+                expected[i % 7] = expected.get(i % 7, 0) | 1 << pos
+    built = prof.login_filters(logins)
+    # One filter is shorter than 256 bytes, one is missing.
+    more = spark.createDataFrame([(0, bytearray(b"\x81\x00\xff")), (1, None), (9, bytearray(b"\xff" * 256))], "user_id BIGINT, bloom_filter BINARY")
+    merged = prof.merge_filters(built, more)
+    as_bytes = {user: bits.to_bytes(256, "little") for user, bits in expected.items()}
+    assert {r.user_id: bytes(r.bloom_filter) for r in built.collect()} == as_bytes
+    as_bytes |= {0: (expected[0] | 0xFF0081).to_bytes(256, "little"), 9: b"\xff" * 256}
+    assert {r.user_id: bytes(r.bloom_filter) for r in merged.collect()} == as_bytes
+    assert "SortAggregate" not in merged._jdf.queryExecution().executedPlan().toString()
+
+
 def test_upsert_replaces_whole_profiles(spark):
     f = bytes(256)
     current = spark.createDataFrame(
