@@ -41,6 +41,14 @@ def test_words_encode_as_the_library_does(tokenizer):
     assert ids(coder.encode(texts, 0)) == [w + [0] for w in want]
 
 
+def test_tasks_of_a_worker_share_one_coder():
+    text = token_archive.tokenizer_file()
+    first = token_archive.byte_tokens(text)
+    first.encode(["some words"])
+    again = token_archive.byte_tokens(token_archive.tokenizer_file())
+    assert again is first and "words" in again.words
+
+
 def test_archive_gives_every_document_back(spark, tokenizer, tmp_path, monkeypatch):
     monkeypatch.setattr(token_archive, "FILE_BYTES", 200_000)
     texts = [*ODD, *TRICKY, *[prose(i, 30 + i) for i in range(60)]]
