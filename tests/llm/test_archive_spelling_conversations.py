@@ -49,6 +49,22 @@ def test_tasks_of_a_worker_share_one_coder():
     assert again is first and "words" in again.words
 
 
+def test_words_met_again_are_encoded_once():
+    coder = token_archive.ByteTokens(token_archive.tokenizer_file())
+    coder.KEPT_WORDS, model, asked = 40, coder.model, []
+
+    class Model:
+        def tokenize(self, piece):
+            asked.append(piece)
+            return model.tokenize(piece)
+
+    coder.model = Model()
+    for i in range(20):
+        coder.encode([f"the harbour{'.,;:'[i % 4]} " + " ".join(f"{a}{b}new" for a in "abcdefghijklmnopqrst"[i] for b in "abcdefghijklmnopqrst")])
+    assert asked.count("Ġharbour") == 1
+    assert len(coder.words) + len(coder.older) < 200
+
+
 def test_archive_gives_every_document_back(spark, tokenizer, tmp_path, monkeypatch):
     monkeypatch.setattr(token_archive, "FILE_BYTES", 200_000)
     texts = [*ODD, *TRICKY, *[prose(i, 30 + i) for i in range(60)]]
